@@ -1,29 +1,31 @@
-"""Calendar months and semesters. A null date gives null throughout."""
+"""Calendar months and semesters of a date column given by name. A null date gives null throughout."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEMESTER_NO = "int((month({}) + 5) DIV 6)"
 
-def month_start(day: Column | str) -> Column:
+
+def month_start(day: str) -> Column:
     """The first day of the month of a date or of a zoneless timestamp."""
     return F.trunc(day, "month")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """A running count of months, so that consecutive months differ by one across year ends."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"12 * year({day}) + month({day})")
 
 
-def month_label(day: Column | str) -> Column:
+def month_label(day: str) -> Column:
     """The month as `yyyy-MM`."""
     return F.date_format(day, "yyyy-MM")
 
 
-def semester_no(day: Column | str) -> Column:
+def semester_no(day: str) -> Column:
     """1 for January to June, 2 for July to December."""
-    return F.ceil(F.month(day) / 6).cast("int")
+    return F.expr(_SEMESTER_NO.format(day))
 
 
-def semester_label(day: Column | str) -> Column:
+def semester_label(day: str) -> Column:
     """The semester as the statement spells it, such as `Semestre_1_2023`."""
-    return F.concat(F.lit("Semestre_"), semester_no(day), F.lit("_"), F.year(day))
+    return F.expr(f"concat('Semestre_', {_SEMESTER_NO.format(day)}, '_', year({day}))")

@@ -1,4 +1,4 @@
-"""Numbers and identifiers that the source keeps as text."""
+"""Numbers and identifiers that the source keeps as text, from columns given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,46 +8,52 @@ MAX_INSTALLATION_LENGTH = 99
 PERSON_TAX_ID_DIGITS = 11
 COMPANY_TAX_ID_DIGITS = 14
 
+# Spark's cast alone would also accept tabs and line breaks around the digits.
+_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+# The same up to the first comma, with dots allowed anywhere.
+_BRAZILIAN_NUMBER = r"\A[ .]*+[+-]?\.*+[0-9][0-9.]*+[ .]*+(?:,|\z)"
 
-def whole_number(text: Column) -> Column:
-    """An optional sign and ASCII digits as a 64-bit number; null for anything else.
 
-    The pattern is needed because Spark's cast also accepts tabs and line breaks around the digits.
-    """
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+def whole_number(text: str) -> Column:
+    """An optional sign and ASCII digits, between optional spaces, as a 64-bit number; null for anything else."""
+    return F.expr(f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS bigint), NULL)")
 
 
-def whole_kwh(text: Column) -> Column:
+def whole_kwh(text: str) -> Column:
     """The whole kWh of a Brazilian number such as `1.234,56`; null if the text is unreadable.
 
     Every dot is a thousands mark, and decimals are dropped rather than rounded. Null, blank text and a
     lone sign are 0.
     """
-    whole = F.trim(F.replace(F.substring_index(text, ",", 1), F.lit(".")))
-    return F.coalesce(F.when(F.isnull(text), 0), whole_number(whole), F.when(whole.isin("", "+", "-"), 0))
+    whole = f"replace(substring_index({text}, ',', 1), '.', '')"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_BRAZILIAN_NUMBER}' THEN try_cast({whole} AS bigint)
+             WHEN {text} IS NULL OR trim({whole}) IN ('', '+', '-') THEN 0
+        END""")
 
 
-def kwh_shape(text: Column, whole: Column) -> Column:
+def kwh_shape(text: str, whole: str) -> Column:
     """Classify a kWh text, given its `whole_kwh`.
 
     A text is ambiguous if one of its dots cannot be a thousands mark, as in `12.5` or `1,234.56`.
     """
+    stored = F.col(text)
     return (
-        F.when(text.isNull(), "missing")
-        .when(whole.isNull(), "unreadable")
-        .when(text.rlike(r"\A[^0-9,]*+(,|\z)"), "blank")
-        .when(text.rlike(r"\A[^,]*+,[^.]*+\.|\.(?![0-9]{3}(?![0-9]))"), "ambiguous")
-        .when(text.rlike(r"\A[^0-9]*-"), "negative")
+        F.when(stored.isNull(), "missing")
+        .when(F.isnull(whole), "unreadable")
+        .when(stored.rlike(r"\A[^0-9,]*+(,|\z)"), "blank")
+        .when(stored.rlike(r"\A[^,]*+,[^.]*+\.|\.(?![0-9]{3}(?![0-9]))"), "ambiguous")
+        .when(stored.rlike(r"\A[^0-9]*-"), "negative")
         .otherwise("ok")
     )
 
 
-def dropped_wh(text: Column) -> Column:
+def dropped_wh(text: str) -> Column:
     """The thousandths of a kWh that stand after the first comma and that `whole_kwh` drops."""
     return F.rpad(F.regexp_extract(text, r"\A[^,]*,([0-9]{0,3})", 1), 3, "0").cast("int")
 
 
-def installation_of(composite_key: Column) -> Column:
+def installation_of(composite_key: str) -> Column:
     """The installation in `<tax id>#<installation>`. A key without a separator is all installation."""
     start = F.instr(composite_key, KEY_SEPARATOR) + 1
     return F.replace(F.substring(composite_key, start, MAX_INSTALLATION_LENGTH), F.lit(KEY_SEPARATOR))
@@ -58,12 +64,12 @@ def digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def significant_digits(text: Column | str) -> Column:
+def significant_digits(text: str) -> Column:
     """The ASCII digits of a text without leading zeros."""
     return F.regexp_replace(text, r"\A[^1-9]+|[^0-9]+", "")
 
 
-def tax_id(text: Column | str) -> Column:
+def tax_id(text: str) -> Column:
     """The digits of a personal or company tax id; null if there are too few or too many."""
     number = digits(text)
     return F.when(F.length(number).isin(PERSON_TAX_ID_DIGITS, COMPANY_TAX_ID_DIGITS), number)

@@ -8,7 +8,8 @@ from sunledger.operators.monthly import plant_month_generation
 from sunledger.operators.scope import filter_year
 from sunledger.sources.tables import Tables
 
-CAPACITY_TABLES = ("beneficiaries", "plans", "plant_links", "plants", "generation", "quota_overrides")
+QUOTA_TABLES = ("beneficiaries", "plans", "plant_links", "plants", "quota_overrides")
+CAPACITY_TABLES = (*QUOTA_TABLES, "generation")
 
 
 def plant_capacity(tables: Tables, year: int) -> DataFrame:

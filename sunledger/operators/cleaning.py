@@ -10,7 +10,7 @@ from sunledger.functions.texts import installation_of, whole_kwh
 
 def key_installations(beneficiaries: DataFrame) -> DataFrame:
     """Add `instalacao`, the installation in each subscriber's composite key."""
-    return beneficiaries.withColumn("instalacao", installation_of(F.col("cpf_numero_instalacao")))
+    return beneficiaries.withColumn("instalacao", installation_of("cpf_numero_instalacao"))
 
 
 def received_energy(readings: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def normalize_readings(readings: DataFrame, *, strict: bool = False) -> DataFram
 
     An unreadable reading gets a null total. With `strict` it stops the job instead, and the error names it.
     """
-    parts = {"fora_ponta_int": whole_kwh(F.col("fora_ponta_kwh")), "ponta_int": whole_kwh(F.col("ponta_kwh"))}
+    parts = {"fora_ponta_int": whole_kwh("fora_ponta_kwh"), "ponta_int": whole_kwh("ponta_kwh")}
     normalized = received_energy(readings.withColumns(parts))
     if not strict:
         return normalized

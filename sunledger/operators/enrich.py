@@ -1,8 +1,8 @@
 """The joins between subscribers and their readings, plans, plants, partners and tariffs.
 
 Unless a left join is asked for, unmatched rows drop out and repeated rows multiply. Partners and tariffs do
-not grow with the portfolio, so they take plain joins that Spark broadcasts after checking their size. Every
-other table grows and can have hot keys.
+not grow with the portfolio, and are broadcast after a check of their size. Every other table grows and can have
+hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import KWH, PLAN, READ_INSTALLATION, TARIFF
 from sunledger.functions.periods import semester_no
-from sunledger.operators.skew import spread_join
+from sunledger.operators.skew import lookup_join, spread_join
 
 TARIFF_PERIOD = ["id_concessionaria", "ano", "semester_no"]
 
@@ -40,8 +40,8 @@ def attach_quota(subscribers: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def attach_partner(subscribers: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
     """Add `id_parceiros` and the name `parceiro` of each subscriber's partner."""
-    named = partners.withColumnRenamed("nome", "parceiro")
-    return subscribers.join(named, F.expr("tbl_parceiro_id_parceiros = id_parceiros"), how)
+    named = partners.selectExpr("id_parceiros AS tbl_parceiro_id_parceiros", "id_parceiros", "nome AS parceiro")
+    return lookup_join(subscribers, named, "tbl_parceiro_id_parceiros", how)
 
 
 def linked_plants(plant_links: DataFrame, plants: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def semester_prices(tariffs: DataFrame) -> DataFrame:
 def attach_tariff(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the tariff of the plant's utility in the semester of `mes_ano`."""
     dated = rows.withColumns({"ano": F.year("mes_ano"), "semester_no": semester_no("mes_ano")})
-    return dated.join(semester_tariffs(tariffs), TARIFF_PERIOD)
+    return lookup_join(dated, semester_tariffs(tariffs), TARIFF_PERIOD)

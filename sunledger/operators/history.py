@@ -39,13 +39,13 @@ def carry_terms_forward(latest: DataFrame) -> DataFrame:
 
 
 def attach_month_history(plans: DataFrame, latest: DataFrame) -> DataFrame:
-    """Give each plan `saved_terms`: a map from month to the terms saved in it, null without history.
+    """Give each plan `saved_terms`: a map, in time order, from month to the terms saved in it; null without any.
 
     The map has one entry per calendar month at most. It travels with the plan to its subscribers, so the
     readings find their month's terms without being shuffled a second time, by plan.
     """
     calendars = latest.groupBy(PLAN).agg(
-        F.expr(f"map_from_entries(collect_list(struct(month_start, struct({_TERMS})))) AS saved_terms")
+        F.expr(f"map_from_entries(sort_array(collect_list(struct(month_start, struct({_TERMS}))))) AS saved_terms")
     )
     return plans.join(calendars, PLAN, "left")
 
@@ -56,12 +56,16 @@ def resolve_plan_terms(rows: DataFrame, date_column: str = "mes_ano", *, as_of:
     With `as_of`, the latest saved month up to the row's own counts instead. `has_history` says whether such
     a month was found.
     """
-    month = f"trunc({date_column}, 'month')"
+    saved = f"saved_terms[trunc({date_column}, 'month')]"
     if as_of:
-        month = f"array_max(filter(map_keys(saved_terms), saved_in -> saved_in <= {date_column}))"
+        # Sort the month's end in among the saved months and take the one before it. Filtering with a lambda
+        # would be plainer, but would take the whole join out of generated code.
+        month_end = f"coalesce(last_day({date_column}), DATE'0001-01-01')"
+        place = f"array_position(sort_array(array_append(map_keys(saved_terms), {month_end})), {month_end})"
+        saved = f"get(map_values(saved_terms), int({place}) - 2)"
     resolved = {term: F.expr(f"coalesce(saved.{term}, {term})") for term in TERMS}
     return (
-        rows.withColumn("saved", F.expr(f"saved_terms[{month}]"))
+        rows.withColumn("saved", F.expr(saved))
         .withColumns({**resolved, "has_history": F.expr("saved IS NOT NULL")})
         .drop("saved", "saved_terms")
     )

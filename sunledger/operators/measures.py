@@ -1,7 +1,6 @@
 """The figures that the statement derives from a row's terms, tariff and energy."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sunledger.columns import APPLIED_DISCOUNT, FEE, KWH, RECEIVED, TARIFF, VARIANCE
 from sunledger.functions.pricing import discount_on_tariff, price_per_kwh, variance_from
@@ -9,17 +8,17 @@ from sunledger.functions.pricing import discount_on_tariff, price_per_kwh, varia
 
 def unit_price(rows: DataFrame) -> DataFrame:
     """Add `valor_kwh`, the fee per contracted kWh."""
-    return rows.withColumn("valor_kwh", price_per_kwh(F.col(FEE), F.col(KWH)))
+    return rows.withColumn("valor_kwh", price_per_kwh(FEE, KWH))
 
 
 def applied_discount(rows: DataFrame) -> DataFrame:
     """Add the discount that the terms really give against the tariff."""
-    return rows.withColumn(APPLIED_DISCOUNT, discount_on_tariff(F.col(FEE), F.col(KWH), F.col(TARIFF)))
+    return rows.withColumn(APPLIED_DISCOUNT, discount_on_tariff(FEE, KWH, TARIFF))
 
 
 def contract_variance(rows: DataFrame, quota: str = KWH) -> DataFrame:
     """Add the energy received beyond the column `quota`, by default the contracted kWh."""
-    return rows.withColumn(VARIANCE, variance_from(F.col(quota), F.col(RECEIVED)))
+    return rows.withColumn(VARIANCE, variance_from(quota, RECEIVED))
 
 
 def variance_with_overrides(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def subscriber_months(contracted: DataFrame, energy: DataFrame, *carried: str) -
     subscriber columns to keep, which is cheaper than joining them to the months afterwards.
     """
     months = resolve_plan_terms(match_summaries(contracted, energy), "month_start")
-    return months.withColumn("variance_kwh", variance_from(F.col(KWH), F.col("total_kwh"))).selectExpr(
+    return months.withColumn("variance_kwh", variance_from(KWH, "total_kwh")).selectExpr(
         "id_beneficiario",
         "month_start",
         "total_kwh AS received_kwh",
@@ -95,7 +95,7 @@ def unit_month_generation(generation: DataFrame) -> DataFrame:
     return (
         generation.where(f"{UNIT} IS NOT NULL AND mes_ano IS NOT NULL AND fora_ponta_kwh IS NOT NULL")
         .groupBy(UNIT, month_start("mes_ano").alias("month_start"))
-        .agg(F.sum(whole_kwh(F.col("fora_ponta_kwh"))).alias("generated_kwh"))
+        .agg(F.sum(whole_kwh("fora_ponta_kwh")).alias("generated_kwh"))
         .where("generated_kwh IS NOT NULL")
     )
 

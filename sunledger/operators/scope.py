@@ -62,9 +62,9 @@ def filter_installation_number(readings: DataFrame, number: int | None) -> DataF
     """Keep the readings whose installation is a given number, however it is padded with zeros or spaces."""
     if number is None:
         return readings
-    text = F.col(READ_INSTALLATION)
     # The substring test reaches the scan and spares nearly all rows the pattern match.
-    return readings.where(text.contains(str(abs(number))) & (whole_number(F.trim(text)) == number))
+    has_digits = F.col(READ_INSTALLATION).contains(str(abs(number)))
+    return readings.where(has_digits & (whole_number(READ_INSTALLATION) == number))
 
 
 def readings_in(readings: DataFrame, scope: Scope) -> DataFrame:

@@ -12,7 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_FRACTION = 0.01
+_SAMPLED_BYTES = 4 << 20
+# Rows take about this many times the room in a task that they take in a compressed file.
+_FILE_EXPANSION = 8
+# Spark reports the largest possible size for inputs that it cannot measure.
+_LARGEST_REAL_SIZE = 1 << 62
+_FRACTION_OF_UNKNOWN_SIZE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
@@ -27,14 +32,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and the number of pieces to cut it in.
 
-    Shares are estimated from a sample of the key columns. At most the thousand heaviest keys are returned;
-    any other holds under a thousandth of the rows and is joined the ordinary way.
+    Input that one task can take has no hot keys. Otherwise shares are estimated from a sample of the key
+    columns that does not grow with the input. At most the thousand heaviest keys are returned; any other
+    holds under a thousandth of the rows and is joined the ordinary way.
     """
-    if _fits_one_task(rows):
+    size = _input_bytes(rows)
+    if size <= _task_bytes(rows.sparkSession):
         return {}
+    fraction = min(1.0, _SAMPLED_BYTES / size) if size < _LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
     counts = (
         rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(fraction, seed=0)
         .rollup("key")
         .count()
         .where(f"count >= {_MIN_SAMPLED_ROWS}")
@@ -67,6 +75,13 @@ def spread_join(
     return joined.drop(*salts) if salts else joined
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join to what is derived from a table that should be small: a broadcast if it is, else a spread join."""
+    if _input_bytes(lookup) <= _task_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), on, how)
+    return spread_join(rows, lookup, on, how)
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row. The key must not be null.
 
@@ -82,13 +97,16 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return split.join(copied, [key, "_piece"]).select(*rows.columns, *totals)
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether the files behind a DataFrame are together smaller than Spark's target for one partition."""
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a DataFrame. Spark's own estimate multiplies the sides of every join."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-    spark = rows.sparkSession
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    """The size of the files whose rows fill one partition of the size that the session aims at; 8 MB by default."""
     target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target)
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target) // _FILE_EXPANSION
 
 
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:

@@ -40,7 +40,8 @@ WITH combinations AS (
 SELECT parceiro, ano, semestre, mes_ano, instalacao, cpf_cnpj_beneficiario, nome_beneficiario,
        kwh AS kWhDisponibilizadosMes, fee AS valorMensalidade,
        coalesce(saved_discount, plan_discount) AS percent_desc_energia,
-       ((2 * cents + sign(cents) * abs(kwh::HUGEINT)) // nullif(2 * kwh::HUGEINT, 0) * 0.01)::DECIMAL(15, 2) AS valor_kwh,
+       ((2 * cents + sign(cents) * abs(kwh::HUGEINT)) // nullif(2 * kwh::HUGEINT, 0) * 0.01)::DECIMAL(15, 2)
+           AS valor_kwh,
        try_cast(CASE WHEN valor_kwh_edp = 0 OR sign(cost - 100 * cents) * sign(cost) < 0 THEN 0
                      ELSE (20000 * (cost - 100 * cents) + cost) // nullif(2 * cost, 0) END * 0.01
                 AS DECIMAL(15, 2)) AS percentual_desconto_aplicado,

@@ -1,13 +1,15 @@
 """How the subscribers of each partner are served."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.columns import APPLIED_DISCOUNT, NOMINAL_DISCOUNT, RECEIVED, TARIFF, VARIANCE
+from sunledger.functions.periods import month_number
 from sunledger.operators.monthly import VARIANCE_TABLES, partner_months
 from sunledger.operators.ordering import values_at
 from sunledger.operators.statement import STATEMENT_TABLES, statement
 from sunledger.sources.tables import Source, load_tables
+from sunledger.sources.workspace import stage
 
 
 def partner_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,3 +78,45 @@ def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     ratios = months.where("contracted_kwh > 0").withColumn("ratio", F.expr("received_kwh / contracted_kwh"))
     positions = {"p10": "(n + 9) DIV 10", "p50": "(n + 1) DIV 2", "p90": "(9 * n + 9) DIV 10"}
     return values_at(ratios, ["id_parceiros", "ano"], "ratio", **positions).withColumnRenamed("n", "subscriber_months")
+
+
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """How each partner's monthly fees moved: new and returning subscribers, changed fees, and lapses.
+
+    A subscriber is billed in a month with a readable reading and a known fee. The opening fees plus the five
+    movements give the closing fees, which open the next month.
+    """
+    calendar = Window.partitionBy("id_beneficiario").orderBy("month_number")
+    neighbours = {
+        "previous_fee": F.max("fee").over(calendar.rangeBetween(-1, -1)),
+        "next_fee": F.max("fee").over(calendar.rangeBetween(1, 1)),
+        "is_first": F.row_number().over(calendar) == 1,
+    }
+    # A billed month gives the step into it and, if the next is not billed, the step out of it.
+    steps = (
+        partner_months(load_tables(spark, source, *VARIANCE_TABLES, "partners"))
+        .where("fee IS NOT NULL")
+        .withColumn("month_number", month_number("month_start"))
+        .withColumns(neighbours)
+        .withColumn("lapse", F.expr("explode(IF(next_fee IS NULL, array(false, true), array(false)))"))
+        .selectExpr(
+            "id_parceiros",
+            "add_months(month_start, int(lapse)) AS month_start",
+            "is_first",
+            "IF(lapse, fee, previous_fee) AS old",
+            "IF(lapse, NULL, fee) AS new",
+        )
+    )
+    amounts = {
+        "opening_fees": "old",
+        "new_fees": "IF(is_first, new, 0)",
+        "returning_fees": "IF(old IS NULL AND NOT is_first, new, 0)",
+        "raised_fees": "greatest(new - old, 0)",
+        "lowered_fees": "least(new - old, 0)",
+        "lapsed_fees": "IF(new IS NULL, -old, 0)",
+        "closing_fees": "new",
+    }
+    sums = (F.expr(f"CAST(coalesce(sum({amount}), 0) AS decimal(28,2)) AS {name}") for name, amount in amounts.items())
+    bridge = stage(steps.groupBy("id_parceiros", "month_start").agg(*sums))
+    # Everybody seems to lapse in the month after the readings end.
+    return bridge.where(F.col("month_start") < bridge.select(F.max("month_start")).scalar())

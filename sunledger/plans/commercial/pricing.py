@@ -17,6 +17,7 @@ from sunledger.operators.enrich import (
 from sunledger.operators.monthly import INSTALLATION_MONTH, VARIANCE_TABLES, monthly_totals, with_installation_month
 from sunledger.operators.ordering import OrderedGroups, after
 from sunledger.operators.scope import filter_year
+from sunledger.operators.skew import lookup_join
 from sunledger.operators.statement import plans_with_history
 from sunledger.plans import defaults
 from sunledger.sources.published import store
@@ -58,8 +59,8 @@ def _plans_sold(tables: Tables) -> DataFrame:
 def applied_discount(spark: SparkSession, source: Source) -> DataFrame:
     """What each current plan really saves against every half-yearly tariff of the utilities where it is sold."""
     tables = load_tables(spark, source, *_SALES_TABLES)
-    offers = measures.unit_price(_plans_sold(tables)).join(semester_tariffs(tables.tariffs), "id_concessionaria")
-    return measures.applied_discount(offers).select(
+    offers = lookup_join(_plans_sold(tables), semester_tariffs(tables.tariffs), "id_concessionaria")
+    return measures.applied_discount(measures.unit_price(offers)).select(
         PLAN, *TARIFF_PERIOD, NOMINAL_DISCOUNT, TARIFF, "valor_kwh", APPLIED_DISCOUNT
     )
 
@@ -77,9 +78,7 @@ def tariff_change_impact(spark: SparkSession, source: Source) -> DataFrame:
         .where("old_price IS NOT NULL")
     )
     affected = (
-        _plans_sold(tables)
-        .where(f"{KWH} > 0 AND {FEE} IS NOT NULL")
-        .join(steps, "id_concessionaria")
+        lookup_join(_plans_sold(tables).where(f"{KWH} > 0 AND {FEE} IS NOT NULL"), steps, "id_concessionaria")
         .selectExpr("*", f"{FEE} < {KWH} * old_price AS was_cheaper", f"{FEE} < {KWH} * new_price AS is_cheaper")
         .groupBy(*TARIFF_PERIOD)
         .agg(

@@ -15,6 +15,7 @@ from sunledger.operators.monthly import (
     subscriber_month_variance,
     subscriber_months,
 )
+from sunledger.operators.skew import lookup_join
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import stage
 
@@ -48,9 +49,9 @@ def subscriber_savings(spark: SparkSession, source: Source) -> DataFrame:
     """What each subscriber saved per year: their energy at the lowest tariff of their utilities, less fees."""
     tables = load_tables(spark, source, *VARIANCE_TABLES, "plant_links", "plants", "tariffs")
     semester = ["id_beneficiario", "ano", "semester_no"]
+    links = linked_plants(tables.plant_links, tables.plants)
     prices = (
-        linked_plants(tables.plant_links, tables.plants)
-        .join(semester_prices(tables.tariffs), "id_concessionaria")
+        lookup_join(links, semester_prices(tables.tariffs), "id_concessionaria")
         .groupBy(*semester)
         .agg(F.expr("min(price) AS price"))
     )

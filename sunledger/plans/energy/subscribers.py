@@ -47,6 +47,28 @@ def credit_balance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def credit_ageing(spark: SparkSession, source: Source, *, valid_months: int = 60) -> DataFrame:
+    """Each subscriber's remaining credit by the month that earned it, and the month in which it would lapse.
+
+    Shortfalls use up the oldest credit first, so what is left of the balance belongs to the latest surpluses.
+    """
+    backwards = Window.partitionBy("id_beneficiario").orderBy(F.desc("month_start"))
+    earned_later = F.sum("earned_kwh").over(backwards) - F.col("earned_kwh")
+    return (
+        credit_balance(spark, source)
+        .withColumn("earned_kwh", F.expr("greatest(variance_kwh, 0)"))
+        .withColumn("remaining_kwh", F.least("earned_kwh", F.first("balance_kwh").over(backwards) - earned_later))
+        .where("remaining_kwh > 0")
+        .selectExpr(
+            "id_beneficiario",
+            "month_start AS earned_month",
+            f"add_months(month_start, {valid_months:d}) AS expiry_month",
+            "earned_kwh",
+            "remaining_kwh",
+        )
+    )
+
+
 def shortfall_streaks(spark: SparkSession, source: Source, *, min_months: int = 3) -> DataFrame:
     """The runs of consecutive months in which a subscriber received less than their contract."""
     in_time = Window.partitionBy("id_beneficiario").orderBy("month_start")

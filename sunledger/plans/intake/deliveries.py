@@ -28,7 +28,9 @@ _FAULT = f"""
     END"""
 
 
-def ingest_reading_files(spark: SparkSession, deliveries: str, output: str | None = None) -> DataFrame:
+def ingest_reading_files(
+    spark: SparkSession, deliveries: str, output: str | None = None, *, line_end: str | None = None
+) -> DataFrame:
     """Append the good records of newly delivered files to `<output>/readings`, and quarantine the rest.
 
     Returns every record loaded so far with its status. No file is loaded twice, even after a stop.
@@ -36,7 +38,7 @@ def ingest_reading_files(spark: SparkSession, deliveries: str, output: str | Non
     folder = job_folder(spark, output, "ingest_reading_files")
     table = ScreenedTable(spark, f"{folder}/readings")
     records = (
-        normalize_readings(delivered_readings(spark, deliveries))
+        normalize_readings(delivered_readings(spark, deliveries, line_end))
         .withColumn(QUARANTINE_REASON, F.expr(_FAULT))
         .selectExpr(
             *READING,

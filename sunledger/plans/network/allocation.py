@@ -3,14 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators.capacity import CAPACITY_TABLES, plant_capacity, quota_links
-from sunledger.operators.ordering import OrderedGroups, through
+from sunledger.operators.capacity import CAPACITY_TABLES, QUOTA_TABLES, plant_capacity, quota_links
+from sunledger.operators.ordering import OrderedGroups, after, through
 from sunledger.operators.packing import pack
 from sunledger.operators.skew import spread_join, with_group_totals
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import stage
 
+# 100 percent in steps of 0.0001.
+_SHARE_UNITS = 1_000_000
+
+
+def allocation_shares(spark: SparkSession, source: Source) -> DataFrame:
+    """The percentage of each plant's generation to credit to each subscriber, adding up to exactly 100.
+
+    Shares follow the quotas, each split equally among its subscriber's plants and counted in whole Wh. They
+    are cut to four decimals, and the units left over go to the largest remainders, then to the lowest ids.
+    """
+    links = quota_links(load_tables(spark, source, *QUOTA_TABLES))
+    claims = with_group_totals(links, "id_beneficiario", plants=F.count("*")).selectExpr(
+        "id_tbl_usina", "id_beneficiario", "quota_kwh", "(1000L * quota_kwh + plants - 1) DIV plants AS claim_wh"
+    )
+    cut = with_group_totals(claims, "id_tbl_usina", plant_wh=F.sum("claim_wh")).selectExpr(
+        "*",
+        f"claim_wh * {_SHARE_UNITS} DIV plant_wh AS units",
+        f"plant_wh - claim_wh * {_SHARE_UNITS} % plant_wh AS short_of_next_unit",
+    )
+    ranked = OrderedGroups.of(cut, ["id_tbl_usina"], ["short_of_next_unit", "id_beneficiario"]).running(
+        raised_so_far=through("sum", "units + 1"), cut_after=after("sum", "units")
+    )
+    percent = f"CAST((units + int(raised_so_far + cut_after <= {_SHARE_UNITS})) * 0.0001 AS decimal(7,4))"
+    return ranked.rows.selectExpr("id_tbl_usina", "id_beneficiario", "quota_kwh", f"{percent} AS share_percent")
+
 
 def balance_shared_quotas(
     spark: SparkSession, source: Source, *, year: int = defaults.CLOSED_YEAR, iterations: int = 10

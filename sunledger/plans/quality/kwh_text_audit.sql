@@ -8,7 +8,8 @@ FROM (
                 WHEN kwh IS NULL THEN 'unreadable'
                 WHEN NOT regexp_matches(split_part(stored, ',', 1), '[0-9]') THEN 'blank'
                 WHEN stored LIKE '%,%.%'
-                  OR len([1 FOR run IN regexp_extract_all(stored, '[.][0-9]*') IF length(run) <> 4]) > 0 THEN 'ambiguous'
+                  OR len([1 FOR run IN regexp_extract_all(stored, '[.][0-9]*') IF length(run) <> 4]) > 0
+                THEN 'ambiguous'
                 WHEN regexp_extract(stored, '^[^0-9]*') LIKE '%-%' THEN 'negative'
                 ELSE 'ok' END AS shape
     FROM (

@@ -77,11 +77,10 @@ def kwh_text_audit(spark: SparkSession, source: Source) -> DataFrame:
         tables.readings.selectExpr("'readings.ponta_kwh'", "ponta_kwh"),
         tables.generation.selectExpr("'generation.fora_ponta_kwh'", "fora_ponta_kwh"),
     ]
-    text = F.col("text")
     return (
         reduce(DataFrame.union, columns)
-        .withColumn("whole", whole_kwh(text))
-        .withColumns({"shape": kwh_shape(text, F.col("whole")), "dropped_wh": dropped_wh(text)})
+        .withColumn("whole", whole_kwh("text"))
+        .withColumns({"shape": kwh_shape("text", "whole"), "dropped_wh": dropped_wh("text")})
         .groupBy("source_column", "shape")
         .agg(
             F.expr("count(*) AS value_count"),

@@ -49,7 +49,6 @@ def recover_unmatched_installations(spark: SparkSession, source: Source) -> Data
     tables = load_tables(spark, source, "beneficiaries", "readings")
     subscribers = key_installations(tables.beneficiaries).select("id_beneficiario", "instalacao")
     held = subscribers.selectExpr(f"instalacao AS {READ_INSTALLATION}", "true AS held")
-    # An anti join would be moved ahead of the count, and shuffle a collective installation's rows to one task.
     unmatched = (
         held.union(tables.readings.selectExpr(READ_INSTALLATION, "false"))
         .groupBy(READ_INSTALLATION)

@@ -17,7 +17,7 @@ from sunledger.operators.enrich import (
 )
 from sunledger.operators.history import resolve_plan_terms
 from sunledger.operators.monthly import INSTALLATION_MONTH, installation_month_energy
-from sunledger.operators.skew import spread_join
+from sunledger.operators.skew import lookup_join, spread_join
 from sunledger.operators.statement import (
     STATEMENT_TABLES,
     accepted,
@@ -87,7 +87,7 @@ def _installation_prospects(tables: Tables) -> DataFrame:
     reached = [F.expr(f"any({flag}) AS {flag}") for flag in ("has_plan", "has_plant", "has_partner")]
     priced = "collect_list(struct(semester, quota_months)) FILTER (WHERE semester IS NOT NULL)"
     return (
-        resolve_plan_terms(candidates.join(priced_months, ["id_concessionaria", "has_partner"], "left"))
+        resolve_plan_terms(lookup_join(candidates, priced_months, ["id_concessionaria", "has_partner"], "left"))
         .groupBy("instalacao", "semester")
         .agg(*reached, F.expr(f"bit_or(IF({KWH} = 0, 0, shiftleft(1, month(mes_ano)))) AS quota_months"))
         .groupBy("instalacao")
@@ -138,7 +138,7 @@ def statement_version_diff(spark: SparkSession, source: Source) -> DataFrame:
     rows = price_readings(tables.readings, subscribed, tables.tariffs).withColumns(
         {
             "month_start": month_start("mes_ano"),
-            "quota_variance": variance_from(F.col("quota_kwh"), F.col(RECEIVED)),
+            "quota_variance": variance_from("quota_kwh", RECEIVED),
             "in_current": F.expr(f"{RECEIVED} IS NOT NULL AND plan_kwh IS DISTINCT FROM 0"),
             "in_history": F.expr(f"{RECEIVED} IS NOT NULL AND {KWH} IS DISTINCT FROM 0"),
         }

@@ -8,7 +8,8 @@ FROM (
            length(substr(composite, instr(composite, '#') + 1)) > 99 AS truncated,
            instalacao <> '' AND count(*) OVER (PARTITION BY instalacao) > 1 AS shared_installation,
            length(tax_digits) NOT IN (11, 14) AS bad_tax_id,
-           composite LIKE '%#%' AND key_digits <> '' AND tax_digits <> '' AND key_digits <> tax_digits AS tax_id_mismatch
+           composite LIKE '%#%' AND key_digits <> '' AND tax_digits <> '' AND key_digits <> tax_digits
+               AS tax_id_mismatch
     FROM (
         SELECT *, cpf_numero_instalacao AS composite,
                regexp_replace(split_part(cpf_numero_instalacao, '#', 1), '[^0-9]', '', 'g') AS key_digits,

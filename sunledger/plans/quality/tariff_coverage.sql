@@ -12,7 +12,8 @@ SELECT n.*, count(t.semestre) AS tariff_rows,
 FROM (
     SELECT id_concessionaria, ano, semester_no, count(*) AS reading_count
     FROM parsed_readings
-    JOIN (SELECT DISTINCT instalacao, id_concessionaria FROM subscriber_plants) ON instalacao = numero_instalacao_beneficiario
+    JOIN (SELECT DISTINCT instalacao, id_concessionaria FROM subscriber_plants)
+      ON instalacao = numero_instalacao_beneficiario
     WHERE mes_ano IS NOT NULL AND id_concessionaria IS NOT NULL
     GROUP BY ALL
 ) n

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs, and a way to overlap independent actions.
+"""Spark sessions with the settings that suit the jobs, and a way to overlap independent actions.
 
 The jobs run on any session and never change its settings.
 """
@@ -19,6 +19,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stream state grows with the keys, so it is kept on disk rather than in the executors' heap.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -26,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that keeps stream state in RocksDB, unless the session has made its own choice."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in (_STREAM_SETTINGS | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action for each of a few items at the same time, inside the caller's job group."""
     items = list(items)

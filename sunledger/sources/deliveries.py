@@ -14,23 +14,29 @@ DELIVERY_FORMAT = {
     "dateFormat": "dd/MM/yyyy",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# By default a stream skips files that were last changed a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-def delivered_readings(spark: SparkSession, folder: str) -> DataFrame:
+
+def delivered_readings(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """A stream of the readings in a folder's files.
 
     A record that does not fit the schema has its raw text in `malformed_record`. Fields may hold line
     breaks, so each file is read by one task, and large deliveries should come as many files.
+
+    Unless `line_end` is given, each file's line end is detected, and where it occurs inside a field it is
+    read as a plain line feed.
     """
     schema = ddl({**SCHEMAS["readings"], "malformed_record": "string"})
-    return spark.readStream.options(**DELIVERY_FORMAT).csv(
+    return spark.readStream.options(**DELIVERY_FORMAT, **ANY_FILE_AGE).csv(
         str(folder),
         schema,
         multiLine=True,
+        lineSep=line_end,
         enforceSchema=False,
         columnNameOfCorruptRecord="malformed_record",
         # By default empty text is the spelling of null. No delivered text spells this one.

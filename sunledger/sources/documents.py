@@ -4,7 +4,7 @@ A report is stored as one line of UTF-8 JSON that names what it is about:
 
     {"id_tbl_usina":7,"part":1,"report":{"detalhamento_beneficiarios":[...],"geral_usina":[...]}}
 
-A file per report would leave millions of small files, so each hundred consecutive ids share a subfolder.
+A file per report would leave millions of small files, so each thousand consecutive ids share a subfolder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from sunledger.sources.published import PublishedTable, Version
 from sunledger.sources.schemas import ddl
 
-IDS_PER_FOLDER = 100
+IDS_PER_FOLDER = 1000
 PLANT_HEADER = {"id_tbl_usina": "bigint", "part": "int"}
 REQUEST_HEADER = {"request_id": "bigint", "requested_at": "timestamp_ntz", "part": "int"}
 
+_IDS_PER_FILE = 100
 _HEADER_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _REPORT_KEY = ',"report":'
 
@@ -52,9 +53,11 @@ class DocumentTable(PublishedTable):
     def draft(self, rows: DataFrame) -> Version:
         """Write reports that readers do not see yet."""
         lines = to_lines(rows, self._header).selectExpr(
-            "value", f"{self._id} - pmod({self._id}, {IDS_PER_FOLDER}) AS ids_from"
+            "value",
+            f"{self._id} - pmod({self._id}, {IDS_PER_FOLDER}) AS ids_from",
+            f"{self._id} DIV {_IDS_PER_FILE} AS neighbours",
         )
-        return super().draft(lines.hint("rebalance", "ids_from"))
+        return super().draft(lines.hint("rebalance", "neighbours").drop("neighbours"))
 
     def documents(self, version: Version | None = None) -> DataFrame:
         """The published reports, or those of a draft."""

@@ -6,8 +6,8 @@ table. Here Spark writes to a new folder, and a small numbered file then names t
     <table>/write=<id>/ano=2023/part-....parquet
     <table>/_versions/00000002.json
 
-Nothing is ever removed. Folders that the latest version does not name are left to the storage's retention
-rules. A table has one writer at a time.
+Nothing is ever removed, so a reader that opened an older version can finish; `unused_folders` lists what
+housekeeping may clear. A table has one writer at a time.
 """
 
 import json
@@ -49,8 +49,8 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self._spark = spark
-        self._path = str(path)
-        self._folder = Folder(spark, self._path)
+        self.path = str(path)
+        self._folder = Folder(spark, self.path)
         self._partition_by = list(partition_by)
         self._format = file_format
         versions = [name for name in self._folder.names("_versions") if name.endswith(".json")]
@@ -66,17 +66,17 @@ class PublishedTable:
         """The published rows, or those of a draft or of some partitions."""
         version = version or self.version
         if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self._path}")
+            raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not version.folders:
             return no_rows(self._spark, schema)
-        paths = [f"{self._path}/{folder}" for folder in version.folders]
-        return self._spark.read.load(paths, self._format, schema, basePath=self._path).selectExpr(*schema.names)
+        paths = [f"{self.path}/{folder}" for folder in version.folders]
+        return self._spark.read.load(paths, self._format, schema, basePath=self.path).selectExpr(*schema.names)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write rows that readers do not see yet, so that they can be checked first."""
         folders = [f"write=w{uuid.uuid4().hex}"]
-        rows.write.save(f"{self._path}/{folders[0]}", self._format, partitionBy=self._partition_by or None)
+        rows.write.save(f"{self.path}/{folders[0]}", self._format, partitionBy=self._partition_by or None)
         for column in self._partition_by:
             folders = [
                 f"{parent}/{name}"
@@ -105,6 +105,12 @@ class PublishedTable:
         replaced = set(old.folders)
         self.publish(self.draft(rows), [folder for folder in self.version.folders if folder not in replaced])
 
+    def unused_folders(self) -> list[str]:
+        """The paths of writes of which the current version uses nothing: replaced, stopped or still under way."""
+        used = {folder.partition("/")[0] for folder in self.version.folders}
+        writes = (name for name in self._folder.names("") if name.startswith("write="))
+        return [f"{self.path}/{name}" for name in writes if name not in used]
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table."""
         return "batch_id" in self.version.note and batch_id <= self.version.note["batch_id"]

@@ -15,6 +15,8 @@ from sunledger.sources.workspace import job_folder
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
 from sunledger.streaming.tables import KeyedTable
 
+_LANES = 256
+
 
 def stream_reading_changes(
     spark: SparkSession, source: Source, output: str | None = None, *, feed: Feed = REPLAY
@@ -27,7 +29,7 @@ def stream_reading_changes(
     table = KeyedTable(spark, f"{folder}/standing_changes", INSTALLATION_MONTH)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["change_id"])
     changes = feed.open(spark, "reading_changes", source, folder)
-    standing = normalize_readings(standing_changes(changes.dropDuplicates(["change_id"]))).selectExpr(
+    standing = normalize_readings(standing_changes(_once_each(changes))).selectExpr(
         *INSTALLATION_MONTH,
         "change_id",
         "changed_at",
@@ -51,7 +53,7 @@ def stream_change_activity(
     folder = job_folder(spark, output, "stream_change_activity")
     table = KeyedTable(spark, f"{folder}/daily_counts", ["change_day"])
     counts = (
-        screen_changes(feed.open(spark, "reading_changes", source, folder).dropDuplicates(["change_id"]))
+        screen_changes(_once_each(feed.open(spark, "reading_changes", source, folder)))
         .withColumns({"valid": F.isnull(QUARANTINE_REASON), "reaches_back": is_backdated()})
         .groupBy(F.expr("date(changed_at) AS change_day"))
         .agg(
@@ -64,3 +66,9 @@ def stream_change_activity(
     )
     run_streams(folder, Sink("daily_counts", counts, table.upsert, "update"), every=feed.every)
     return table.read()
+
+
+def _once_each(changes: DataFrame) -> DataFrame:
+    """Drop redeliveries. A stream does not do so on the map side, so a flood of copies is first thinned in lanes."""
+    lanes = changes.withColumn("lane", F.spark_partition_id() % _LANES)
+    return lanes.dropDuplicates(["change_id", "lane"]).drop("lane").dropDuplicates(["change_id"])

@@ -73,7 +73,7 @@ def stream_shortfall_alerts(
 def _current_streaks(months: DataFrame) -> DataFrame:
     """Per subscriber, the unbroken run of short months that ends at their latest month; it may be empty."""
     backwards = Window.partitionBy("id_beneficiario").orderBy(F.desc("month_start"))
-    months_spanned = month_number(F.max("month_start").over(backwards)) - month_number("month_start") + 1
+    months_spanned = F.max(month_number("month_start")).over(backwards) - month_number("month_start") + 1
     return (
         months.withColumn("in_streak", F.count_if(F.expr("variance_kwh < 0")).over(backwards) == months_spanned)
         .groupBy("id_beneficiario")

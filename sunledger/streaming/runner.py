@@ -9,6 +9,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.session import stream_session
+from sunledger.sources.deliveries import ANY_FILE_AGE
 from sunledger.sources.published import PublishedTable, no_rows
 from sunledger.sources.schemas import SCHEMAS, ddl
 from sunledger.sources.tables import Source, load_table
@@ -36,14 +38,17 @@ class Feed:
             path, files_per_batch = f"{self.folder}/{name}", self.files_per_batch
         else:
             path, files_per_batch = self._replay(spark, name, source, f"{job_folder}/replay/{name}")
-        reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+        session = stream_session(spark)
+        # The files may spell their columns in any case.
+        session.conf.set("spark.sql.caseSensitive", "false")
+        reader = session.readStream.schema(ddl(SCHEMAS[name])).options(**ANY_FILE_AGE)
         return reader.load(path, "parquet", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
     def _replay(self, spark: SparkSession, name: str, source: Source, path: str) -> tuple[str, int]:
         """Cut a stored table into deliveries once, so that a restarted job finds the same files."""
         deliveries = PublishedTable(spark, path, ["delivery"])
         if not deliveries.exists:
-            delivery = F.expr(f"pmod(hash(*), {self.replay_batches:d})")
+            delivery = F.monotonically_increasing_id() % self.replay_batches
             deliveries.replace(load_table(spark, name, source).withColumn("delivery", delivery))
         if not deliveries.version.folders:
             return f"{path}/write=*", 1
