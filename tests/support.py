@@ -2,10 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -14,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from sunledger.crosscheck import crosscheck_sql
+from sunledger.sources.published import PublishedTable
 from sunledger.sources.schemas import SCHEMAS
 
 # The Arrow type of each declared type, and how a test spells its values.
@@ -77,7 +81,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and bag of rows. Doubles may differ in their last digits."""
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in wanted.schema]
+    assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(wanted.schema))
     assert actual.num_rows == wanted.num_rows
     for got, want in zip(_sorted_rows(actual), _sorted_rows(wanted), strict=True):
         assert got == want or all(map(_same_value, got, want)), f"{got} != {want}"
@@ -88,6 +92,24 @@ def assert_matches_sql(frame: DataFrame, source: str, name: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(source, crosscheck_sql(name)))
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(table_name: str, after: int = 0) -> Iterator[None]:
+    """Stop a job that has written rows for a table but not yet published them, `after` that many successes."""
+    publish, successes = PublishedTable.publish, count()
+
+    def publish_or_stop(table, *args, **note):
+        if table.path.endswith(f"/{table_name}") and next(successes) >= after:
+            raise Stopped
+        publish(table, *args, **note)
+
+    with patch.object(PublishedTable, "publish", publish_or_stop):
+        yield
+
+
 def _type_name(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"list<{_type_name(arrow_type.value_type)}>"
