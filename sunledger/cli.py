@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import fields
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
@@ -16,14 +17,13 @@ from sunledger.streaming.runner import Feed
 
 # Credentials come from the environment, so that they show in no process list or shell history.
 _CREDENTIALS = {"user": "SUNLEDGER_DB_USER", "password": "SUNLEDGER_DB_PASSWORD"}
-_FEED_OPTIONS = ("folder", "files_per_batch", "every")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and store or show its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, result_folder = (arguments.pop(name, None) for name in ("job", "master", "result"))
-    if feed := {name: arguments.pop(name) for name in _FEED_OPTIONS if name in arguments}:
+    if feed := {field.name: arguments.pop(field.name) for field in fields(Feed) if field.name in arguments}:
         arguments["feed"] = Feed(**feed)
     if "database" in arguments:
         credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
@@ -65,6 +65,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif kind is Feed:
         command.add_argument("--feed", dest="folder", help="folder in which rows land; without it, history is replayed")
         command.add_argument("--files-per-batch", type=int, help=f"default: {Feed.files_per_batch}")
+        command.add_argument("--replay-batches", type=int, help="also take in the stored table, in this many batches")
         command.add_argument("--every", help="keep running, and look for rows at this interval, such as '1 minute'")
     elif kind is bool:
         command.add_argument(option, action="store_true")

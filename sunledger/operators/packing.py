@@ -20,7 +20,7 @@ from sunledger.sources.workspace import stage
 _PACKED = "market bigint, id bigint, size bigint, is_bin boolean, placed boolean, bin bigint"
 
 
-def pack(items: DataFrame, bins: DataFrame, block_size: int = 200_000) -> DataFrame:
+def pack(items: DataFrame, bins: DataFrame, block_size: int = 50_000) -> DataFrame:
     """The `id` and the `bin` of each item that found room. The same input gives the same placement.
 
     Both inputs have three columns of whole numbers: the market, an id and a positive size.

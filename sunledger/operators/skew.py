@@ -45,10 +45,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .sample(fraction, seed=0)
         .rollup("key")
         .count()
-        .where(f"count >= {_MIN_SAMPLED_ROWS}")
+        .where(f"count > {_MIN_SAMPLED_ROWS}")
     )
     heaviest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-    piece = heaviest.pop(None, 0) / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION)
+    sampled = heaviest.pop(None, 0)
+    piece = max(sampled / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION), _MIN_SAMPLED_ROWS)
     return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
 
 

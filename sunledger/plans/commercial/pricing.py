@@ -22,15 +22,16 @@ from sunledger.operators.statement import plans_with_history
 from sunledger.plans import defaults
 from sunledger.sources.published import store
 from sunledger.sources.tables import Source, Tables, load_table, load_tables
-from sunledger.sources.workspace import job_folder
+from sunledger.sources.workspace import job_folder, temporary_stages
 
 _SALES_TABLES = ("beneficiaries", "plans", "plant_links", "plants", "tariffs")
 
 
 def plan_versions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the audit trail of plans as versions, each valid from one change of terms until the next."""
-    versions = history.plan_versions(load_table(spark, "plan_history", source))
-    return store(versions, f"{job_folder(spark, output, 'plan_versions')}/plan_versions")
+    with temporary_stages():
+        versions = history.plan_versions(load_table(spark, "plan_history", source))
+        return store(versions, f"{job_folder(spark, output, 'plan_versions')}/plan_versions")
 
 
 def resolve_plan_terms(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,7 +17,7 @@ from sunledger.session import concurrently
 from sunledger.sources.deliveries import delivered_readings
 from sunledger.sources.documents import REQUEST_HEADER, from_lines
 from sunledger.sources.published import PublishedTable, ScreenedTable, store
-from sunledger.sources.workspace import job_folder, stage
+from sunledger.sources.workspace import job_folder, stage, temporary_stages
 from sunledger.streaming.runner import Sink, run_streams
 
 _FAULT = f"""
@@ -60,12 +60,13 @@ def read_report_documents(spark: SparkSession, archive: str, output: str | None
     """
     published = PublishedTable(spark, archive, file_format="text")
     lines = published.read() if published.exists else spark.read.text(str(archive), recursiveFileLookup=True)
-    reports = stage(parse_reports(from_lines(lines, REQUEST_HEADER).select("request_id", "report_json")))
-    parts = {
-        "details": reports.selectExpr("request_id", f"inline({DETAIL_SECTION})"),
-        "generation": reports.selectExpr("request_id", f"inline({GENERATION_SECTION})"),
-        "quarantine": reports.where("broken_text IS NOT NULL").select("request_id", "broken_text"),
-    }
     folder = job_folder(spark, output, "read_report_documents")
-    details, _, _ = concurrently(spark, lambda name: store(parts[name], f"{folder}/{name}"), parts)
+    with temporary_stages():
+        reports = stage(parse_reports(from_lines(lines, REQUEST_HEADER).select("request_id", "report_json")))
+        parts = {
+            "details": reports.selectExpr("request_id", f"inline({DETAIL_SECTION})"),
+            "generation": reports.selectExpr("request_id", f"inline({GENERATION_SECTION})"),
+            "quarantine": reports.where("broken_text IS NOT NULL").select("request_id", "broken_text"),
+        }
+        details, _, _ = concurrently(spark, lambda name: store(parts[name], f"{folder}/{name}"), parts)
     return details

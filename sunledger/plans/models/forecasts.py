@@ -1,5 +1,6 @@
 """Estimates of energy in months that lie ahead or were not read, each beside a baseline and the outcome."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,13 +43,11 @@ def forecast_received_energy(
         active = series.where(f"kwh_by_month[add_months(DATE'{start}', -1)] IS NOT NULL")
         return _forecast(active.repartition("instalacao"), "instalacao", start, months=6)
 
-    backtest = forecast_from(date(first_month.year - 1, first_month.month, 1))
-    errors = backtest.selectExpr("try_divide(actual_kwh, forecast_kwh) AS factor")
-    low, high = errors.approxQuantile("factor", [(1 - coverage) / 2, (1 + coverage) / 2], 0.001) or _UNTESTED_RANGE
+    low, high = _error_range(forecast_from(date(first_month.year - 1, first_month.month, 1)), coverage)
     return forecast_from(first_month.replace(day=1)).select(
         "instalacao",
         "month_start",
-        (F.col("forecast_kwh") * min(max(low, 0.0), 1.0)).alias("low_kwh"),
+        (F.col("forecast_kwh") * min(low, 1.0)).alias("low_kwh"),
         "forecast_kwh",
         (F.col("forecast_kwh") * max(high, 1.0)).alias("high_kwh"),
         "baseline_kwh",
@@ -74,6 +73,14 @@ def fill_missing_months(
     )
 
 
+def _error_range(backtest: DataFrame, coverage: float) -> Sequence[float]:
+    """The factors of a forecast between which the middle share `coverage` of its outcomes fell."""
+    # In thousandths up to 10 there are few enough distinct factors for exact, repeatable percentiles.
+    tested = backtest.where("forecast_kwh > 0 AND actual_kwh IS NOT NULL")
+    factor = F.expr("rint(1000 * least(greatest(actual_kwh / forecast_kwh, 0), 10)) / 1000")
+    return tested.agg(F.percentile(factor, [(1 - coverage) / 2, (1 + coverage) / 2])).first()[0] or _UNTESTED_RANGE
+
+
 def _series(months: DataFrame, key: str, kwh: str) -> DataFrame:
     """One row per key, with a map `kwh_by_month` in time order."""
     entries = f"sort_array(collect_list(struct(month_start, {kwh})))"

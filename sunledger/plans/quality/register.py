@@ -8,6 +8,7 @@ from sunledger.functions.texts import KEY_SEPARATOR, MAX_INSTALLATION_LENGTH, di
 from sunledger.operators.cleaning import key_installations
 from sunledger.operators.skew import spread_join
 from sunledger.sources.tables import Source, load_table, load_tables
+from sunledger.sources.workspace import stage
 
 # Spellings of a number with one digit changed. A question mark stands for any digit.
 _REPLACED = "transform(sequence(1, length(core)), i -> overlay(core, '?', i, 1))"
@@ -49,7 +50,7 @@ def recover_unmatched_installations(spark: SparkSession, source: Source) -> Data
     tables = load_tables(spark, source, "beneficiaries", "readings")
     subscribers = key_installations(tables.beneficiaries).select("id_beneficiario", "instalacao")
     held = subscribers.selectExpr(f"instalacao AS {READ_INSTALLATION}", "true AS held")
-    unmatched = (
+    unmatched = stage(
         held.union(tables.readings.selectExpr(READ_INSTALLATION, "false"))
         .groupBy(READ_INSTALLATION)
         .agg(F.expr("count(*) AS reading_count"), F.expr("any(held) AS held"))

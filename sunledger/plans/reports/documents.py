@@ -16,7 +16,7 @@ from sunledger.plans.statements.portfolio import store_statement
 from sunledger.sources.documents import PLANT_HEADER, REQUEST_HEADER, DocumentTable
 from sunledger.sources.published import PublishedTable
 from sunledger.sources.tables import Source, load_table, load_tables
-from sunledger.sources.workspace import job_folder
+from sunledger.sources.workspace import job_folder, temporary_stages
 
 
 def generation_series(spark: SparkSession, source: Source, *, generating_unit: str | None = None) -> DataFrame:
@@ -63,7 +63,8 @@ def requested_reports(
     """
     tables = load_tables(spark, source, *REPORT_TABLES, "report_requests")
     table = DocumentTable(spark, f"{job_folder(spark, output, 'requested_reports')}/reports", REQUEST_HEADER)
-    table.replace(reports.request_documents(tables.report_requests, subscriptions(tables), tables, max_records))
+    with temporary_stages():
+        table.replace(reports.request_documents(tables.report_requests, subscriptions(tables), tables, max_records))
     return with_report_totals(table.documents().select("request_id", "report_json"))
 
 
@@ -78,7 +79,8 @@ def export_plant_reports(
     tables = load_tables(spark, source, *REPORT_TABLES)
     folder = job_folder(spark, output, "export_plant_reports")
     documents = DocumentTable(spark, f"{folder}/reports", PLANT_HEADER)
-    written = documents.draft(reports.plant_documents(tables, part_size))
+    with temporary_stages():
+        written = documents.draft(reports.plant_documents(tables, part_size))
 
     parts = with_report_totals(documents.documents(written))
     totals = parts.groupBy("id_tbl_usina").agg(*(F.sum(name).alias(name) for name in REPORT_TOTALS))

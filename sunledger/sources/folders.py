@@ -39,5 +39,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"{self._path}/{name} was created by another writer")
 
+    def remove(self) -> None:
+        """Remove the folder with all that is in it. Only for a folder that this run has made."""
+        self._files.delete(self._hadoop_path(self._path), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self._path}/{name}")

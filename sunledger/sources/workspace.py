@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 @cache
@@ -44,4 +50,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = job_folder(rows.sparkSession, None, "stage")
     rows.write.parquet(folder)
+    if releases := _releases.get():
+        releases.callback(Folder(rows.sparkSession, folder).remove)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, at the end of a block that stores its result, the tables that it has staged on the way."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +21,47 @@ _BEFORE_FIRST_BATCH = -1
 
 @dataclass(frozen=True)
 class Feed:
-    """The folder in which new rows land, as Parquet files under `<folder>/<table>/`.
+    """The rows that a stream job takes in: new ones, stored history, or both.
 
-    Without a folder, the source's stored table is replayed in `replay_batches` batches, which builds a live
-    table from history. A job takes what is there and stops, unless `every` gives an interval such as
-    `"1 minute"` at which it keeps looking.
+    New rows land as Parquet files under `<folder>/<table>/`. A live table that has to cover the past as well
+    also gets the source's stored table, spread over `replay_batches` batches. A job takes what is there and
+    stops, unless `every` gives an interval such as `"1 minute"` at which it keeps looking.
     """
 
     folder: str | None = None
     files_per_batch: int = 1000
+    replay_batches: int = 0
     every: str | None = None
-    replay_batches: int = 3
+
+    def __post_init__(self):
+        if self.folder is None and not self.replay_batches:
+            raise ValueError("a feed needs a folder, a replay of history, or both")
 
     def open(self, spark: SparkSession, name: str, source: Source, job_folder: str) -> DataFrame:
         """The rows of a source table as a stream, under its declared schema."""
-        if self.folder is not None:
-            path, files_per_batch = f"{self.folder}/{name}", self.files_per_batch
-        else:
-            path, files_per_batch = self._replay(spark, name, source, f"{job_folder}/replay/{name}")
+        limits = {} if self.folder is None else {f"{self.folder}/{name}": self.files_per_batch}
+        if self.replay_batches:
+            path, files = self._freeze_history(spark, name, source, f"{job_folder}/history/{name}")
+            limits[path] = max(1, math.ceil(files / self.replay_batches))
         session = stream_session(spark)
         # The files may spell their columns in any case.
         session.conf.set("spark.sql.caseSensitive", "false")
-        reader = session.readStream.schema(ddl(SCHEMAS[name])).options(**ANY_FILE_AGE)
-        return reader.load(path, "parquet", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-
-    def _replay(self, spark: SparkSession, name: str, source: Source, path: str) -> tuple[str, int]:
-        """Cut a stored table into deliveries once, so that a restarted job finds the same files."""
-        deliveries = PublishedTable(spark, path, ["delivery"])
-        if not deliveries.exists:
-            delivery = F.monotonically_increasing_id() % self.replay_batches
-            deliveries.replace(load_table(spark, name, source).withColumn("delivery", delivery))
-        if not deliveries.version.folders:
-            return f"{path}/write=*", 1
-        written = deliveries.version.folders[0].partition("/")[0]
-        return f"{path}/{written}", math.ceil(len(deliveries.read().inputFiles()) / self.replay_batches)
-
-
-REPLAY = Feed()
+        options = {"format": "parquet", "schema": ddl(SCHEMAS[name]), "recursiveFileLookup": True, **ANY_FILE_AGE}
+        streams = [session.readStream.load(path, maxFilesPerTrigger=limit, **options) for path, limit in limits.items()]
+        return reduce(DataFrame.union, streams)
+
+    def _freeze_history(self, spark: SparkSession, name: str, source: Source, path: str) -> tuple[str, int]:
+        """Copy a stored table once, so that a restarted job finds the same files. Returns their folder and number."""
+        history = PublishedTable(spark, path, ["batch"])
+        if not history.exists:
+            batch = F.monotonically_increasing_id() % self.replay_batches
+            history.replace(load_table(spark, name, source).withColumn("batch", batch))
+        if not history.version.folders:
+            return f"{path}/write=*", 0
+        return f"{path}/{history.version.folders[0].partition('/')[0]}", len(history.read().inputFiles())
+
+
+REPLAY = Feed(replay_batches=3)
 
 
 @dataclass(frozen=True)

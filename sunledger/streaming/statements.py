@@ -8,7 +8,7 @@ from sunledger.operators.statement import SUBSCRIPTION_TABLES, for_storage, pric
 from sunledger.sources.documents import REQUEST_HEADER, DocumentTable
 from sunledger.sources.published import ScreenedTable
 from sunledger.sources.tables import Source, load_tables
-from sunledger.sources.workspace import job_folder, stage
+from sunledger.sources.workspace import job_folder, stage, temporary_stages
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
 
 
@@ -42,7 +42,8 @@ def stream_report_requests(
 
     def deliver(requests: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            table.append_batch(request_documents(requests, subscribed, tables), batch_id)
+            with temporary_stages():
+                table.append_batch(request_documents(requests, subscribed, tables), batch_id)
 
     requests = feed.open(spark, "report_requests", source, folder)
     run_streams(folder, Sink("reports", requests, deliver), every=feed.every)

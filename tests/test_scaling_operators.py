@@ -66,6 +66,17 @@ def test_both_sides_of_an_inner_join_can_be_hot(wide, skewed):
         spread_join(few, other, "key", "left", both=True)
 
 
+def test_a_spread_join_survives_the_loss_of_its_shuffle_files(wide, skewed):
+    lookup = wide.range(4000).selectExpr("id DIV 2 AS key", "id AS found")
+    executor = wide._jvm.org.apache.spark.SparkEnv.get()
+    partitions = spread_join(skewed.repartition("value"), lookup, "key").rdd
+    rows = []
+    for some in (range(5), range(5, partitions.getNumPartitions())):
+        rows += wide.sparkContext.runJob(partitions, list, list(some))
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(rows) == rows_of(skewed.join(lookup, "key"))
+
+
 def test_group_totals_do_not_gather_a_hot_group(skewed):
     rows = skewed.where("key IS NOT NULL")
     totals = with_group_totals(rows, "key", total=F.sum("value"))

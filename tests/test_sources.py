@@ -1,15 +1,18 @@
 """Schemas, published tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from sunledger.columns import FEE, KWH, NOMINAL_DISCOUNT, PLAN
 from sunledger.plans.intake.source_tables import load_source_tables
+from sunledger.session import stream_session
 from sunledger.sources.published import PublishedTable
 from sunledger.sources.schemas import SCHEMAS, SchemaMismatch
 from sunledger.sources.tables import load_table
-from sunledger.sources.workspace import shared_folder, stage
+from sunledger.sources.workspace import shared_folder, stage, temporary_stages
 from tests.support import rows_of
 
 
@@ -86,6 +89,23 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
 
 
+def test_a_block_releases_only_what_it_staged_itself(spark):
+    before = stage(spark.range(1))
+    with temporary_stages():
+        inside = stage(before)
+    after = stage(before)
+    kept = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
+def test_a_stream_session_keeps_the_settings_of_its_parent_and_leaves_them_alone(strained):
+    provider, before = "spark.sql.streaming.stateStore.providerClass", strained.conf.getAll
+    copy = stream_session(strained)
+    assert "RocksDB" in copy.conf.get(provider)
+    assert before.items() <= copy.conf.getAll.items()
+    assert strained.conf.getAll == before
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

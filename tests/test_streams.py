@@ -14,7 +14,15 @@ from sunledger.streaming.plan_saves import stream_plan_edit_sessions
 from sunledger.streaming.runner import Feed
 from sunledger.streaming.tables import DELETED, KeyedTable, RunningTotals
 from tests.sample_tables import odd_tables
-from tests.support import assert_same_table, rows_of, run_sql, stop_before_publishing, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    stop_before_publishing,
+    write_rows,
+    write_source,
+)
 
 STREAM_JOBS = [name for name in jobs() if name.startswith("stream_")]
 STREAMED_TABLES = ("readings", "generation", "plan_history", "reading_changes", "report_requests")
@@ -44,6 +52,16 @@ def test_a_replayed_batch_loses_and_repeats_nothing(job, resumed, odd_source):
     assert_same_table(resumed[job].result(), run_sql(odd_source, crosscheck_sql(job)))
 
 
+def test_a_live_table_starts_from_history_and_goes_on_with_new_rows(spark, odd_source, tmp_path):
+    saves = odd_tables()["plan_history"]
+    stored = write_source(tmp_path / "source", {"plan_history": saves[:100]})
+    feed = Feed(tmp_path / "feed", replay_batches=2)
+    for name, new in {"first": saves[100:150], "second": saves[150:]}.items():
+        write_rows(tmp_path / "feed" / "plan_history" / f"{name}.parquet", "plan_history", new)
+        sessions = stream_plan_edit_sessions(spark, stored, tmp_path / "output", feed=feed)
+    assert_matches_sql(sessions, odd_source, "stream_plan_edit_sessions")
+
+
 def test_a_late_save_unites_two_sessions(spark, empty_source, tmp_path):
     def sessions_after(*times):
         saves = [(1, 100, f"{time[:2]}.00", None, f"2024-01-01 {time}") for time in times]
