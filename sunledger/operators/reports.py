@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.columns import DETAIL_FIELDS, DETAIL_SECTION, GENERATION_FIELDS, GENERATION_SECTION, RECEIVED, UNIT
+from sunledger.columns import (
+    DETAIL_FIELDS,
+    DETAIL_SECTION,
+    GENERATION_FIELDS,
+    GENERATION_SECTION,
+    READ_INSTALLATION,
+    RECEIVED,
+    UNIT,
+)
 from sunledger.functions.periods import month_label
 from sunledger.operators.documents import JSON_OPTIONS, json_document
-from sunledger.operators.scope import prune_readings
+from sunledger.operators.scope import prune
 from sunledger.operators.skew import spread_join
 from sunledger.operators.statement import STATEMENT_TABLES, accepted, price_readings, statement
 from sunledger.sources.schemas import ddl
@@ -51,7 +59,8 @@ def request_documents(
     key = ["request_id", "requested_at"]
     wanted = requests.selectExpr(*key, "nome_usina", "min_year", "explode(array_distinct(installations)) AS instalacao")
     asked = stage(spread_join(wanted, subscribed, ["nome_usina", "instalacao"], both=True))
-    details = accepted(price_readings(prune_readings(tables.readings, asked), asked, tables.tariffs))
+    readings = prune(tables.readings, READ_INSTALLATION, asked.select("instalacao"))
+    details = accepted(price_readings(readings, asked, tables.tariffs))
     units = requests.select(*key, UNIT)
     sections = {
         DETAIL_SECTION: details.where("ano >= min_year").selectExpr(*key, *DETAIL_FIELDS),

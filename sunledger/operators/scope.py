@@ -6,12 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.columns import READ_INSTALLATION
+from sunledger.columns import PLAN, READ_INSTALLATION
 from sunledger.functions.texts import whole_number
+from sunledger.operators.cleaning import key_installations
+from sunledger.operators.sizes import fits_one_task, input_bytes
 from sunledger.operators.skew import spread_join
+from sunledger.sources.tables import Tables
+from sunledger.sources.workspace import stage
 
-# A subscriber's installation has at most 99 characters, so this many make a broadcast of bounded size.
-MAX_BROADCAST_INSTALLATIONS = 500_000
+# Keys are broadcast as hashes of 8 bytes.
+MAX_PRUNING_KEYS = 1_000_000
+
+# For each table, its column and the subscriber's column that it matches.
+_REACHED_FROM_SUBSCRIBERS = {
+    "readings": (READ_INSTALLATION, "instalacao"),
+    "plant_links": ("tbl_beneficiario_id_beneficiario", "id_beneficiario"),
+    "quota_overrides": ("id_beneficiario", "id_beneficiario"),
+    "plans": (PLAN, PLAN),
+    "plan_history": (PLAN, PLAN),
+}
 
 
 @dataclass(frozen=True)
@@ -24,9 +37,6 @@ class Scope:
     installation_number: int | None = None
 
 
-PORTFOLIO = Scope()
-
-
 def filter_installations(
     rows: DataFrame, installations: Collection[str] | DataFrame | None, column: str = "instalacao"
 ) -> DataFrame:
@@ -67,18 +77,36 @@ def filter_installation_number(readings: DataFrame, number: int | None) -> DataF
     return readings.where(has_digits & (whole_number(READ_INSTALLATION) == number))
 
 
-def readings_in(readings: DataFrame, scope: Scope) -> DataFrame:
-    """Apply the filters of a scope that can be decided from a reading alone."""
-    listed = filter_installations(readings, scope.installations, READ_INSTALLATION)
-    return filter_installation_number(filter_from_year(listed, scope.min_year), scope.installation_number)
+def prune(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with few keys, leave out at the scan the rows that cannot match any of them.
+
+    `keys` has one column. If there are too many to broadcast, the rows come back unchanged. Either way it is
+    the join that decides what matches.
+    """
+    if input_bytes(rows) <= input_bytes(keys) or keys.count() > MAX_PRUNING_KEYS:
+        return rows
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("_key"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_key"), "left_semi")
 
 
-def prune_readings(readings: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Ahead of a join with few subscribers, leave out at the scan the readings that cannot match.
+def tables_in(tables: Tables, scope: Scope) -> Tables:
+    """The tables of a statement, narrowed to a scope.
 
-    With too many subscribers to broadcast, the readings come back unchanged and the join does the work.
+    A plant or a list of installations is also followed into the other tables, so that a report on a few
+    subscribers of a large portfolio shuffles only their readings, links, plans and history.
     """
-    if subscribers.count() > MAX_BROADCAST_INSTALLATIONS:
-        return readings
-    held = subscribers.selectExpr(f"instalacao AS {READ_INSTALLATION}")
-    return readings.join(F.broadcast(held), READ_INSTALLATION, "left_semi")
+    readings = filter_installations(tables.readings, scope.installations, READ_INSTALLATION)
+    narrowed = vars(tables) | {
+        "readings": filter_installation_number(filter_from_year(readings, scope.min_year), scope.installation_number),
+        "plants": filter_plant(tables.plants, scope.plant_name),
+    }
+    subscribers = filter_installations(key_installations(tables.beneficiaries), scope.installations)
+    if (scope.plant_name is not None or scope.installations is not None) and not fits_one_task(tables.readings):
+        if scope.installations is None:
+            links = prune(tables.plant_links, "tbl_usina_id_tbl_usina", narrowed["plants"].select("id_tbl_usina"))
+            subscribers = prune(subscribers, "id_beneficiario", stage(links.select("tbl_beneficiario_id_beneficiario")))
+        subscribers = stage(subscribers)
+        for name in narrowed.keys() & _REACHED_FROM_SUBSCRIBERS:
+            column, subscriber_column = _REACHED_FROM_SUBSCRIBERS[name]
+            narrowed[name] = prune(narrowed[name], column, subscribers.select(subscriber_column))
+    return Tables(**narrowed | {"beneficiaries": subscribers.drop("instalacao")})

@@ -9,12 +9,12 @@ row is processed, never the result.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.operators.sizes import fits_one_task, input_bytes, shuffle_partitions
+
 _SAMPLED_BYTES = 4 << 20
-# Rows take about this many times the room in a task that they take in a compressed file.
-_FILE_EXPANSION = 8
 # Spark reports the largest possible size for inputs that it cannot measure.
 _LARGEST_REAL_SIZE = 1 << 62
 _FRACTION_OF_UNKNOWN_SIZE = 0.01
@@ -23,12 +23,6 @@ _MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions with which a shuffle starts."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and the number of pieces to cut it in.
 
@@ -36,9 +30,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     columns that does not grow with the input. At most the thousand heaviest keys are returned; any other
     holds under a thousandth of the rows and is joined the ordinary way.
     """
-    size = _input_bytes(rows)
-    if size <= _task_bytes(rows.sparkSession):
+    if fits_one_task(rows):
         return {}
+    size = input_bytes(rows)
     fraction = min(1.0, _SAMPLED_BYTES / size) if size < _LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
     counts = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -78,7 +72,7 @@ def spread_join(
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join to what is derived from a table that should be small: a broadcast if it is, else a spread join."""
-    if _input_bytes(lookup) <= _task_bytes(rows.sparkSession):
+    if fits_one_task(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     return spread_join(rows, lookup, on, how)
 
@@ -98,18 +92,6 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return split.join(copied, [key, "_piece"]).select(*rows.columns, *totals)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame. Spark's own estimate multiplies the sides of every join."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def _task_bytes(spark: SparkSession) -> int:
-    """The size of the files whose rows fill one partition of the size that the session aims at; 8 MB by default."""
-    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target) // _FILE_EXPANSION
-
-
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key = f"xxhash64({', '.join(keys)})"
     hashes = ", ".join(f"{value}L" for value in hot)

@@ -27,9 +27,7 @@ from sunledger.operators.history import (
     resolve_plan_terms,
 )
 from sunledger.operators.measures import applied_discount, contract_variance, unit_price, variance_with_overrides
-from sunledger.operators.scope import PORTFOLIO, Scope, filter_installations, filter_plant, prune_readings, readings_in
 from sunledger.sources.tables import Tables
-from sunledger.sources.workspace import stage
 
 SUBSCRIPTION_TABLES = ("beneficiaries", "plans", "plant_links", "plants", "partners", "tariffs")
 STATEMENT_TABLES = (*SUBSCRIPTION_TABLES, "readings", "plan_history")
@@ -55,16 +53,15 @@ def plans_with_history(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) ->
     return attach_month_history(tables.plans, carry_terms_forward(latest) if pricing is Pricing.AS_OF else latest)
 
 
-def subscriptions(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH, scope: Scope = PORTFOLIO) -> DataFrame:
+def subscriptions(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:
     """One row per subscriber and plant link, with partner, plant and plan."""
-    subscribers = filter_installations(key_installations(tables.beneficiaries), scope.installations)
-    subscribers = attach_partner(subscribers, tables.partners)
-    plants = filter_plant(tables.plants, scope.plant_name)
+    subscribers = attach_partner(key_installations(tables.beneficiaries), tables.partners)
     if pricing is Pricing.CURRENT:
         subscribers = attach_quota(attach_plan(subscribers, tables.plans), tables.quota_overrides)
-        return attach_plants(subscribers, tables.plant_links, plants)
+        return attach_plants(subscribers, tables.plant_links, tables.plants)
     # The plan's history makes rows wide, so it joins last.
-    return attach_plan(attach_plants(subscribers, tables.plant_links, plants), plans_with_history(tables, pricing))
+    linked = attach_plants(subscribers, tables.plant_links, tables.plants)
+    return attach_plan(linked, plans_with_history(tables, pricing))
 
 
 def price(matched: DataFrame, tariffs: DataFrame, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:
@@ -89,13 +86,9 @@ def price_readings(
     return price(match_readings(subscribed, normalize_readings(readings).withColumns(evidence)), tariffs, pricing)
 
 
-def screened_statement(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH, scope: Scope = PORTFOLIO) -> DataFrame:
-    """The statement rows of a scope, including those marked for the quarantine."""
-    subscribed, readings = subscriptions(tables, pricing, scope), readings_in(tables.readings, scope)
-    if scope.plant_name is not None and scope.installations is None:
-        subscribed = stage(subscribed)
-        readings = prune_readings(readings, subscribed)
-    return price_readings(readings, subscribed, tables.tariffs, pricing)
+def screened_statement(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:
+    """All statement rows, including those marked for the quarantine."""
+    return price_readings(tables.readings, subscriptions(tables, pricing), tables.tariffs, pricing)
 
 
 def for_storage(rows: DataFrame, columns: Sequence[str] = STATEMENT) -> DataFrame:
@@ -108,6 +101,6 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(f"{QUARANTINE_REASON} IS NULL")
 
 
-def statement(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH, scope: Scope = PORTFOLIO) -> DataFrame:
-    """The statement rows of a scope, without those that cannot be stated."""
-    return accepted(screened_statement(tables, pricing, scope))
+def statement(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:
+    """The statement rows, without those that cannot be stated."""
+    return accepted(screened_statement(tables, pricing))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.monthly import VARIANCE_TABLES, partner_months
-from sunledger.operators.skew import shuffle_partitions
+from sunledger.operators.sizes import shuffle_partitions
 from sunledger.sources.tables import Source, load_tables
 
 

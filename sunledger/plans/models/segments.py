@@ -1,29 +1,34 @@
 """Grouping installations by the shape of their year."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators.monthly import monthly_totals
+from sunledger.session import concurrently
 from sunledger.sources.tables import Source, load_table
 from sunledger.sources.workspace import stage
 
 
 def seasonal_segments(
-    spark: SparkSession, source: Source, *, segments: int = 5, min_months: int = 36, seed: int = 42
+    spark: SparkSession, source: Source, *, segments: int = 5, min_months: int = 36, seeds: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Cluster installations by the share of their energy that falls in each month of the year, with k-means.
 
-    `distance` is how far an installation's profile lies from the mean profile of its segment.
+    `distance` is how far an installation's profile lies from the mean profile of its segment. One start can
+    waste a segment on a lone outlier, so the tightest of the starts from `seeds` is kept.
     """
     profiles = stage(_profiles(monthly_totals(load_table(spark, "readings", source)), min_months))
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS segment", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-5, predictionCol="segment").fit(points)
-    members = model.transform(points)
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-5, predictionCol="segment") for seed in seeds]
+    models = concurrently(spark, lambda start: start.fit(points), starts)
+    members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     mean_profile = f"array({', '.join(f'avg(profile[{month}])' for month in range(12))}) AS centre"
     centres = members.groupBy("segment").agg(F.expr(mean_profile))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"

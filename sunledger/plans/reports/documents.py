@@ -9,7 +9,7 @@ from sunledger.columns import DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION
 from sunledger.operators import reports
 from sunledger.operators.documents import json_document
 from sunledger.operators.reports import MAX_DOCUMENT_RECORDS, REPORT_TABLES, REPORT_TOTALS, with_report_totals
-from sunledger.operators.scope import Scope
+from sunledger.operators.scope import Scope, tables_in
 from sunledger.operators.statement import screened_statement, subscriptions
 from sunledger.plans import defaults
 from sunledger.plans.statements.portfolio import store_statement
@@ -42,7 +42,7 @@ def plant_report(
     """
     tables = load_tables(spark, source, *REPORT_TABLES)
     folder = job_folder(spark, output, "plant_report")
-    rows = screened_statement(tables, scope=Scope(plant_name, installations, min_year))
+    rows = screened_statement(tables_in(tables, Scope(plant_name, installations, min_year)))
     details = store_statement(rows, folder, list(DETAIL_FIELDS))
     generated = reports.generation_series(tables.generation, generating_unit)
     if (records := details.select().union(generated.select()).count()) > max_records:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.columns import CURRENT_DETAIL, CURRENT_STATEMENT, KWH_TEXTS, STATEMENT
-from sunledger.operators.scope import Scope
+from sunledger.operators.scope import Scope, tables_in
 from sunledger.operators.statement import (
     CURRENT_STATEMENT_TABLES,
     STATEMENT_TABLES,
@@ -42,7 +42,7 @@ def monthly_statement(
     contracted kWh go to the quarantine. A rerun replaces the table.
     """
     tables = load_tables(spark, source, *STATEMENT_TABLES)
-    rows = screened_statement(tables, Pricing.SAME_MONTH, Scope(plant_name, installations, min_year))
+    rows = screened_statement(tables_in(tables, Scope(plant_name, installations, min_year)), Pricing.SAME_MONTH)
     return store_statement(rows, job_folder(spark, output, "monthly_statement"))
 
 
@@ -64,7 +64,8 @@ def installation_statement(
 ) -> DataFrame:
     """The current-plan statement of one listed installation of one plant, month by month."""
     tables = load_tables(spark, source, *CURRENT_STATEMENT_TABLES)
-    rows = screened_statement(tables, Pricing.CURRENT, Scope(plant_name, installations, min_year, installation_number))
+    scope = Scope(plant_name, installations, min_year, installation_number)
+    rows = screened_statement(tables_in(tables, scope), Pricing.CURRENT)
     return store_statement(rows, job_folder(spark, output, "installation_statement"), CURRENT_DETAIL)
 
 

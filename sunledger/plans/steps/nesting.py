@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.columns import UNIT
 from sunledger.operators import documents
+from sunledger.operators.enrich import semester_prices
 from sunledger.operators.monthly import monthly_totals, plant_month_generation
 from sunledger.operators.reports import generation_series
+from sunledger.operators.skew import lookup_join
 from sunledger.sources.tables import Source, load_table, load_tables
 
 
@@ -21,8 +23,12 @@ def nest_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def json_document(spark: SparkSession, source: Source) -> DataFrame:
-    """One JSON document per plant with its monthly generation; `{}` for a plant that has none."""
-    tables = load_tables(spark, source, "plants", "generation")
+    """One JSON document per plant with its monthly generation and its utility's prices; `{}` if it has neither."""
+    tables = load_tables(spark, source, "plants", "generation", "tariffs")
     months = plant_month_generation(tables.plants, tables.generation)
-    sections = {"months": months.select("id_tbl_usina", "month_start", "generated_kwh")}
+    utilities = tables.plants.selectExpr("id_tbl_usina", "tbl_concessionaria_id_concessionaria AS id_concessionaria")
+    sections = {
+        "months": months.select("id_tbl_usina", "month_start", "generated_kwh"),
+        "prices": lookup_join(utilities, semester_prices(tables.tariffs), "id_concessionaria"),
+    }
     return documents.json_document(sections, ["id_tbl_usina"], tables.plants)

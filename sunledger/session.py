@@ -34,11 +34,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run where it was started."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def stream_session(spark: SparkSession) -> SparkSession:
     """A copy of a session that keeps stream state in RocksDB, unless the session has made its own choice."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for name, value in (_STREAM_SETTINGS | spark.conf.getAll).items():
+    defaults = dict(_STREAM_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Each partition is a state store of its own, and Spark's default of 200 is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in (defaults | spark.conf.getAll).items():
         if inherited.get(name) != value:
             copy.conf.set(name, value)
     return copy

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.session import runs_on_one_machine
 from sunledger.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return Path(_single_machine_folder().name).as_uri()
 

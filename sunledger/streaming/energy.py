@@ -7,6 +7,7 @@ sums are added to running totals.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sunledger.columns import READ_INSTALLATION
 from sunledger.functions.periods import month_number
 from sunledger.operators.monthly import (
     INSTALLATION_MONTH,
@@ -16,8 +17,8 @@ from sunledger.operators.monthly import (
     plant_installations,
     plant_month_balance,
     subscriber_months,
-    with_installation_month,
 )
+from sunledger.operators.scope import prune
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import job_folder, stage
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
@@ -37,8 +38,9 @@ def stream_plant_balance(
     served = stage(plant_installations(tables))
 
     def add(rows: DataFrame, batch_id: int) -> None:
+        touched = prune(served, "instalacao", rows.select(READ_INSTALLATION))
         # A reading has no unit and a generation row no installation, so each side skips the other's rows.
-        table.add(plant_month_balance(tables.plants, served, rows, rows).drop("installations"), batch_id)
+        table.add(plant_month_balance(tables.plants, touched, rows, rows).drop("installations"), batch_id)
 
     generation, readings = (feed.open(spark, name, source, folder) for name in ("generation", "readings"))
     both = generation.unionByName(readings, allowMissingColumns=True)
@@ -62,8 +64,8 @@ def stream_shortfall_alerts(
 
     def reassess(readings: DataFrame, batch_id: int) -> None:
         energy.add(monthly_totals(readings), batch_id)
-        touched = with_installation_month(readings).select("instalacao").distinct()
-        streaks = _current_streaks(subscriber_months(contracted, energy.read(touched)))
+        touched = readings.selectExpr(f"{READ_INSTALLATION} AS instalacao").distinct()
+        streaks = _current_streaks(subscriber_months(prune(contracted, "instalacao", touched), energy.read(touched)))
         alerts.upsert(streaks.withColumn(DELETED, F.col("month_count") < min_months), batch_id)
 
     run_streams(folder, Sink("alerts", feed.open(spark, "readings", source, folder), reassess), every=feed.every)

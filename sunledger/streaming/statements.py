@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.columns import KWH_TEXTS
+from sunledger.columns import KWH_TEXTS, READ_INSTALLATION
 from sunledger.operators.reports import REPORT_TABLES, request_documents, with_report_totals
+from sunledger.operators.scope import prune
 from sunledger.operators.statement import SUBSCRIPTION_TABLES, for_storage, price_readings, subscriptions
 from sunledger.sources.documents import REQUEST_HEADER, DocumentTable
 from sunledger.sources.published import ScreenedTable
@@ -25,7 +26,8 @@ def stream_statement(
     subscribed = stage(subscriptions(tables))
 
     def extend(readings: DataFrame, batch_id: int) -> None:
-        table.append_batch(for_storage(price_readings(readings, subscribed, tables.tariffs)), batch_id)
+        touched = prune(subscribed, "instalacao", readings.select(READ_INSTALLATION))
+        table.append_batch(for_storage(price_readings(readings, touched, tables.tariffs)), batch_id)
 
     run_streams(folder, Sink("statement", feed.open(spark, "readings", source, folder), extend), every=feed.every)
     return table.accepted().drop(*KWH_TEXTS)

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from sunledger.operators.scope import Scope
+from sunledger.operators.scope import Scope, tables_in
 from sunledger.operators.statement import STATEMENT_TABLES, statement
 from sunledger.plans.energy.subscribers import top_shortfalls
 from sunledger.plans.quality.consistency import tariff_coverage
 from sunledger.plans.steps.filters import filter_installation_number
 from sunledger.sources.tables import load_tables
+from tests.support import given_tables
 
 
 @pytest.fixture
@@ -53,12 +54,20 @@ def test_hot_installations_and_plans_are_salted(strained, odd_source, plan_of):
 
 def test_a_scope_reaches_the_scan_even_below_a_salted_join(strained, odd_source, plan_of):
     scope = Scope("UFV_TALVORIM", ["700101", "500500"], 2023)
-    scoped = statement(load_tables(strained, odd_source, *STATEMENT_TABLES), scope=scope)
+    scoped = statement(tables_in(load_tables(strained, odd_source, *STATEMENT_TABLES), scope))
     scan = scan_of_readings(plan_of(scoped, "formatted"))
     assert "In(numero_instalacao_beneficiario, [500500,700101])" in scan
     assert "GreaterThanOrEqual(mes_ano,2023-01-01)" in scan
 
 
+@pytest.mark.parametrize("scope", [Scope(plant_name="UFV_TALVORIM"), Scope(installations=["700101", "700102"])])
+def test_a_narrow_scope_is_followed_into_the_other_tables(strained, scope):
+    tables = load_tables(strained, given_tables("sf0.01"), *STATEMENT_TABLES)
+    narrowed = tables_in(tables, scope)
+    for name in ("beneficiaries", "readings", "plant_links", "plans", "plan_history"):
+        assert 0 < getattr(narrowed, name).count() < getattr(tables, name).count() / 4
+
+
 def test_a_lookup_by_number_reaches_the_scan(spark, odd_source, plan_of):
     scan = scan_of_readings(plan_of(filter_installation_number(spark, odd_source), "formatted"))
     assert "StringContains(numero_instalacao_beneficiario,700101)" in scan

@@ -84,10 +84,10 @@ def test_a_repeated_link_repeats_rows(spark, tmp_path):
     assert monthly_statement(spark, source, **SCOPE).count() == 11
 
 
-@pytest.mark.parametrize("limit", [0, scope.MAX_BROADCAST_INSTALLATIONS])
-def test_a_plant_scope_gives_the_same_rows_however_large_the_plant(spark, golden_source, monkeypatch, limit):
-    monkeypatch.setattr(scope, "MAX_BROADCAST_INSTALLATIONS", limit)
-    rows = monthly_statement(spark, golden_source, plant_name="PLANT_B")
+@pytest.mark.parametrize("limit", [0, scope.MAX_PRUNING_KEYS])
+def test_a_plant_scope_gives_the_same_rows_however_large_the_plant(strained, golden_source, monkeypatch, limit):
+    monkeypatch.setattr(scope, "MAX_PRUNING_KEYS", limit)
+    rows = monthly_statement(strained, golden_source, plant_name="PLANT_B")
     assert rows_of(rows.groupBy("instalacao", "id_tbl_usina").count()) == [("1001", 2, 5), ("1003", 2, 1)]
 
 
