@@ -62,6 +62,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     option, kind = f"--{parameter.name.replace('_', '-')}", _first_choice(parameter.annotation)
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
+    elif parameter.name == "output":
+        command.add_argument(option, help="folder for the job's tables; give it again to rerun or resume")
     elif kind is Feed:
         command.add_argument("--feed", dest="folder", help="folder in which rows land; without it, history is replayed")
         command.add_argument("--files-per-batch", type=int, help=f"default: {Feed.files_per_batch}")

@@ -33,7 +33,8 @@ def ingest_reading_files(
 ) -> DataFrame:
     """Append the good records of newly delivered files to `<output>/readings`, and quarantine the rest.
 
-    Returns every record loaded so far with its status. No file is loaded twice, even after a stop.
+    Returns every record loaded so far with its status. No file is loaded twice, even after a stop. A file
+    whose header names other columns stops the job until it is put right.
     """
     folder = job_folder(spark, output, "ingest_reading_files")
     table = ScreenedTable(spark, f"{folder}/readings")
@@ -58,7 +59,7 @@ def read_report_documents(spark: SparkSession, archive: str, output: str | None
     `archive` is a published folder of reports, or a plain folder of files with such lines. The job writes
     the tables `details`, `generation` and `quarantine`. A broken document gives no rows at all.
     """
-    published = PublishedTable(spark, archive, file_format="text")
+    published = PublishedTable(spark, archive)
     lines = published.read() if published.exists else spark.read.text(str(archive), recursiveFileLookup=True)
     folder = job_folder(spark, output, "read_report_documents")
     with temporary_stages():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import UNIT
 from sunledger.operators.monthly import monthly_totals, unit_month_generation
 from sunledger.operators.seasonality import expected_energy
+from sunledger.operators.sizes import shuffle_partitions
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_table
 from sunledger.sources.workspace import stage
@@ -41,7 +42,8 @@ def forecast_received_energy(
 
     def forecast_from(start: date) -> DataFrame:
         active = series.where(f"kwh_by_month[add_months(DATE'{start}', -1)] IS NOT NULL")
-        return _forecast(active.repartition("instalacao"), "instalacao", start, months=6)
+        # Series are compact but dear to fit, so their partitions must not be merged by size.
+        return _forecast(active.repartition(shuffle_partitions(spark), "instalacao"), "instalacao", start, months=6)
 
     low, high = _error_range(forecast_from(date(first_month.year - 1, first_month.month, 1)), coverage)
     return forecast_from(first_month.replace(day=1)).select(

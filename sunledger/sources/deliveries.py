@@ -21,6 +21,9 @@ DELIVERY_FORMAT = {
 # By default a stream skips files that were last changed a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# The most work that a restart has to repeat.
+_FILES_PER_BATCH = 10_000
+
 
 def delivered_readings(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """A stream of the readings in a folder's files.
@@ -32,7 +35,7 @@ def delivered_readings(spark: SparkSession, folder: str, line_end: str | None =
     read as a plain line feed.
     """
     schema = ddl({**SCHEMAS["readings"], "malformed_record": "string"})
-    return spark.readStream.options(**DELIVERY_FORMAT, **ANY_FILE_AGE).csv(
+    return spark.readStream.options(**DELIVERY_FORMAT, **ANY_FILE_AGE, maxFilesPerTrigger=_FILES_PER_BATCH).csv(
         str(folder),
         schema,
         multiLine=True,

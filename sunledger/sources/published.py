@@ -29,6 +29,7 @@ class Version:
     """The folders that make up a table, and a note that the writer publishes together with them."""
 
     schema: dict | None = None
+    file_format: str = "parquet"
     folders: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
     number: int = 0
@@ -71,7 +72,7 @@ class PublishedTable:
         if not version.folders:
             return no_rows(self._spark, schema)
         paths = [f"{self.path}/{folder}" for folder in version.folders]
-        return self._spark.read.load(paths, self._format, schema, basePath=self.path).selectExpr(*schema.names)
+        return self._spark.read.load(paths, version.file_format, schema, basePath=self.path).selectExpr(*schema.names)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write rows that readers do not see yet, so that they can be checked first."""
@@ -84,11 +85,12 @@ class PublishedTable:
                 for name in self._folder.names(parent)
                 if name.startswith(f"{column}=")
             ]
-        return Version(rows.schema.jsonValue(), folders)
+        return Version(rows.schema.jsonValue(), self._format, folders)
 
     def publish(self, draft: Version, keep: Iterable[str] = (), **note) -> None:
         """Make a draft current, together with the folders in `keep`, and update the note."""
-        version = Version(draft.schema, [*keep, *draft.folders], self.version.note | note, self.version.number + 1)
+        current = self.version
+        version = replace(draft, folders=[*keep, *draft.folders], note=current.note | note, number=current.number + 1)
         self._folder.create_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)))
         self.version = version
 

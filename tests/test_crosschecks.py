@@ -1,6 +1,7 @@
-"""Every job with an exact result equals its DuckDB statement, and every job copes with empty tables."""
+"""Every job has a plan that scales and copes with empty tables, and every exact one equals its DuckDB statement."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,8 @@ from tests.support import assert_same_table, given_tables, run_sql
 
 TABLE_JOBS = [name for name, job in jobs().items() if "source" in inspect.signature(job).parameters]
 EXACT_JOBS = [name for name in TABLE_JOBS if name in crosscheck_names()]
+# All pairs, Python row by row, and anything but partial aggregates sent to a single task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Exchange SinglePartition.*\n(?!.*partial_)"
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +28,10 @@ def results(request, settings):
     pool = ThreadPoolExecutor(6)
 
     def run(job, tables):
-        return jobs()[job](*settings[tables]).toArrow()
+        frame = jobs()[job](*settings[tables])
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(UNSCALABLE, plan), plan
+        return frame.toArrow()
 
     yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -41,6 +47,6 @@ def test_job_equals_its_sql(job, tables, results, settings):
 
 
 @pytest.mark.parametrize("job", sorted(set(TABLE_JOBS) - set(EXACT_JOBS)))
-@pytest.mark.parametrize("tables", ["empty"])
-def test_inexact_job_gives_no_rows_without_input(job, tables, results):
-    assert results[job, tables].result().num_rows == 0
+@pytest.mark.parametrize("tables", ["given", "empty"])
+def test_inexact_job_gives_rows_only_for_input(job, tables, results):
+    assert (results[job, tables].result().num_rows > 0) == (tables == "given")

@@ -1,5 +1,6 @@
 """Stream jobs through restarts, replayed batches and late rows."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from sunledger.catalog import jobs
 from sunledger.columns import QUARANTINE_REASON
 from sunledger.crosscheck import crosscheck_sql
+from sunledger.sources.published import PublishedTable
 from sunledger.streaming.corrections import stream_reading_changes
 from sunledger.streaming.energy import stream_shortfall_alerts
 from sunledger.streaming.plan_saves import stream_plan_edit_sessions
@@ -62,6 +64,20 @@ def test_a_live_table_starts_from_history_and_goes_on_with_new_rows(spark, odd_s
     assert_matches_sql(sessions, odd_source, "stream_plan_edit_sessions")
 
 
+def test_a_job_that_keeps_running_takes_later_files_and_raises_its_failure(spark, empty_source, tmp_path):
+    save = (1, 100, "1.00", None, "2024-01-01 10:00:00")
+    write_rows(tmp_path / "plan_history" / "first.parquet", "plan_history", [save])
+    write_rows(tmp_path / "later.parquet", "plan_history", [save])
+    feed, output = Feed(tmp_path, every="100 milliseconds"), tmp_path / "output"
+    with stop_before_publishing("sessions", after=1), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_plan_edit_sessions, spark, empty_source, output, feed=feed)
+        while not running.done() and not PublishedTable(spark, output / "sessions").exists:
+            time.sleep(0.2)
+        (tmp_path / "later.parquet").rename(tmp_path / "plan_history" / "later.parquet")
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            running.result()
+
+
 def test_a_late_save_unites_two_sessions(spark, empty_source, tmp_path):
     def sessions_after(*times):
         saves = [(1, 100, f"{time[:2]}.00", None, f"2024-01-01 {time}") for time in times]
