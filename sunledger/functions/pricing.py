@@ -1,7 +1,6 @@
-"""The statement's formulas, over columns given by name. All are exact; null operands and overflow give null.
+"""The statement's formulas in exact decimal arithmetic, over columns given by name.
 
-Dividing decimals is the dearest step of a statement row. Ordinary terms are therefore divided as whole cents in
-64 bits, which gives the same answer several times faster. Negative and enormous ones take the decimal way.
+Null operands and overflow give null.
 """
 
 from pyspark.sql import Column
@@ -10,16 +9,11 @@ from pyspark.sql import functions as F
 _MONEY = "decimal(15,2)"
 # The widest type that can be subtracted from 1 and multiplied by 100 without Spark cutting its scale.
 _SHARE = "decimal(33,21)"
-_ORDINARY_CENTS = f"BETWEEN 0 AND {10**12}"
 
 
 def price_per_kwh(fee: str, kwh: str) -> Column:
     """Fee over contracted kWh to the cent, half away from zero; null for zero kWh."""
-    cents = _whole(fee, 100)
-    return F.expr(f"""
-        CASE WHEN {cents} {_ORDINARY_CENTS} AND {kwh} > 0 THEN {_money(f"(2 * {cents} + {kwh}) DIV (2L * {kwh})")}
-             ELSE try_cast(try_divide({fee}, {kwh}) AS {_MONEY})
-        END""")
+    return F.try_divide(fee, kwh).try_cast(_MONEY)
 
 
 def discount_on_tariff(fee: str, kwh: str, tariff: str) -> Column:
@@ -28,26 +22,14 @@ def discount_on_tariff(fee: str, kwh: str, tariff: str) -> Column:
     It comes from the exact price, not the one in cents. A plan dearer than the tariff saves 0, and so does
     any plan against a zero tariff.
     """
-    cents, cost = _whole(fee, 100), f"({kwh} * {_whole(tariff, 10_000)})"
-    # In hundredths of a percent and with halves rounded down, so that those of the discount go up.
-    paid = f"(2000000 * {cents} + {cost} - 1) DIV (2 * {cost})"
     share_paid = f"try_cast(least(try_divide({fee}, {kwh} * {tariff}), 1) AS {_SHARE})"
     return F.expr(f"""
-        CASE WHEN {cents} {_ORDINARY_CENTS} AND {cost} > 0 THEN {_money(f"greatest(10000 - {paid}, 0)")}
-             WHEN {tariff} = 0 THEN 0.00
-             WHEN {fee} IS NOT NULL AND {cost} <> 0 THEN try_cast((1 - {share_paid}) * 100 AS {_MONEY})
+        CASE WHEN {tariff} = 0 THEN 0.00
+             WHEN {tariff} IS NOT NULL AND {fee} IS NOT NULL AND {kwh} <> 0
+             THEN try_cast((1 - {share_paid}) * 100 AS {_MONEY})
         END""")
 
 
 def variance_from(quota: str, received: str) -> Column:
     """Energy received beyond the quota. Receiving nothing counts as 0, not as a shortfall."""
     return F.expr(f"IF({received} <= 0, 0, try_subtract({received}, {quota}))")
-
-
-def _whole(amount: str, units: int) -> str:
-    """A decimal as a count of its smallest unit. A double holds 15 digits, so nothing is lost on the way."""
-    return f"bigint(rint(double({amount}) * {units}))"
-
-
-def _money(hundredths: str) -> str:
-    return f"CAST(CAST({hundredths} AS decimal(15,0)) * 0.01 AS {_MONEY})"

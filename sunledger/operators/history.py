@@ -58,11 +58,11 @@ def resolve_plan_terms(rows: DataFrame, date_column: str = "mes_ano", *, as_of:
     """
     saved = f"saved_terms[trunc({date_column}, 'month')]"
     if as_of:
-        # Sort the month's end in among the saved months and take the one before it. Filtering with a lambda
-        # would be plainer, but would take the whole join out of generated code.
+        # Sort the month's end in among the saved months and take the one before it; arrays that cannot hold
+        # null sort faster. A lambda would be plainer, but would take the whole join out of generated code.
         month_end = f"coalesce(last_day({date_column}), DATE'0001-01-01')"
         place = f"array_position(sort_array(array_append(map_keys(saved_terms), {month_end})), {month_end})"
-        saved = f"get(map_values(saved_terms), int({place}) - 2)"
+        saved = f"coalesce({saved}, get(map_values(saved_terms), int({place}) - 2))"
     resolved = {term: F.expr(f"coalesce(saved.{term}, {term})") for term in TERMS}
     return (
         rows.withColumn("saved", F.expr(saved))

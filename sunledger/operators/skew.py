@@ -58,7 +58,10 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (both and how != "inner"):
         raise ValueError(f"cannot spread {'both sides' if both else 'the left side'} of a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys) if both else {}
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise ValueError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
+    hot_left = hot_keys(left, keys)
+    hot_right = hot_keys(right, keys) if both else {}
     salts = []
     if hot_left:
         salts.append("_left_piece")
@@ -101,7 +104,7 @@ def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
 
 
 def _salt(split: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple[DataFrame, DataFrame]:
-    # The input partition parts even identical rows, and unlike a random number it is the same after a retry.
+    # The input partition separates even identical rows, and unlike a random number it is the same after a retry.
     return (
         split.withColumn(name, F.pmod(F.spark_partition_id(), pieces)),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),

@@ -22,11 +22,13 @@ def seasonal_segments(
     waste a segment on a lone outlier, so the tightest of the starts from `seeds` is kept.
     """
     profiles = stage(_profiles(monthly_totals(load_table(spark, "readings", source)), min_months))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless its start finds k different points; each of its steps finds at least one.
+    k = profiles.select("profile").distinct().limit(segments).count()
+    if k < 2:
         return profiles.selectExpr("*", "0 AS segment", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-5, predictionCol="segment") for seed in seeds]
+    starts = [KMeans(k=k, seed=seed, initSteps=k, maxIter=50, tol=1e-5, predictionCol="segment") for seed in seeds]
     models = concurrently(spark, lambda start: start.fit(points), starts)
     members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     mean_profile = f"array({', '.join(f'avg(profile[{month}])' for month in range(12))}) AS centre"

@@ -5,8 +5,10 @@ The jobs run on any session and never change its settings.
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -17,7 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One statement takes dozens of generated classes, so the default of 100 would keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # The JVM does not compile longer methods, and Spark's default would run them all the same.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -51,7 +55,9 @@ def stream_session(spark: SparkSession) -> SparkSession:
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in (defaults | spark.conf.getAll).items():
         if inherited.get(name) != value:
-            copy.conf.set(name, value)
+            # Settings of the whole application cannot be set on a session, and need not be.
+            with suppress(AnalysisException):
+                copy.conf.set(name, value)
     return copy
 
 

@@ -54,7 +54,7 @@ class DocumentTable(PublishedTable):
         """Write reports that readers do not see yet."""
         lines = to_lines(rows, self._header).selectExpr(
             "value",
-            f"{self._id} - pmod({self._id}, {IDS_PER_FOLDER}) AS ids_from",
+            f"CAST({self._id} AS decimal(20,0)) - pmod({self._id}, {IDS_PER_FOLDER}) AS ids_from",
             f"{self._id} DIV {_IDS_PER_FILE} AS neighbours",
         )
         return super().draft(lines.hint("rebalance", "neighbours").drop("neighbours"))

@@ -143,6 +143,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         (number * 37 - 40, rng.choice(names[:5]), rng.choice(units), maybe(2023, 0.2), rng.choice(lists), moment())
         for number in range(24)
     ]
+    requests += [(-(2**63), *requests[0][1:]), (2**63 - 1, *requests[0][1:])]
     return {
         "beneficiaries": beneficiaries,
         "readings": readings,

@@ -1,6 +1,7 @@
 """Models: the right rows, accuracy on held-out months, and no look at what they predict."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -101,6 +102,17 @@ def test_seasonal_segments(setting):
         assert (rows.distance**2).sum() <= 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("shapes", [1, 3])
+def test_fewer_shapes_than_segments_each_get_their_own(spark, tmp_path, shapes):
+    readings = [
+        (str(number), f"{year}-{month:02d}-01", "900" if month == 1 + number % shapes else "100", None)
+        for number, year, month in product(range(6), (2021, 2022, 2023), range(1, 13))
+    ]
+    rows = seasonal_segments(spark, write_source(tmp_path, {"readings": readings})).collect()
+    assert len({(int(row.instalacao) % shapes, row.segment) for row in rows}) == shapes
+    assert [row.distance for row in rows] == pytest.approx([0] * 6)
+
+
 def area_under_curve(risk, outcome):
     positives = outcome.sum()
     return (risk.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * (~outcome).sum())

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from sunledger.columns import STATEMENT
 from sunledger.operators.scope import Scope, tables_in
-from sunledger.operators.statement import STATEMENT_TABLES, statement
+from sunledger.operators.statement import STATEMENT_TABLES, Pricing, statement
 from sunledger.plans.energy.subscribers import top_shortfalls
 from sunledger.plans.quality.consistency import tariff_coverage
 from sunledger.plans.steps.filters import filter_installation_number
@@ -46,6 +47,16 @@ def test_the_statement_shuffles_readings_once_and_parses_them_once(spark, odd_so
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("pricing", Pricing)
+def test_the_generated_join_loop_stays_small_enough_to_compile_quickly(spark, odd_source, plan_of, pricing):
+    """The JVM never compiles a method beyond 8,000 bytes, and one of 6,300 ran at half speed for most of a minute."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = statement(load_tables(session, odd_source, *STATEMENT_TABLES, "quota_overrides"), pricing)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows.select(*STATEMENT), "codegen"))
+    assert max(map(int, sizes)) < 6000
+
+
 def test_hot_installations_and_plans_are_salted(strained, odd_source, plan_of):
     plan = plan_of(statement(load_tables(strained, odd_source, *STATEMENT_TABLES)))
     assert re.search(r"hashpartitioning\(instalacao#\d+, _left_piece#\d+, _right_piece#", plan)

@@ -64,6 +64,8 @@ def test_both_sides_of_an_inner_join_can_be_hot(wide, skewed):
     assert largest_task_share(spread) < 0.2
     with pytest.raises(ValueError, match="both sides of a left join"):
         spread_join(few, other, "key", "left", both=True)
+    with pytest.raises(ValueError, match="same types"):
+        spread_join(few, other.selectExpr("int(key) AS key"), "key")
 
 
 def test_a_spread_join_survives_the_loss_of_its_shuffle_files(wide, skewed):
