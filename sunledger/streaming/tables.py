@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.operators.scope import prune
 from sunledger.sources.published import PublishedTable
 
 DELETED = "_deleted"
@@ -28,9 +29,12 @@ class _LiveTable(ABC):
         return self._table.exists
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key columns match a row of `among`."""
+        """The current rows: all, or those that match `among`, which lists values of one key column."""
         rows = self._table.read()
-        return self._merge(rows if among is None else rows.join(among, among.columns, "left_semi"))
+        if among is not None:
+            (key,) = among.columns
+            rows = prune(rows, key, among).join(among, key, "left_semi")
+        return self._merge(rows)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         if self._table.has_batch(batch_id):
@@ -58,7 +62,7 @@ class KeyedTable(_LiveTable):
         self._store(rows.withColumns({DELETED: deleted, "_batch": F.lit(batch_id).cast("bigint")}), batch_id)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key columns match a row of `among`."""
+        """The current rows: all, or those that match `among`, which lists values of one key column."""
         return super().read(among).drop(DELETED, "_batch")
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from sunledger.sources.published import PublishedTable
 from sunledger.sources.schemas import SCHEMAS, SchemaMismatch
 from sunledger.sources.tables import load_table
 from sunledger.sources.workspace import shared_folder, stage, temporary_stages
+from tests.sample_tables import GOLDEN
 from tests.support import rows_of
 
 
@@ -43,6 +44,13 @@ def test_nothing_is_copied_if_one_table_is_faulty(spark, golden_source, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+def test_loading_again_replaces_the_copies(spark, golden_source, odd_source, tmp_path):
+    load_source_tables(spark, odd_source, tmp_path, names=["partners"])
+    counts = load_source_tables(spark, golden_source, tmp_path, names=["partners"])
+    assert rows_of(counts) == [("partners", "id_parceiros", 2, 0), ("partners", "nome", 2, 0)]
+    assert rows_of(PublishedTable(spark, tmp_path / "partners").read()) == GOLDEN["partners"]
+
+
 def test_readers_see_only_what_is_published(spark, tmp_path):
     table = PublishedTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

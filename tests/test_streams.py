@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from sunledger.catalog import jobs
 from sunledger.columns import QUARANTINE_REASON
 from sunledger.crosscheck import crosscheck_sql
-from sunledger.sources.published import PublishedTable
+from sunledger.sources.published import PublishedTable, ScreenedTable
 from sunledger.streaming.corrections import stream_reading_changes
 from sunledger.streaming.energy import stream_shortfall_alerts
 from sunledger.streaming.plan_saves import stream_plan_edit_sessions
 from sunledger.streaming.runner import Feed
+from sunledger.streaming.statements import stream_statement
 from sunledger.streaming.tables import DELETED, KeyedTable, RunningTotals
 from tests.sample_tables import odd_tables
 from tests.support import (
@@ -114,6 +115,15 @@ def test_late_readings_raise_and_withdraw_an_alert_even_across_a_stop(spark, gol
     assert alerts() == []
 
 
+def test_bad_readings_go_to_the_quarantine_and_do_not_stop_the_stream(spark, golden_source, tmp_path):
+    stream_statement(spark, golden_source, tmp_path, feed=Feed(replay_batches=2))
+    assert rows_of(ScreenedTable(spark, tmp_path / "statement").quarantine(), "instalacao", QUARANTINE_REASON) == [
+        ("1002", "unreadable"),
+        ("1002", "zero_quota"),
+        ("1005", "unreadable"),
+    ]
+
+
 def test_a_redelivered_invalid_change_is_quarantined_once(spark, empty_source, tmp_path):
     invalid = (1, "1001", "2024-01-01", "UPSERT", "5", None, "2024-02-01 00:00:00")
     for name in "ab":
