@@ -41,6 +41,7 @@ def taking_in(changes: DataFrame, folder: str) -> Iterator[News]:
     draft = record.draft(screen_changes(fresh).withColumn("ano", F.year("mes_ano")))
 
     known = record.read(record.accepted_part(draft))
+    # Only the distinct months are fetched, and the calendar bounds them.
     months = [month for (month,) in known.select(month_start("mes_ano")).distinct().collect()]
     if record.exists:
         known = known.union(record.read(record.version.partitions("ano", {month.year for month in months})))

@@ -51,6 +51,7 @@ def suspicious_accounts(spark: SparkSession, source: Source) -> DataFrame:
     signal = Window.partitionBy("signal")
     share = F.sum("count").over(signal.orderBy(F.desc("level"))) / F.sum("count").over(signal)
     tails = levels.groupBy("signal", "level").count().select("signal", "level", share.alias("share"))
+    # There is one tail per signal and level, whatever the number of accounts.
     scored = (
         levels.join(F.broadcast(tails), ["signal", "level"])
         .groupBy(*account)

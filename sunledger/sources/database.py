@@ -27,7 +27,7 @@ def read_in_slices(spark: SparkSession, database: Database, table: str, name: st
     """Read readings or generation, as `name` says, over about `slices` connections.
 
     These tables have no key to split by. The database counts its rows per day, and the slices are cut from
-    these counts so that they come out alike in size.
+    these counts, which the calendar bounds, so that they come out alike in size.
     """
     unsliced = database.read(spark, table)
     conform(unsliced, name)

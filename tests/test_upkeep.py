@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from sunledger.columns import QUARANTINE_REASON
+from sunledger.columns import QUARANTINE_REASON, READING
 from sunledger.plans.intake.corrections import merge_reading_changes
 from sunledger.plans.statements.upkeep import backfill_statement, refresh_statement
 from sunledger.sources.published import PublishedTable, ScreenedTable
@@ -52,6 +52,14 @@ def test_a_late_older_change_does_not_undo_a_merged_one(spark, early, complete,
     assert rows_of(record.quarantine(), "change_id", QUARANTINE_REASON) == [(2, "no_month")]
 
 
+def test_a_stopped_merge_leaves_the_old_table_and_finishes_on_restart(spark, early, complete, tmp_path):
+    old = rows_of(merge_reading_changes(spark, early, tmp_path))
+    with stop_before_publishing("readings"), pytest.raises(Stopped):
+        merge_reading_changes(spark, complete, tmp_path)
+    assert rows_of(PublishedTable(spark, tmp_path / "readings").read(), *READING, "change_id") == old
+    assert_matches_sql(merge_reading_changes(spark, complete, tmp_path), complete, "merge_reading_changes")
+
+
 @pytest.mark.parametrize("table", ["statement", "changes"])
 def test_a_stopped_refresh_restarts_and_rewrites_only_touched_months(spark, early, complete, tmp_path, table):
     refresh_statement(spark, early, tmp_path, cutoffs=[None])
