@@ -1,15 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins whichever of its neighbours, or itself, has the lowest hash, and the nodes that
-chose alike become one. A constant share of the nodes disappears per pass, so even a chain of n nodes takes
-about log n passes over an ever smaller graph. No step gathers a node's neighbours, so hubs do no harm.
+In each pass every node joins whichever of its neighbours, or itself, has the lowest rank, and the nodes that
+chose alike become one. The first passes rank by id, which folds a star around its lowest id at once. Later ones
+rank by a hash. Then a constant share of the nodes disappears per pass, so even a chain of n nodes takes about
+log n passes over an ever smaller graph. No step gathers a node's neighbours, so hubs do no harm.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.skew import spread_join
-from sunledger.sources.workspace import stage
+from sunledger.sources.workspace import release, stage
+
+_PASSES_BY_ID = 3
 
 
 def label_components(rows: DataFrame, node: str, ties: DataFrame) -> DataFrame:
@@ -19,16 +22,23 @@ def label_components(rows: DataFrame, node: str, ties: DataFrame) -> DataFrame:
     """
     edges, passes = _distinct_edges(ties.toDF("a", "b")), []
     while not edges.isEmpty():
-        passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = _distinct_edges(_follow(_follow(edges, "a", passes[-1]), "b", passes[-1]))
+        leaders = _choose_leaders(edges, number=len(passes))
+        passes.append(leaders)
+        contracted = _distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders, like=edges))
+        release(edges)
+        edges = contracted
+    release(edges)
 
     labelled = rows.withColumn("component", F.col(node))
     if not passes:
         return labelled
     # Going backwards joins the small tables first.
-    leaders = passes.pop()
-    for earlier in reversed(passes):
+    leaders = passes[-1]
+    for earlier in reversed(passes[:-1]):
         leaders = _follow(earlier, "leader", leaders)
+    if len(passes) > 1:
+        leaders = stage(leaders)
+        release(*passes)
     return _follow(labelled, "component", leaders)
 
 
@@ -36,13 +46,14 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64(a, {seed}) AS rank, a AS id), struct(xxhash64(b, {seed}) AS rank, b AS id))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
+    rank = "{}" if number < _PASSES_BY_ID else f"xxhash64({{}}, {number})"
+    ends = (f"struct({rank.format(end)} AS rank, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
     return stage(offers.groupBy("node").agg(F.expr("min(offer).id AS leader")))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    joined = spread_join(rows, leaders.selectExpr("leader AS _leader", f"node AS {column}"), column, "left")
+    joined = spread_join(rows, leaders.selectExpr("leader AS _leader", f"node AS {column}"), column, "left", like=like)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Rows take about this many times the room in a task that they take in a compressed file.
 _FILE_EXPANSION = 8
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "View", "ResolvedHint"}
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,6 +21,18 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) * _FILE_EXPANSION <= target_bytes
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a DataFrame only reads tables and works row by row, so that reading a column of it is cheap."""
+    waiting = [rows._jdf.queryExecution().analyzed()]
+    while waiting:
+        step = waiting.pop()
+        inputs = step.children()
+        if not inputs.isEmpty() and step.nodeName() not in _ROW_BY_ROW_STEPS:
+            return False
+        waiting += [inputs.apply(i) for i in range(inputs.size())]
+    return True
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -11,15 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from sunledger.operators.sizes import fits_one_task, input_bytes, shuffle_partitions
+from sunledger.operators.sizes import fits_one_task, input_bytes, is_plain_scan, shuffle_partitions
+from sunledger.sources.workspace import stage
 
-_SAMPLED_BYTES = 4 << 20
+_MIN_SAMPLED_BYTES = 4 << 20
+_SAMPLED_BYTES_PER_PIECE = 4 << 10
 # Spark reports the largest possible size for inputs that it cannot measure.
 _LARGEST_REAL_SIZE = 1 << 62
 _FRACTION_OF_UNKNOWN_SIZE = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
 
 
@@ -27,13 +29,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and the number of pieces to cut it in.
 
     Input that one task can take has no hot keys. Otherwise shares are estimated from a sample of the key
-    columns that does not grow with the input. At most the thousand heaviest keys are returned; any other
-    holds under a thousandth of the rows and is joined the ordinary way.
+    columns that grows with the number of partitions, not with the input. A key is hot if it fills a quarter of
+    a partition, so there are at most four for each partition.
     """
     if fits_one_task(rows):
         return {}
     size = input_bytes(rows)
-    fraction = min(1.0, _SAMPLED_BYTES / size) if size < _LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
+    all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    sampled_bytes = max(_MIN_SAMPLED_BYTES, all_pieces * _SAMPLED_BYTES_PER_PIECE)
+    fraction = min(1.0, sampled_bytes / size) if size < _LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
     counts = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction, seed=0)
@@ -41,26 +45,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(f"count > {_MIN_SAMPLED_ROWS}")
     )
-    heaviest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(all_pieces + 1).collect())
     sampled = heaviest.pop(None, 0)
-    piece = max(sampled / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION), _MIN_SAMPLED_ROWS)
+    piece = max(sampled / all_pieces, _MIN_SAMPLED_ROWS)
     return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", *, both: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    both: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equally named columns, spreading each hot key of `left` over several tasks.
 
     The rows of `right` with such a key are copied to each of these tasks. With `both`, the hot keys of
     `right` are spread as well, which only an inner join allows.
+
+    The search for hot keys never repeats a join or an aggregation. It reads `like`, a plain table whose keys
+    are as frequent as those of `left`; without one, a large side that is derived in such a way is staged first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (both and how != "inner"):
         raise ValueError(f"cannot spread {'both sides' if both else 'the left side'} of a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise ValueError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
-    hot_left = hot_keys(left, keys)
+    if like is None:
+        like = left = _rereadable(left)
+    if both:
+        right = _rereadable(right)
+    hot_left = hot_keys(like, keys)
     hot_right = hot_keys(right, keys) if both else {}
     salts = []
     if hot_left:
@@ -86,6 +103,7 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     Evenly spread groups take one window. If a group is hot, the aggregates are combined on the map side and
     joined back instead, so that its rows never meet in one task.
     """
+    rows = _rereadable(rows)
     hot = hot_keys(rows, [key])
     if not hot:
         group = Window.partitionBy(key)
@@ -95,6 +113,10 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return split.join(copied, [key, "_piece"]).select(*rows.columns, *totals)
 
 
+def _rereadable(rows: DataFrame) -> DataFrame:
+    return rows if fits_one_task(rows) or is_plain_scan(rows) else stage(rows)
+
+
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key = f"xxhash64({', '.join(keys)})"
     hashes = ", ".join(f"{value}L" for value in hot)
@@ -104,8 +126,10 @@ def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
 
 
 def _salt(split: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple[DataFrame, DataFrame]:
-    # The input partition separates even identical rows, and unlike a random number it is the same after a retry.
+    # The row's values spread a key that lies in one input partition, and the partition spreads identical rows.
+    # Unlike a random number, both are the same after a retry.
+    values = [split[position] for position, field in enumerate(split.schema) if isinstance(field.dataType, AtomicType)]
     return (
-        split.withColumn(name, F.pmod(F.spark_partition_id(), pieces)),
+        split.withColumn(name, F.pmod(F.hash(F.lit(name), F.spark_partition_id(), *values), pieces)),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )

@@ -13,6 +13,11 @@ class Folder:
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = path
 
+    @property
+    def address(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self._path)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         path = self._child(subfolder)
@@ -28,12 +33,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a UTF-8 file that appears whole or not at all, and that takes no other file's place."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all, and that takes no other file's place."""
         pending, target = self._child(f"{name}.{uuid.uuid4().hex}.pending"), self._child(name)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):

@@ -91,7 +91,7 @@ class PublishedTable:
         """Make a draft current, together with the folders in `keep`, and update the note."""
         current = self.version
         version = replace(draft, folders=[*keep, *draft.folders], note=current.note | note, number=current.number + 1)
-        self._folder.create_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        self._folder.create(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)).encode())
         self.version = version
 
     def replace(self, rows: DataFrame, **note) -> None:

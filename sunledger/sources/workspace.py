@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from sunledger.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+_staged: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 @cache
@@ -49,11 +51,26 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the table is
     compressed, can be read column by column, and tells the planner its true size.
     """
-    folder = job_folder(rows.sparkSession, None, "stage")
-    rows.write.parquet(folder)
-    if releases := _releases.get():
-        releases.callback(Folder(rows.sparkSession, folder).remove)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stage(rows, _releases.get())
+
+
+def _stage(rows: DataFrame, releases: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = job_folder(spark, None, "stage")
+    folder = Folder(spark, path)
+    if releases:
+        releases.callback(folder.remove)
+    rows.write.parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that `stage` returned, once nothing reads them. Other frames are left alone."""
+    for frame in frames:
+        if folder := _staged.pop(frame, None):
+            folder.remove()
 
 
 @contextmanager
@@ -62,3 +79,15 @@ def temporary_stages() -> Iterator[None]:
     with ExitStack() as releases:
         releases.callback(_releases.reset, _releases.set(releases))
         yield
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function stage the frame that it returns, and remove the tables that it has staged on the way."""
+
+    @wraps(build)
+    def run(*args, **options) -> DataFrame:
+        enclosing = _releases.get()
+        with temporary_stages():
+            return _stage(build(*args, **options), enclosing)
+
+    return run
