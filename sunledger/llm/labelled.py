@@ -1,14 +1,20 @@
 """What the classifiers share: a held-out fold, a bounded training sample, and calibration."""
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.corpus import document_texts
+from sunledger.llm.tasks import supply_library
 from sunledger.sources.workspace import stage
 
+# Gives a row of numbers for each of some texts.
+Measure = Callable[[Iterable[str]], np.ndarray]
+
 _FOLDS = 5
 _NEWTON_STEPS = 100
 
@@ -31,37 +37,60 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return stage(texts.withColumn("draw", F.xxhash64("text")))
 
 
+def measure_sample(sample: DataFrame, measure: Measure) -> tuple[np.ndarray, np.ndarray]:
+    """The measures and the labels of a training sample. The texts stay on the executors."""
+    supply_library(sample.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array(measure(_strings(texts)).tolist(), pa.list_(pa.float64()))
+
+    rows = sorted(sample.select(measured("text"), "label").collect())
+    return np.vstack([measure([]), *(values for values, _ in rows)]), np.array([label for _, label in rows])
+
+
 class Calibration(NamedTuple):
-    """A logistic curve from a raw measure to the probability of label 1."""
+    """A logistic curve from raw measures to the probability of label 1."""
 
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
 
     @classmethod
     def fit(cls, measures: np.ndarray, labels: np.ndarray) -> Self:
         """Platt scaling. Its softened targets keep the curve finite even if the labels separate perfectly."""
         ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
-        prior = float(np.log((ones + 1) / (zeros + 1)))
-        if not ones or not zeros or not np.ptp(measures):
-            return cls(0.0, prior)
+        inputs = np.column_stack([measures, np.ones(len(measures))])
         targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        inputs = np.column_stack([measures / measures.std(), np.ones(len(measures))])
 
         def loss(weights: np.ndarray) -> float:
             return np.sum(np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights))
 
-        weights = np.array([0.0, prior])
-        for _ in range(_NEWTON_STEPS):
-            predicted = np.exp(-np.logaddexp(0, -inputs @ weights))
-            curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
+        weights = np.append(np.zeros(measures.shape[1]), np.log((ones + 1) / (zeros + 1)))
+        for _ in range(_NEWTON_STEPS if ones and zeros else 0):
+            predicted = _logistic(inputs @ weights)
+            curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(len(weights))
             step = np.linalg.solve(curvature, inputs.T @ (predicted - targets))
             while loss(weights - step) > loss(weights):
                 step /= 2
             weights -= step
             if np.abs(step).max() < 1e-9:
                 break
-        return cls(float(weights[0] / measures.std()), float(weights[1]))
+        return cls(tuple(weights[:-1].tolist()), float(weights[-1]))
+
+    def score(self, docs: DataFrame, measure: Measure) -> Column:
+        """The probability, from 0 to 1, for the `text` of each row. Null counts as empty."""
+        supply_library(docs.sparkSession)
+
+        @F.arrow_udf("double")
+        def scored(texts: pa.Array) -> pa.Array:
+            return pa.array(_logistic((measure(_strings(texts)) * self.slopes).sum(axis=1) + self.intercept))
+
+        return scored(docs["text"].cast("string"))
+
+
+def _strings(texts: pa.Array) -> Iterable[str]:
+    return (text.as_py() or "" for text in texts)
+
 
-    def probability(self, measure: Column) -> Column:
-        """The calibrated score, from 0 to 1."""
-        return 1 / (1 + F.exp(-(measure * self.slope + self.intercept)))
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))

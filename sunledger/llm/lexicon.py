@@ -3,11 +3,13 @@
 import math
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 import ahocorasick
+import numpy as np
 
 # For each Latin letter, the Cyrillic, Greek and small-capital letters, digits and signs that are written for it.
 # A 1 may stand for i or l, so these two letters are not told apart.
@@ -99,14 +101,19 @@ class Lexicon:
                     hits.append((start, pattern))
             yield text, hits
 
-    def densities(self, texts: Iterable[str]) -> Iterator[float]:
-        """The weight of each text's hits over the root of its length in words.
+    def densities(self, texts: Iterable[str]) -> np.ndarray:
+        """In one column, the weight of each text's hits over the root of its length in words.
 
-        The root lets a long text afford a stray hit without hiding a steady stream of them. Of the hits that
-        start at one word, the heaviest counts.
+        The root lets a long text afford a stray hit without hiding a steady stream of them. Likewise a word counts
+        by the root of its frequency, so that one doubtful word, much repeated, weighs less than many different
+        ones. Of the terms that start at a word, the heaviest counts.
         """
+        densities = []
         for text, hits in self.scan(map(fold, texts)):
             heaviest = {}
             for start, pattern in hits:
                 heaviest[start] = max(self.weights[pattern], heaviest.get(start, 0.0))
-            yield sum(heaviest.values()) / math.sqrt(text.count(" ") - 1 + _PADDING_WORDS)
+            words = Counter((text[start : text.index(" ", start + 1)], weight) for start, weight in heaviest.items())
+            total = sum(weight * math.sqrt(count) for (_, weight), count in words.items())
+            densities.append(total / math.sqrt(text.count(" ") - 1 + _PADDING_WORDS))
+        return np.reshape(densities, (-1, 1))

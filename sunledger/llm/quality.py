@@ -2,19 +2,20 @@
 
 One dictionary is built from texts labelled good and one from texts labelled bad. The bytes that the good one saves
 over the bad one, per byte of text, are calibrated into a probability on texts that neither dictionary has seen.
-A text is compressed in short chunks, because further on a compressor draws on the text itself, not the dictionary.
+Neither saves anything on a text that only repeats itself, nor on one too short to compress, so the calibration
+also sees how far the text shrinks at all. A text is compressed in short chunks, because further on a compressor
+draws on the text itself, not the dictionary.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sunledger.llm.labelled import Calibration, training_sample
-from sunledger.llm.tasks import measure_texts
+from sunledger.llm.labelled import Calibration, measure_sample, training_sample
 from sunledger.sources.workspace import temporary_stages
 
 _CHUNK_BYTES = 1024
@@ -25,11 +26,27 @@ _CALIBRATES = "pmod(draw, 3) = 0"
 
 
 @dataclass(frozen=True)
-class CompressionClassifier:
-    """Two dictionaries, and the curve that turns the difference between them into a score."""
+class Dictionaries:
+    """A zstandard dictionary of good text and one of bad text."""
 
     good: bytes
     bad: bytes
+
+    def measure(self, texts: Iterable[str]) -> np.ndarray:
+        """Per byte of each text, what the good dictionary saves over the bad one, and its size under the good one."""
+        compressors, measures = (_compressor(self.good), _compressor(self.bad)), []
+        for data in map(str.encode, texts):
+            chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+            good, bad = (sum(len(each.compress(chunk)) for chunk in chunks) / max(len(data), 1) for each in compressors)
+            measures.append((bad - good, good))
+        return np.reshape(measures, (-1, 2))
+
+
+@dataclass(frozen=True)
+class CompressionClassifier:
+    """Two dictionaries, and the curve that turns the difference between them into a score."""
+
+    dictionaries: Dictionaries
     calibration: Calibration
 
     @classmethod
@@ -45,29 +62,16 @@ class CompressionClassifier:
             chunks = _spaced_chunks(sample.where(f"NOT {_CALIBRATES}")).collect()
             good, bad = ([bytes(chunk) for label, chunk in chunks if label == wanted] for wanted in (1, 0))
             share = dictionary_bytes / max(len(chunks), 1)
-            model = cls(_dictionary(good, share), _dictionary(bad, share), Calibration(0.0, 0.0))
-            unseen = sample.where(_CALIBRATES)
-            measured = unseen.select(model._saving(unseen), "label").toArrow()
-        return replace(model, calibration=Calibration.fit(*(column.to_numpy() for column in measured.columns)))
+            dictionaries = Dictionaries(_dictionary(good, share), _dictionary(bad, share))
+            return cls(dictionaries, Calibration.fit(*measure_sample(sample.where(_CALIBRATES), dictionaries.measure)))
 
     def score(self, docs: DataFrame) -> Column:
         """For each row of `docs`, the probability that its whole `text` is good.
 
         Nothing but the text is read, so null ids, repeated rows and other columns make no difference, and equal
-        texts tie. A null or empty text saves nothing and scores accordingly. No rows give no scores.
+        texts tie. A null or empty text scores like one that only repeats itself. No rows give no scores.
         """
-        return self.calibration.probability(self._saving(docs))
-
-    def _saving(self, docs: DataFrame) -> Column:
-        return measure_texts(docs.sparkSession, self.savings, docs["text"])
-
-    def savings(self, texts: Iterable[str]) -> Iterator[float]:
-        """Each text's size under the bad dictionary less its size under the good one, over its own size."""
-        good, bad = _compressor(self.good), _compressor(self.bad)
-        for text in texts:
-            data = text.encode()
-            chunks = (data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES))
-            yield sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in chunks) / max(len(data), 1)
+        return self.calibration.score(docs, self.dictionaries.measure)
 
 
 def _spaced_chunks(sample: DataFrame) -> DataFrame:

@@ -17,17 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.labelled import Calibration, training_sample
+from sunledger.llm.labelled import Calibration, measure_sample, training_sample
 from sunledger.llm.lexicon import Lexicon, fold
-from sunledger.llm.tasks import Batches, map_batches, measure_texts, small_batches
+from sunledger.llm.tasks import Batches, map_batches, small_batches
 from sunledger.sources.workspace import stage, temporary_stages
 
 _BATCH_BYTES = 1 << 22
-_STEM_LETTERS = (4, 5, 6)
+_SHORTEST_STEM, _LONGEST_STEM = 4, 16
 _MAX_CANDIDATES = 5000
 _MAX_EXCEPTIONS = 5000
 _MIN_DOCUMENTS = 2
-_MIN_TOXIC_SHARE = 0.6
+# A candidate is at least so many times as frequent in toxic documents as in clean ones.
+_MIN_LIFT = 5
+# A term is taken if the documents that it newly explains, times its weight, come to this much.
+_MIN_GAIN = 1.5
 # A toxic document is explained once it holds so many different terms.
 _TERMS_THAT_EXPLAIN = 2
 # The density of two certain hits in fifty words.
@@ -52,11 +55,11 @@ class ToxicityClassifier:
             folded = stage(map_batches(sample, _fold_texts, "text string, label int, draw long"))
             lexicon = _select_terms(folded, _candidates(folded)) | (known or Lexicon({}))
             lexicon |= Lexicon({}, _harmless_phrases(folded, lexicon))
-            measured = sample.select(_density(lexicon, sample), "label").toArrow()
-        densities, toxic = (column.to_numpy() for column in measured.columns)
-        # A text without hits is clean whatever the labels say, and two made-up points keep the curve rising.
-        telling = (densities > 0) | (toxic == 0)
-        points = np.append(densities[telling], [0, _PLAINLY_TOXIC]), np.append(toxic[telling], [0, 1])
+            densities, toxic = measure_sample(sample, lexicon.densities)
+        # A text without hits is clean whatever the labels say. Added points see to that, and keep the curve rising.
+        telling = (densities[:, 0] > 0) | (toxic == 0)
+        added = np.append(np.zeros(1 + max(np.sum(toxic == 1) - np.sum(toxic == 0), 0)), 1)
+        points = np.append(densities[telling], added * _PLAINLY_TOXIC)[:, None], np.append(toxic[telling], added)
         return cls(lexicon, Calibration.fit(*points))
 
     def score(self, docs: DataFrame) -> Column:
@@ -65,11 +68,7 @@ class ToxicityClassifier:
         Nothing but the text is read, so null ids, repeated rows and other columns make no difference, and equal
         texts tie. A null or empty text scores like any other without hits. No rows give no scores.
         """
-        return self.calibration.probability(_density(self.lexicon, docs))
-
-
-def _density(lexicon: Lexicon, docs: DataFrame) -> Column:
-    return measure_texts(docs.sparkSession, lexicon.densities, docs["text"])
+        return self.calibration.score(docs, self.lexicon.densities)
 
 
 def _fold_texts(batches: Batches) -> Batches:
@@ -82,21 +81,24 @@ def _by_label(occurrences: DataFrame) -> DataFrame:
 
 
 def _candidates(folded: DataFrame) -> dict[str, tuple[int, int]]:
-    """The words and stems that lean most toxic, with the numbers of toxic and clean documents that hold them."""
-    stems = (
-        f"array_distinct(transform(filter(words, word -> length(word) >= {letters}), word -> left(word, {letters})))"
-        for letters in _STEM_LETTERS
+    """The words and stems that lean most toxic, with how often toxic and clean documents hold such a word."""
+    n_toxic, n_clean = folded.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    words = _by_label(folded.selectExpr("label", "explode(array_distinct(split(trim(text), ' '))) AS pattern"))
+    stems = f"transform(sequence({_SHORTEST_STEM}, least(length(pattern), {_LONGEST_STEM})), n -> left(pattern, n))"
+    patterns = f"array_append(IF(length(pattern) < {_SHORTEST_STEM}, array(), {stems}), pattern || ' ')"
+    counts = (
+        words.where("pattern <> ''")
+        .selectExpr(f"explode({patterns}) AS pattern", "toxic", "clean")
+        .groupBy("pattern")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    words = folded.selectExpr("label", "array_remove(array_distinct(split(text, ' ')), '') AS words")
-    patterns = f"concat(transform(words, word -> word || ' '), {', '.join(stems)})"
-    counts = _by_label(words.selectExpr("label", f"explode({patterns}) AS pattern"))
-    leaning = counts.where(f"toxic >= {_MIN_DOCUMENTS} AND toxic >= {_MIN_TOXIC_SHARE} * (toxic + clean + 1)")
+    leaning = counts.where(f"toxic >= {_MIN_DOCUMENTS} AND toxic * {n_clean} >= {_MIN_LIFT * n_toxic} * (clean + 1)")
     best = leaning.orderBy(F.expr("clean - toxic"), "pattern").limit(_MAX_CANDIDATES)
     return {f" {pattern}": (toxic, clean) for pattern, toxic, clean in best.collect()}
 
 
 def _select_terms(folded: DataFrame, candidates: dict[str, tuple[int, int]]) -> Lexicon:
-    """A greedy cover of the toxic documents. A term weighs the smoothed share of toxic documents among its own."""
+    """A greedy cover of the toxic documents. A term weighs the smoothed share of its hits that are in them."""
     # On a tie the longer pattern wins, as it is less likely to match a harmless word.
     patterns = sorted(candidates, key=lambda pattern: (-len(pattern), pattern))
     find = partial(_list_hits, lexicon=Lexicon(dict.fromkeys(patterns, 1.0)))
@@ -106,11 +108,12 @@ def _select_terms(folded: DataFrame, candidates: dict[str, tuple[int, int]]) ->
         return Lexicon(weights)
     holds = np.unpackbits([np.frombuffer(row.hits, np.uint8) for row in rows], axis=1, count=len(patterns)).view(bool)
     missing = np.full(len(holds), _TERMS_THAT_EXPLAIN)
-    gains = holds.sum(axis=0) - np.array([candidates[pattern][1] for pattern in patterns])
-    while gains.max() >= _MIN_DOCUMENTS:
-        best = gains.argmax()
-        term, (toxic, clean) = patterns[best], candidates[patterns[best]]
-        weights[term] = toxic / (toxic + clean + 1)
+    precisions = np.array([toxic / (toxic + clean + 1) for toxic, clean in map(candidates.get, patterns)])
+    gains = holds.sum(axis=0)
+    while (gains * precisions).max() >= _MIN_GAIN:
+        best = (gains * precisions).argmax()
+        term = patterns[best]
+        weights[term] = float(precisions[best])
         missing -= holds[:, best]
         gains -= holds[holds[:, best] & (missing == 0)].sum(axis=0)
         gains[[pattern.startswith(term) for pattern in patterns]] = 0

@@ -9,7 +9,7 @@ import pytest
 from sunledger.llm.corpus import read_table
 from sunledger.llm.labelled import Calibration, training_sample
 from sunledger.llm.lexicon import Lexicon, fold
-from sunledger.llm.quality import CompressionClassifier
+from sunledger.llm.quality import CompressionClassifier, Dictionaries
 from sunledger.llm.queries import quality_scores, toxicity_scores
 from sunledger.llm.toxicity import ToxicityClassifier
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, given_rows, prose, table
@@ -45,7 +45,7 @@ def test_neither_held_out_labels_nor_layout_change_a_model(spark, classifier):
     docs, labels = (read_table(spark, given_tables("sf0.01"), name) for name in ("documents", "labels"))
     flips = (f"IF(crc32(string(doc_id)) % 5 = 0, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
     model, other = classifier.fit(docs, labels), classifier.fit(docs.repartition(3), labels.selectExpr("doc_id", *flips))
-    assert vars(model) == vars(other) | {"calibration": pytest.approx(other.calibration, rel=1e-4)}
+    assert model == other
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
@@ -80,12 +80,13 @@ def test_calibration_recovers_a_known_curve():
     rng = np.random.default_rng(0)
     measures = rng.normal(size=20_000) / 10
     labels = rng.random(len(measures)) < 1 / (1 + np.exp(1 - 20 * measures))
-    assert Calibration.fit(measures, labels) == pytest.approx((20, -1), rel=0.06)
+    (slope,), intercept = Calibration.fit(measures[:, None], labels)
+    assert (slope, intercept) == pytest.approx((20, -1), rel=0.06)
 
 
 def test_the_end_of_a_long_text_counts_for_quality():
-    model = CompressionClassifier(prose(1, 500).encode(), prose(1, 500).upper().encode(), Calibration(1, 0))
-    good, spoiled = model.savings([LONG_TEXT, LONG_TEXT + 2 * LONG_TEXT.upper()])
+    dictionaries = Dictionaries(prose(1, 500).encode(), prose(1, 500).upper().encode())
+    good, spoiled = dictionaries.measure([LONG_TEXT, LONG_TEXT + 2 * LONG_TEXT.upper()])[:, 0]
     assert good > 0 > spoiled
 
 
@@ -98,11 +99,12 @@ def test_disguises_fold_to_one_spelling(spelling):
 def test_hits_are_weighted_whole_words_outside_exceptions():
     lexicon = Lexicon.of({"slob": 1, "slo*": 0.25, "rotten egg": 2}, ["slob ice", "slow*", "sloth"])
     weights = {
-        "slob slob": 2,
+        "slob slob slob slob": 2,
+        "slob sloppy": 1.25,
         "sloppy": 0.25,
         "a rotten\n egg": 2,
         "slob ice": 0,
-        "slob slob ice slob": 2,
+        "slob ice slob": 1,
         "slowly sloth": 0,
         "aslob 5108": 0,
         "": 0,
