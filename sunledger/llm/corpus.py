@@ -8,7 +8,8 @@ Operators read only the id and the text, so other columns may have any name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.sources.workspace import stage
+# The most 64-bit words of a bitmap of ids that are broadcast. They hold up to 134 million consecutive ids.
+MAX_BROADCAST_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -30,8 +31,20 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The standing rows of the documents that are not among `rejected`, with their columns unchanged."""
-    # Once the ids are staged Spark knows their size, and spares the texts a shuffle if it can broadcast them.
-    ids = stage(rejected.select("doc_id")).alias("rejected")
-    return one_row_per_id(docs).alias("docs").join(ids, F.expr("docs.doc_id = rejected.doc_id"), "left_anti")
+def among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose key is in the same column of `ids`, which is read twice. Their columns are unchanged."""
+    return _join_bitmap(rows, ids, key, "left_semi")
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows that `among` leaves out."""
+    return _join_bitmap(rows, ids, key, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """As a bitmap, even many ids are small enough to go to the texts. Beyond the bound, the texts are shuffled."""
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
+    (most_words,) = ids.select(F.least(F.count(key), F.max(word) - F.min(word) + 1)).first()
+    is_set = F.expr(f"shiftright(rows.{key}, 6) = bitmap.word AND getbit(bitmap.bits, int(rows.{key} & 63)) = 1")
+    return rows.alias("rows").join(F.broadcast(bitmap) if most_words <= MAX_BROADCAST_WORDS else bitmap, is_set, how)

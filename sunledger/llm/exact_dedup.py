@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.corpus import document_texts
+from sunledger.llm.corpus import among, document_texts
 from sunledger.operators.skew import spread_join, with_group_totals
 from sunledger.sources.workspace import keeps_only_result, stage
 
@@ -39,7 +39,7 @@ def find_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Col
     content = reduce(lambda text, blank: F.replace(text, F.lit(blank)), _IGNORED, F.col("text"))
     digests = stage(texts.select("doc_id", digest(content).alias("digest")))
     repeated = with_group_totals(digests, "digest", holders=F.count("*")).where("holders > 1")
-    suspects = texts.join(stage(repeated.select("doc_id")), "doc_id", "left_semi")
+    suspects = among(texts, stage(repeated.select("doc_id")))
     contents = suspects.select("doc_id", F.length("text").alias("length"), content.alias("content"))
     contents = contents.withColumn("digest", digest(F.col("content")))
     groups = stage(_combine(contents, salts))

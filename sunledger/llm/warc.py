@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sunledger.llm.corpus import one_row_per_id
+from sunledger.llm.corpus import one_row_per_id, without
 from sunledger.llm.tasks import Batches, map_batches, new_file, open_file, small_batches
 from sunledger.operators.sizes import shuffle_partitions
 from sunledger.operators.skew import spread_join
@@ -71,17 +71,19 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
         f"coalesce({fetched_at}, timestamp_ntz'{_UNKNOWN_DATE}') AS fetched_at",
         "binary(coalesce(string(html), '')) AS payload",
     )
-    pages = one_row_per_id(pages, "page_id", "payload")
+    described = {"payload_bytes": F.length("payload"), "sha1": F.unhex(F.sha1("payload"))}
+    pages = one_row_per_id(pages, "page_id", "payload").withColumns(described)
     with temporary_stages():
-        large = pages.where(F.length("payload") >= min_revisit_bytes)
-        digests = stage(large.selectExpr("page_id", "url", "fetched_at", "unhex(sha2(payload, 256)) AS digest"))
+        large = pages.where(F.col("payload_bytes") >= min_revisit_bytes)
+        digests = stage(large.withColumn("digest", F.unhex(F.sha2("payload", 256))).drop("payload"))
         originals = digests.groupBy("digest").agg(
             F.expr("max(struct(page_id, url, fetched_at)) AS original"), F.expr("count(*) AS copies")
         )
-        repeats = spread_join(digests.select("digest", "page_id"), originals.where("copies > 1"), "digest")
-        revisits = stage(repeats.where("page_id <> original.page_id").select("page_id", "original"))
+        repeats = spread_join(digests, originals.where("copies > 1"), "digest")
+        revisits = stage(repeats.where("page_id <> original.page_id").drop("digest", "copies"))
+        records = without(pages, revisits, "page_id").unionByName(revisits, allowMissingColumns=True)
         write = partial(_write_files, folder=address, file_bytes=file_bytes)
-        files = map_batches(pages.join(revisits, "page_id", "left"), write, "file string, n_records long")
+        files = map_batches(records, write, "file string, n_records long")
         files.write.parquet(f"{address}/{_MANIFEST}")
 
 
@@ -116,14 +118,22 @@ def _write_files(batches: Batches, folder: str, file_bytes: int) -> Batches:
         yield pa.record_batch({"file": [name], "n_records": [count]})
 
 
-def _format(page_id: int, url: str, fetched_at: datetime, payload: bytes, original: dict | None) -> bytes:
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+def _format(
+    page_id: int,
+    url: str,
+    fetched_at: datetime,
+    payload: bytes | None,
+    payload_bytes: int,
+    sha1: bytes,
+    original: dict | None,
+) -> bytes:
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<{_PAGE_URN}{page_id}>",
         "WARC-Date": f"{fetched_at.isoformat()}Z",
         "WARC-Target-URI": quote(url, string.punctuation),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(sha1).decode()}",
     }
     if original:
         fields |= {
