@@ -27,17 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the longest, and on a tie that with the smallest id."""
-    return without(docs, find_copies(docs).where("NOT kept"))
+    return without(one_row_per_id(docs), find_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of similar documents, keep that with the smallest id."""
-    return without(docs, join_similar(docs).where("doc_id <> class_id"))
+    return without(one_row_per_id(docs), join_similar(docs).where("doc_id <> class_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item."""
-    return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return without(one_row_per_id(docs), find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
