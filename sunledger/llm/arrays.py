@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _GATHERED_AT_ONCE = 1 << 17
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -73,6 +74,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
 _MULTIPLIERS = scramble(np.arange(64, dtype=np.uint64)) | 1
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, read eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    parts = eights[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    np.add.at(hashes, span, scramble(parts ^ scramble(skipped.view(np.uint64))))
+    return hashes
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values."""
     hashes = values.astype(np.uint64, copy=False)

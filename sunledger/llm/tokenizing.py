@@ -2,28 +2,35 @@
 
 The library encodes about a megabyte a second, and most words of a corpus repeat. So texts are cut at places where
 the tokenizer would split them anyway, each distinct fragment goes through the library once, and its ids are
-remembered. The result is what encoding the whole texts gives. A tokenizer whose way of splitting is not known to
-allow these cuts gets whole texts. The spelling of a special token inside a text is ordinary text.
+remembered. A fragment that is a plain word needs no splitting and goes straight to the library's BPE model. The
+result is what encoding the whole texts gives. A tokenizer whose way of splitting is not known to allow these cuts
+gets whole texts. The spelling of a special token inside a text is ordinary text.
 """
 
 import json
 import os
+import re
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sunledger.llm.arrays import binary_rows, flat_bytes, gather, offsets_of
+from sunledger.llm.arrays import binary_rows, flat_bytes, span_hashes
 from sunledger.llm.tasks import open_file
 
-ID = np.dtype("<u4")
 BATCH_BYTES = 1 << 22
 
-_MOST_REMEMBERED = 1 << 20
-_LONGEST_REMEMBERED = 32
-_FRAGMENTS_PER_CALL = 512
+_MEMORY_BYTES = 48 << 20
+
+# Letters that no normal form changes and whose lower case is beyond doubt.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and number all others from U+0100 up.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 # The steps of byte-level and word-level BPE tokenizers, as their files spell them, for which the cuts are safe.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -63,43 +70,50 @@ class Encoder:
         self._cuts_texts = (steps["normalizer"], steps["pre_tokenizer"]) in _CUTTABLE and all(
             token["special"] for token in steps["added_tokens"]
         )
-        self._remembered: dict[str, bytes] = {}
+        self._model, self._lowers_words = self._tokenizer.model, steps["normalizer"] is not None
+        # The fragments and their ids in order of arrival, and their hashes in sorted order with the row of each.
+        self._fragments = self._ids = pa.array([b""])
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by `end_id`, and the offset of each text's ids."""
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets) if self._cuts_texts else np.unique(offsets)
         fragments = binary_rows(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = self._recall(distinct) if self._cuts_texts else [self._tokenize([text])[0] for text in distinct]
-
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-        used = fragments.indices.to_numpy()
-        ids = gather(np.frombuffer(b"".join(encoded), ID), offsets_of(counts)[used], counts[used])
-        bounds = offsets_of(counts[used])[np.searchsorted(cuts, offsets)]
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _recall(self, fragments: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, fragments))
-        unknown = [position for position, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _FRAGMENTS_PER_CALL):
-            positions = unknown[start : start + _FRAGMENTS_PER_CALL]
-            new = [fragments[position] for position in positions]
-            for position, fragment, ids in zip(positions, new, self._tokenize(new), strict=True):
-                encoded[position] = ids
-                if len(fragment) <= _LONGEST_REMEMBERED:
-                    self._remembered[fragment] = ids
-        # The fragments that came last tend to be the rarest.
-        while len(self._remembered) > _MOST_REMEMBERED:
-            for _ in range(_MOST_REMEMBERED // 4):
-                self._remembered.popitem()
-        return encoded
-
-    def _tokenize(self, fragments: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1)) * ID.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        ids, starts = flat_bytes(self._recall(fragments.dictionary).take(fragments.indices))
+        bounds = starts[np.searchsorted(cuts, offsets)] // 4
+        return np.insert(ids.view(np.uint32), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _recall(self, fragments: pa.Array) -> pa.Array:
+        """The ids of some distinct fragments. Hashes only find the row; its fragment has to be equal too."""
+        while self._fragments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            # The fragments that came last tend to be the rarest.
+            count = (len(self._fragments) + 1) // 2
+            self._fragments, self._ids, kept = self._fragments[:count], self._ids[:count], self._rows < count
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+        data, offsets = flat_bytes(fragments)
+        hashes = span_hashes(data, offsets[:-1], np.diff(offsets))
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows[places]
+        unknown = pc.not_equal(self._fragments.take(rows), fragments).to_numpy(zero_copy_only=False)[order]
+        new, places = order[unknown], places[unknown]
+
+        rows[new] = len(self._fragments) + np.arange(len(new))
+        texts = fragments.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)
+        self._ids = pa.concat_arrays([self._ids, pa.array(list(map(self._encode_fragment, texts)), pa.binary())])
+        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        return self._ids.take(rows)
+
+    def _encode_fragment(self, text: str) -> bytes:
+        if not (self._cuts_texts and _PLAIN_WORD.fullmatch(text)):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        word = text.lstrip().lower() if self._lowers_words else text
+        spelled, _ = charmap_decode(word.encode(), "strict", _BYTE_SPELLINGS)
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -6,13 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sunledger.llm.arrays import flat_bytes, offsets_of, ranges, scramble, window_hashes
+from sunledger.llm.arrays import flat_bytes, offsets_of, ranges, scramble, span_hashes, window_hashes
 
 # So much text keeps the arrays of one batch in the processor's cache.
 BATCH_BYTES = 1 << 18
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class Hashed(NamedTuple):
     """The hashes of several texts, one text after the other, and the offset of each text."""
@@ -37,19 +35,12 @@ LETTERS_AND_DIGITS = WordRule(
 def hash_words(texts: pa.Array, rule: WordRule) -> Hashed:
     """The words of each text."""
     data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), rule.other_separators, " "))
-    # A space after each text ends its last word, and those at the end let any word be read eight bytes at a time.
-    spaced = b" " + np.insert(data, offsets[1:], ord(" ")).tobytes() + b" " * 8
-    inside = np.frombuffer(spaced.translate(rule.word_bytes), bool)
+    # Spaces between the texts and at both ends keep every word inside its text.
+    spaced = np.insert(data, offsets, ord(" "))
+    inside = np.frombuffer(spaced.tobytes().translate(rule.word_bytes), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-
-    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
-    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    parts = eights[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-    np.add.at(hashes, word, scramble(parts ^ scramble(skipped.view(np.uint64))))
+    starts = edges[::2]
+    hashes = span_hashes(spaced, starts, edges[1::2] - starts)
     return Hashed(hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)) + 1))
 
 

@@ -57,6 +57,13 @@ def test_cutting_texts_changes_no_id(name, texts):
     assert rows(*encoder.encode(pa.array(texts, pa.string()), 7)) == wanted
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_in_european_alphabets(name):
+    plain, encoder = tokenizers(name)
+    text = "".join(f" {letter} a{letter}\n{letter}a" for letter in map(chr, range(0x500)))
+    assert encoder.encode(pa.array([text]), 7)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     plain = plain_tokenizer("byte_bpe_50k.json")
     plain.pre_tokenizer.add_prefix_space = True
@@ -66,7 +73,7 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
 
 
 def test_a_full_memory_forgets_without_harm(monkeypatch):
-    monkeypatch.setattr("sunledger.llm.tokenizing._MOST_REMEMBERED", 8)
+    monkeypatch.setattr("sunledger.llm.tokenizing._MEMORY_BYTES", 200)
     plain, encoder = tokenizers("byte_bpe_50k.json")
     for text in (" ".join(f"w{number}" for number in range(count)) for count in (50, 60)):
         assert encoder.encode(pa.array([text]), 7)[0].tolist() == [*plain.encode(text).ids, 7]
