@@ -24,9 +24,6 @@ from sunledger.sources.workspace import stage
 REPORT_TABLES = (*STATEMENT_TABLES, "generation")
 REPORT_TOTALS = ("detail_records", "generation_records", "total_kwh")
 
-# About 250 MB of JSON, which one task can still hold as a single value.
-MAX_DOCUMENT_RECORDS = 500_000
-
 
 def generation_series(generation: DataFrame, unit: str | None = None) -> DataFrame:
     """The generation section, of one unit or of all: stored kWh texts, unparsed, by month and year."""
@@ -49,10 +46,8 @@ def plant_documents(tables: Tables, part_size: int) -> DataFrame:
     return json_document(sections, ["id_tbl_usina"], units, part_size)
 
 
-def request_documents(
-    requests: DataFrame, subscribed: DataFrame, tables: Tables, part_size: int = MAX_DOCUMENT_RECORDS
-) -> DataFrame:
-    """The report for each request, from the portfolio's `subscriptions`.
+def request_documents(requests: DataFrame, subscribed: DataFrame, tables: Tables) -> DataFrame:
+    """One whole report for each request, from the portfolio's `subscriptions`.
 
     Requests are matched to subscriptions first, so only readings that somebody asked for are priced.
     """
@@ -66,7 +61,7 @@ def request_documents(
         DETAIL_SECTION: details.where("ano >= min_year").selectExpr(*key, *DETAIL_FIELDS),
         GENERATION_SECTION: spread_join(generation_series(tables.generation), units, UNIT, both=True),
     }
-    return json_document(sections, key, requests, part_size)
+    return json_document(sections, key, requests)
 
 
 def with_report_totals(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION
 from sunledger.operators import reports
 from sunledger.operators.documents import json_document
-from sunledger.operators.reports import MAX_DOCUMENT_RECORDS, REPORT_TABLES, REPORT_TOTALS, with_report_totals
+from sunledger.operators.reports import REPORT_TABLES, REPORT_TOTALS, with_report_totals
 from sunledger.operators.scope import Scope, tables_in
 from sunledger.operators.statement import screened_statement, subscriptions
 from sunledger.plans import defaults
@@ -33,38 +33,32 @@ def plant_report(
     installations: Collection[str] | None = defaults.INSTALLATIONS,
     min_year: int | None = defaults.MIN_YEAR,
     generating_unit: str = defaults.GENERATING_UNIT,
-    max_records: int = MAX_DOCUMENT_RECORDS,
 ) -> DataFrame:
     """Write one JSON document with the statement of a plant's listed installations and the plant's generation.
 
     The document goes to `<output>/report`, and its statement rows with their quarantine to
-    `<output>/statement`. A scope with more records than one document can hold is refused.
+    `<output>/statement`. The document is one value; `export_plant_reports` writes whole plants in parts.
     """
     tables = load_tables(spark, source, *REPORT_TABLES)
     folder = job_folder(spark, output, "plant_report")
     rows = screened_statement(tables_in(tables, Scope(plant_name, installations, min_year)))
     details = store_statement(rows, folder, list(DETAIL_FIELDS))
     generated = reports.generation_series(tables.generation, generating_unit)
-    if (records := details.select().union(generated.select()).count()) > max_records:
-        raise ValueError(f"{records} records are too many for one document; export_plant_reports writes parts")
 
     report = PublishedTable(spark, f"{folder}/report", file_format="text")
     report.replace(json_document({DETAIL_SECTION: details, GENERATION_SECTION: generated}))
     return with_report_totals(report.read())
 
 
-def requested_reports(
-    spark: SparkSession, source: Source, output: str | None = None, *, max_records: int = MAX_DOCUMENT_RECORDS
-) -> DataFrame:
+def requested_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the report for every stored request, each with its own plant, installations, year and unit.
 
-    A request gets one document in `<output>/reports` and one row. Only a report too large for a single
-    value comes as several, which together hold each record once.
+    A request gets one document in `<output>/reports` and one row.
     """
     tables = load_tables(spark, source, *REPORT_TABLES, "report_requests")
     table = DocumentTable(spark, f"{job_folder(spark, output, 'requested_reports')}/reports", REQUEST_HEADER)
     with temporary_stages():
-        table.replace(reports.request_documents(tables.report_requests, subscriptions(tables), tables, max_records))
+        table.replace(reports.request_documents(tables.report_requests, subscriptions(tables), tables))
     return with_report_totals(table.documents().select("request_id", "report_json"))
 
 

@@ -4,20 +4,22 @@ A report is stored as one line of UTF-8 JSON that names what it is about:
 
     {"id_tbl_usina":7,"part":1,"report":{"detalhamento_beneficiarios":[...],"geral_usina":[...]}}
 
-A file per report would leave millions of small files, so each thousand consecutive ids share a subfolder.
+A file per report would leave millions of small files, so a hash of the id picks one of a fixed number of
+subfolders, however many or sparse the ids are. Each file is sorted by id.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.sources.published import PublishedTable, Version
 from sunledger.sources.schemas import ddl
 
-IDS_PER_FOLDER = 1000
+BUCKETS = 32
 PLANT_HEADER = {"id_tbl_usina": "bigint", "part": "int"}
-REQUEST_HEADER = {"request_id": "bigint", "requested_at": "timestamp_ntz", "part": "int"}
+REQUEST_HEADER = {"request_id": "bigint", "requested_at": "timestamp_ntz"}
 
-_IDS_PER_FILE = 100
 _HEADER_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _REPORT_KEY = ',"report":'
 
@@ -46,18 +48,15 @@ class DocumentTable(PublishedTable):
     """A published folder of reports that can be looked up by the first column of their header."""
 
     def __init__(self, spark: SparkSession, path: str, header: dict[str, str]):
-        super().__init__(spark, path, ["ids_from"], "text")
+        super().__init__(spark, path, ["bucket"], "text")
         self._header = header
         self._id = next(iter(header))
 
     def draft(self, rows: DataFrame) -> Version:
         """Write reports that readers do not see yet."""
-        lines = to_lines(rows, self._header).selectExpr(
-            "value",
-            f"CAST({self._id} AS decimal(20,0)) - pmod({self._id}, {IDS_PER_FOLDER}) AS ids_from",
-            f"{self._id} DIV {_IDS_PER_FILE} AS neighbours",
-        )
-        return super().draft(lines.hint("rebalance", "neighbours").drop("neighbours"))
+        lines = to_lines(rows, self._header).withColumn("bucket", F.crc32(F.col(self._id).cast("string")) % BUCKETS)
+        bucketed = lines.select("bucket", self._id, "value").hint("rebalance", "bucket")
+        return super().draft(bucketed.sortWithinPartitions("bucket", self._id).select("value", "bucket"))
 
     def documents(self, version: Version | None = None) -> DataFrame:
         """The published reports, or those of a draft."""
@@ -65,5 +64,5 @@ class DocumentTable(PublishedTable):
 
     def find(self, report_id: int) -> DataFrame:
         """The documents of one report, read from its subfolder alone."""
-        subfolder = self.version.partitions("ids_from", [report_id - report_id % IDS_PER_FOLDER])
+        subfolder = self.version.partitions("bucket", [zlib.crc32(str(report_id).encode()) % BUCKETS])
         return self.documents(subfolder).where(F.col(self._id) == report_id)

@@ -44,6 +44,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"{self._path}/{name} was created by another writer")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, unless that has been done already."""
+        source, target = self._child(name), self._child(new_name)
+        if self._files.exists(source):
+            self._files.mkdirs(target.getParent())
+            if not self._files.rename(source, target) and self._files.exists(source):
+                raise OSError(f"cannot move {name} to {new_name} in {self._path}")
+
     def remove(self) -> None:
         """Remove the folder with all that is in it. Only for a folder that this run has made."""
         self._files.delete(self._hadoop_path(self._path), True)

@@ -1,13 +1,17 @@
 """Output tables that readers see whole or not at all.
 
 Spark's overwrite mode removes the old files before the new ones are complete, so a stop midway loses the
-table. Here Spark writes to a new folder, and a small numbered file then names the folders that are current:
+table. Here Spark writes a draft, and a small numbered file then names the folders that are current:
 
     <table>/write=<id>/ano=2023/part-....parquet
     <table>/_versions/00000002.json
+    <table>/_drafts/write=<id>/...
+    <table>/_retired/00000002/write=<id>/...
 
-Nothing is ever removed, so a reader that opened an older version can finish; `unused_folders` lists what
-housekeeping may clear. A table has one writer at a time.
+After that file is written, replaced folders move to `_retired` and the draft moves into view; whoever opens the
+table after a stop finishes these moves. Readers skip names that start with an underscore, so any program that
+reads the folder finds each row once. Nothing is ever removed: `unused_folders` lists what housekeeping may clear.
+A table has one writer at a time.
 """
 
 import json
@@ -23,6 +27,9 @@ from pyspark.sql.types import StructType
 from sunledger.columns import QUARANTINE_REASON
 from sunledger.sources.folders import Folder
 
+# So many of a stream's writes of one size class are merged into one of the next.
+_MERGED_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,6 +40,12 @@ class Version:
     folders: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
     number: int = 0
+    moves: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def writes(self) -> list[str]:
+        """The top folders, oldest first."""
+        return list(dict.fromkeys(name.partition("/")[0] for name in self.folders))
 
     def partitions(self, column: str, values: Iterable) -> Self:
         """The same version with only the folders in which a partition column has one of `values`."""
@@ -56,7 +69,7 @@ class PublishedTable:
         self._format = file_format
         versions = [name for name in self._folder.names("_versions") if name.endswith(".json")]
         latest = json.loads(self._folder.read_text(f"_versions/{versions[-1]}")) if versions else {}
-        self.version = Version(**latest)
+        self._adopt(Version(**latest))
 
     @property
     def exists(self) -> bool:
@@ -71,56 +84,83 @@ class PublishedTable:
         schema = StructType.fromJson(version.schema)
         if not version.folders:
             return no_rows(self._spark, schema)
-        paths = [f"{self.path}/{folder}" for folder in version.folders]
-        return self._spark.read.load(paths, version.file_format, schema, basePath=self.path).selectExpr(*schema.names)
+        base = self.path if version.number else f"{self.path}/_drafts"
+        paths = [f"{base}/{folder}" for folder in version.folders]
+        return self._spark.read.load(paths, version.file_format, schema, basePath=base).selectExpr(*schema.names)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write rows that readers do not see yet, so that they can be checked first."""
+        return self._write(rows)
+
+    def _write(self, rows: DataFrame) -> Version:
         folders = [f"write=w{uuid.uuid4().hex}"]
-        rows.write.save(f"{self.path}/{folders[0]}", self._format, partitionBy=self._partition_by or None)
+        path = f"{self.path}/_drafts/{folders[0]}"
+        rows.write.save(path, self._format, partitionBy=self._partition_by or None)
         for column in self._partition_by:
             folders = [
                 f"{parent}/{name}"
                 for parent in folders
-                for name in self._folder.names(parent)
+                for name in self._folder.names(f"_drafts/{parent}")
                 if name.startswith(f"{column}=")
             ]
+        if not folders:
+            Folder(self._spark, path).remove()
         return Version(rows.schema.jsonValue(), self._format, folders)
 
     def publish(self, draft: Version, keep: Iterable[str] = (), **note) -> None:
         """Make a draft current, together with the folders in `keep`, and update the note."""
         current = self.version
         version = replace(draft, folders=[*keep, *draft.folders], note=current.note | note, number=current.number + 1)
-        self._folder.create(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)).encode())
+        name, folders, writes = f"{version.number:08d}", set(version.folders), set(version.writes)
+        dropped = (folder for folder in current.folders if folder not in folders)
+        retired = (folder if (write := folder.partition("/")[0]) in writes else write for folder in dropped)
+        moves = {folder: f"_retired/{name}/{folder}" for folder in retired}
+        version = replace(version, moves=moves | {f"_drafts/{write}": write for write in draft.writes})
+        self._folder.create(f"_versions/{name}.json", json.dumps(asdict(version)).encode())
+        self._adopt(version)
+
+    def _adopt(self, version: Version) -> None:
+        for name, new_name in version.moves.items():
+            self._folder.move(name, new_name)
         self.version = version
 
     def replace(self, rows: DataFrame, **note) -> None:
         """Publish rows in place of the whole table."""
         self.publish(self.draft(rows), **note)
 
-    def append(self, rows: DataFrame, **note) -> None:
-        """Publish rows beside those already there."""
-        self.publish(self.draft(rows), self.version.folders, **note)
-
-    def replace_partitions(self, old: Version, rows: DataFrame) -> None:
+    def replace_partitions(self, old: Version, rows: DataFrame, **note) -> None:
         """Publish rows in place of some partitions, even if that empties them. All other files stay as they are."""
-        replaced = set(old.folders)
-        self.publish(self.draft(rows), [folder for folder in self.version.folders if folder not in replaced])
+        self.publish(self.draft(rows), self._besides(old), **note)
+
+    def _besides(self, part: Version) -> list[str]:
+        excluded = set(part.folders)
+        return [folder for folder in self.version.folders if folder not in excluded]
 
     def unused_folders(self) -> list[str]:
-        """The paths of writes of which the current version uses nothing: replaced, stopped or still under way."""
-        used = {folder.partition("/")[0] for folder in self.version.folders}
-        writes = (name for name in self._folder.names("") if name.startswith("write="))
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        """The paths of what has been replaced, and of drafts that were stopped or are still under way."""
+        return [f"{self.path}/{area}/{name}" for area in ("_retired", "_drafts") for name in self._folder.names(area)]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table."""
         return "batch_id" in self.version.note and batch_id <= self.version.note["batch_id"]
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a stream's batch once, however often it is replayed."""
-        if not self.has_batch(batch_id):
-            self.append(rows, batch_id=batch_id)
+        """Append a stream's batch once, however often it is replayed.
+
+        Writes are merged as the digits of a counter carry over. Both the number of folders and the number of times
+        that a row is rewritten then grow only with the logarithm of the number of batches.
+        """
+        if self.has_batch(batch_id):
+            return
+        draft = self.draft(rows)
+        levels = self.version.note.get("levels", []) + [0] * len(draft.writes)
+        self.publish(draft, self.version.folders, batch_id=batch_id, levels=levels)
+        while len(levels) >= _MERGED_AT_ONCE and levels[-_MERGED_AT_ONCE] == levels[-1]:
+            count = levels.count(levels[-1])
+            latest = self.version.partitions("write", (name.partition("=")[2] for name in self.version.writes[-count:]))
+            levels = [*levels[:-count], levels[-1] + 1]
+            merged = self._write(self.read(latest).hint("rebalance", *self._partition_by))
+            self.publish(merged, self._besides(latest), levels=levels)
 
 
 class ScreenedTable(PublishedTable):

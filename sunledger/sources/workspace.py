@@ -45,22 +45,23 @@ def job_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the table is
-    compressed, can be read column by column, and tells the planner its true size.
+    compressed, can be read column by column, and tells the planner its true size. With `partition_by`, a filter on
+    that column reads only the matching folders.
     """
-    return _stage(rows, _releases.get())
+    return _stage(rows, _releases.get(), partition_by)
 
 
-def _stage(rows: DataFrame, releases: ExitStack | None) -> DataFrame:
+def _stage(rows: DataFrame, releases: ExitStack | None, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = job_folder(spark, None, "stage")
     folder = Folder(spark, path)
     if releases:
         releases.callback(folder.remove)
-    rows.write.parquet(path)
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(path)
     _staged[staged] = folder
     return staged

@@ -34,6 +34,7 @@ def strained(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ansi.enabled": "false",
         "spark.sql.caseSensitive": "true",
         "spark.sql.session.timeZone": "America/Santiago",

@@ -14,7 +14,8 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sunledger.crosscheck import crosscheck_sql
 from sunledger.sources.published import PublishedTable
@@ -76,7 +77,16 @@ def expected(source: str, name: str) -> pd.DataFrame:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Collected rows in a fixed order, with dates, times and decimals as text."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    return _in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def assert_rows(collected: list[tuple], wanted: list[tuple]) -> None:
+    """The same bag of rows, with dates, times and decimals given as text. Doubles may differ in their last digits."""
+    close = [[pytest.approx(value) if isinstance(value, float) else value for value in row] for row in _in_order(wanted)]
+    assert _in_order(collected) == list(map(tuple, close))
+
+
+def _in_order(rows: list[tuple]) -> list[tuple]:
     spelled = (tuple(str(value) if isinstance(value, date | Decimal) else value for value in row) for row in rows)
     return sorted(spelled, key=lambda row: [(value is not None, value) for value in row])
 
@@ -94,6 +104,24 @@ def assert_matches_sql(frame: DataFrame, source: str, name: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(source, crosscheck_sql(name)))
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that any thread stages or stores meanwhile."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(plan_text(frame))
+        open_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -7,19 +7,29 @@ from pathlib import Path
 
 import pytest
 
-from sunledger.columns import CURRENT_DETAIL, DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION, RECEIVED, TARIFF
+from sunledger.columns import CURRENT_DETAIL, DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION, RECEIVED, TARIFF, UNIT
 from sunledger.crosscheck import crosscheck_sql
+from sunledger.operators.reports import REPORT_TABLES
 from sunledger.plans.intake.deliveries import read_report_documents
 from sunledger.plans.reports.documents import export_plant_reports, plant_report, requested_reports
 from sunledger.plans.reports.exports import statement_json_lines
-from sunledger.sources.documents import PLANT_HEADER, REQUEST_HEADER, DocumentTable
+from sunledger.sources.documents import BUCKETS, PLANT_HEADER, REQUEST_HEADER, DocumentTable
 from sunledger.sources.published import PublishedTable
-from tests.support import assert_matches_sql, assert_same_table, expected, rows_of, run_sql
+from sunledger.sources.tables import load_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_table,
+    expected,
+    rows_of,
+    run_sql,
+    stop_before_publishing,
+)
 
 
 def stored_lines(spark, folder: Path) -> list[str]:
-    files = (file for name in PublishedTable(spark, folder).version.folders for file in (folder / name).glob("part-*"))
-    return [line.decode() for file in files for line in file.read_bytes().splitlines()]
+    """What a reader that knows nothing of this library finds in a folder."""
+    return [row.value for row in spark.read.text(str(folder)).collect()]
 
 
 def test_the_report_holds_both_sections_and_a_rerun_replaces_it(spark, golden_source, tmp_path):
@@ -40,11 +50,6 @@ def test_the_report_holds_both_sections_and_a_rerun_replaces_it(spark, golden_so
     )
 
 
-def test_a_scope_too_large_for_one_document_is_refused(spark, golden_source):
-    with pytest.raises(ValueError, match="too many for one document"):
-        plant_report(spark, golden_source, plant_name=None, installations=None, max_records=5)
-
-
 def test_requested_reports_can_be_found_by_id(spark, golden_source, tmp_path):
     requested_reports(spark, golden_source, tmp_path)
     reports = requested_reports(spark, golden_source, tmp_path)
@@ -53,15 +58,24 @@ def test_requested_reports_can_be_found_by_id(spark, golden_source, tmp_path):
 
     table = DocumentTable(spark, tmp_path / "reports", REQUEST_HEADER)
     assert rows_of(table.find(2), "report_json") == [("{}",)]
-    assert [Path(file).parent.name for file in table.find(2500).inputFiles()] == ["ids_from=2000"]
+    assert len(table.find(2500).inputFiles()) == 1 < len(table.documents().inputFiles())
     assert table.find(999).isEmpty()
 
 
-def test_a_request_too_large_for_one_document_comes_whole_in_parts(spark, golden_source):
-    parts = requested_reports(spark, golden_source, max_records=2).where("request_id = 1").collect()
-    records = [record for part in parts for record in json.loads(part.report_json).get(DETAIL_SECTION, [])]
-    assert len(parts) > 1
-    assert sorted(record[RECEIVED] for record in records) == [0, 800, 1000, 1244]
+def test_sparse_ids_share_a_bounded_number_of_folders(spark, tmp_path):
+    table = DocumentTable(spark, tmp_path, PLANT_HEADER)
+    table.replace(spark.range(-150, 150).selectExpr("id * 1024000 AS id_tbl_usina", "1 AS part", "'{}' AS report_json"))
+    assert len(table.version.folders) == BUCKETS
+    assert rows_of(table.find(-1024000)) == [(-1024000, 1, "{}")]
+
+
+def test_a_report_of_over_half_a_million_records_is_one_whole_document(spark, golden_source):
+    records = 500_001
+    generation = spark.range(records).selectExpr(f"'9001' AS {UNIT}", "NULL AS mes_ano", "NULL AS fora_ponta_kwh")
+    source = vars(load_tables(spark, golden_source, *REPORT_TABLES, "report_requests")) | {"generation": generation}
+    requested = requested_reports(spark, source).drop("report_json")
+    assert rows_of(requested) == [(1, 4, records, 3044), (2, 0, 0, 0), (2500, 1, 0, 2)]
+    assert rows_of(plant_report(spark, source, generating_unit="9001"), "generation_records") == [(records,)]
 
 
 def test_large_plants_are_exported_in_bounded_parts_that_hold_each_record_once(spark, odd_source, tmp_path):
@@ -80,7 +94,10 @@ def test_large_plants_are_exported_in_bounded_parts_that_hold_each_record_once(s
     assert DocumentTable(spark, tmp_path / "reports", PLANT_HEADER).find(1).count() > 5
 
 
-def test_json_lines_on_disk_are_the_returned_records(spark, odd_source, tmp_path):
+def test_json_lines_on_disk_are_the_returned_records_after_a_rerun_and_a_stop(spark, odd_source, tmp_path):
+    statement_json_lines(spark, odd_source, tmp_path)
+    with stop_before_publishing("lines"), pytest.raises(Stopped):
+        statement_json_lines(spark, odd_source, tmp_path)
     records = statement_json_lines(spark, odd_source, tmp_path)
     lines = stored_lines(spark, tmp_path / "lines")
     assert sorted(lines) == sorted(row.record_json for row in records.collect())

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -9,12 +10,13 @@ import pytest
 from sunledger.columns import FEE, KWH, NOMINAL_DISCOUNT, PLAN
 from sunledger.plans.intake.source_tables import load_source_tables
 from sunledger.session import stream_session
+from sunledger.sources.folders import Folder
 from sunledger.sources.published import PublishedTable
 from sunledger.sources.schemas import SCHEMAS, SchemaMismatch
 from sunledger.sources.tables import load_table
 from sunledger.sources.workspace import shared_folder, stage, temporary_stages
 from tests.sample_tables import GOLDEN
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 
 def test_columns_match_in_any_case_and_order_and_narrow_types_widen(spark):
@@ -56,16 +58,35 @@ def test_readers_see_only_what_is_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(2), loaded="first")
-    opened_earlier = table.read()
 
     draft = table.draft(spark.range(5, 6))
     assert rows_of(PublishedTable(spark, tmp_path).read()) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "id") == [(0,), (1,)]
     table.publish(draft)
     reopened = PublishedTable(spark, tmp_path)
     assert (rows_of(reopened.read()), reopened.version.note) == ([(5,)], {"loaded": "first"})
-    assert rows_of(opened_earlier) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "id") == [(5,)]
     (replaced,) = reopened.unused_folders()
-    assert all(replaced in file for file in opened_earlier.inputFiles())
+    assert rows_of(spark.read.parquet(replaced), "id") == [(0,), (1,)]
+
+
+def test_opening_a_table_finishes_a_publication_that_was_stopped(spark, tmp_path):
+    table = PublishedTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    with patch.object(Folder, "move", side_effect=Stopped), pytest.raises(Stopped):
+        table.replace(spark.range(5, 6))
+    assert rows_of(PublishedTable(spark, tmp_path).read()) == rows_of(spark.read.parquet(str(tmp_path)), "id") == [(5,)]
+
+
+def test_appended_batches_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunledger.sources.published._MERGED_AT_ONCE", 2)
+    table, writes = PublishedTable(spark, tmp_path, ["part"]), []
+    for batch_id in range(6):
+        table.append_batch(spark.range(batch_id).selectExpr("id % 2 AS part", "id"), batch_id)
+        writes.append(len(table.version.writes))
+    assert writes == [0, 1, 1, 2, 1, 2]
+    wanted = sorted((number % 2, number) for batch_id in range(6) for number in range(batch_id))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path)), "part", "id") == wanted
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -80,7 +101,7 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, tmp_pat
     table = PublishedTable(spark, tmp_path / "a table", ["part"])
     table.replace(spark.range(3).selectExpr("id AS part", "'old' AS text"))
     table.replace_partitions(table.version.partitions("part", [0, 1]), spark.sql("SELECT 1L AS part, 'new' AS text"))
-    assert rows_of(table.read()) == [(1, "new"), (2, "old")]
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path), "part", "text") == [(1, "new"), (2, "old")]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
