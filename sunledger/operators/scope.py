@@ -1,9 +1,9 @@
 """Narrowing the tables to the part that a report is about. `None` turns a filter off."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.columns import PLAN, READ_INSTALLATION
@@ -16,6 +16,8 @@ from sunledger.sources.workspace import stage
 
 # Keys are broadcast as hashes of 8 bytes.
 MAX_PRUNING_KEYS = 1_000_000
+BUCKET = "bucket"
+BUCKETS = 32
 
 # For each table, its column and the subscriber's column that it matches.
 _REACHED_FROM_SUBSCRIBERS = {
@@ -89,6 +91,24 @@ def prune(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_key"), "left_semi")
 
 
+def bucket_of(key: str) -> Column:
+    """The folder, of a fixed number, in which the rows with a key are stored."""
+    return F.pmod(F.hash(key), F.lit(BUCKETS))
+
+
+def touched_buckets(keys: DataFrame) -> list[int]:
+    """The buckets of the keys in a table of one column."""
+    return [bucket for (bucket,) in keys.select(bucket_of(*keys.columns)).distinct().collect()]
+
+
+def bucketed(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare a table for many lookups. The result takes keys and gives at least the rows that have one of them."""
+    if fits_one_task(rows):
+        return lambda keys: rows
+    stored = stage(rows.withColumn(BUCKET, bucket_of(key)), partition_by=BUCKET)
+    return lambda keys: stored.where(F.col(BUCKET).isin(touched_buckets(keys))).drop(BUCKET)
+
+
 def tables_in(tables: Tables, scope: Scope) -> Tables:
     """The tables of a statement, narrowed to a scope.
 

@@ -3,6 +3,10 @@
 A change may be delivered again at any time, so there is no watermark, and the state keeps each change's id.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,6 @@ from sunledger.sources.workspace import job_folder
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
 from sunledger.streaming.tables import KeyedTable
 
-_LANES = 256
-
 
 def stream_reading_changes(
     spark: SparkSession, source: Source, output: str | None = None, *, feed: Feed = REPLAY
@@ -69,6 +71,11 @@ def stream_change_activity(
 
 
 def _once_each(changes: DataFrame) -> DataFrame:
-    """Drop redeliveries. A stream does not do so on the map side, so a flood of copies is first thinned in lanes."""
-    lanes = changes.withColumn("lane", F.spark_partition_id() % _LANES)
-    return lanes.dropDuplicates(["change_id", "lane"]).drop("lane").dropDuplicates(["change_id"])
+    """Drop redeliveries. A stream does not do so on the map side, so each task first thins out its own copies."""
+
+    # A nested function is sent to executors by value, so they need not have this package installed.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(thin, changes.schema).dropDuplicates(["change_id"])

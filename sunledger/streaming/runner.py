@@ -15,6 +15,7 @@ from sunledger.sources.deliveries import ANY_FILE_AGE
 from sunledger.sources.published import PublishedTable, no_rows
 from sunledger.sources.schemas import SCHEMAS, ddl
 from sunledger.sources.tables import Source, load_table
+from sunledger.sources.workspace import temporary_stages
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -58,7 +59,7 @@ class Feed:
             history.replace(load_table(spark, name, source).withColumn("batch", batch))
         if not history.version.folders:
             return f"{path}/write=*", 0
-        return f"{path}/{history.version.folders[0].partition('/')[0]}", len(history.read().inputFiles())
+        return f"{path}/{history.version.writes[0]}", len(history.read().inputFiles())
 
 
 REPLAY = Feed(replay_batches=3)
@@ -73,6 +74,11 @@ class Sink:
     store: Callable[[DataFrame, int], None]
     mode: Literal["append", "update"] = "append"
 
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, and leave none of its intermediate tables behind."""
+        with temporary_stages():
+            self.store(rows, batch_id)
+
 
 def run_streams(job_folder: str, *sinks: Sink, every: str | None = None) -> None:
     """Run sinks side by side from their checkpoints, until their input is used up or one of them fails."""
@@ -80,7 +86,7 @@ def run_streams(job_folder: str, *sinks: Sink, every: str | None = None) -> None
     with ExitStack() as running:
         queries = []
         for sink in sinks:
-            writer = sink.rows.writeStream.foreachBatch(sink.store).outputMode(sink.mode).trigger(**trigger)
+            writer = sink.rows.writeStream.foreachBatch(sink.take).outputMode(sink.mode).trigger(**trigger)
             queries.append(writer.start(checkpointLocation=f"{job_folder}/checkpoints/{sink.name}"))
             running.callback(queries[-1].stop)
         unfinished = queries
@@ -89,4 +95,4 @@ def run_streams(job_folder: str, *sinks: Sink, every: str | None = None) -> None
     for sink, query in zip(sinks, queries, strict=True):
         if not any(progress.numInputRows for progress in query.recentProgress):
             # A feed without rows still leaves an empty table to read.
-            sink.store(no_rows(sink.rows.sparkSession, sink.rows.schema), _BEFORE_FIRST_BATCH)
+            sink.take(no_rows(sink.rows.sparkSession, sink.rows.schema), _BEFORE_FIRST_BATCH)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.columns import KWH_TEXTS, READ_INSTALLATION
+from sunledger.columns import KWH_TEXTS, READ_INSTALLATION, UNIT
 from sunledger.operators.reports import REPORT_TABLES, request_documents, with_report_totals
-from sunledger.operators.scope import prune
+from sunledger.operators.scope import bucketed, prune
 from sunledger.operators.statement import SUBSCRIPTION_TABLES, for_storage, price_readings, subscriptions
 from sunledger.sources.documents import REQUEST_HEADER, DocumentTable
 from sunledger.sources.published import ScreenedTable
-from sunledger.sources.tables import Source, load_tables
-from sunledger.sources.workspace import job_folder, stage, temporary_stages
+from sunledger.sources.tables import Source, Tables, load_tables
+from sunledger.sources.workspace import job_folder, stage
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
 
 
@@ -36,17 +36,25 @@ def stream_statement(
 def stream_report_requests(
     spark: SparkSession, source: Source, output: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
-    """Deliver exactly one plant report to `<output>/reports` for each request that arrives."""
+    """Deliver exactly one plant report to `<output>/reports` for each request that arrives.
+
+    Readings and generation are put in buckets once, when the job starts, and a batch reads only those it needs.
+    """
     tables = load_tables(spark, source, *REPORT_TABLES)
     folder = job_folder(spark, output, "stream_report_requests")
     table = DocumentTable(spark, f"{folder}/reports", REQUEST_HEADER)
     subscribed = stage(subscriptions(tables))
+    readings, generation = bucketed(tables.readings, READ_INSTALLATION), bucketed(tables.generation, UNIT)
 
     def deliver(requests: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            with temporary_stages():
-                table.append_batch(request_documents(requests, subscribed, tables), batch_id)
+            needed = Tables(
+                readings=readings(requests.selectExpr("explode(installations) AS instalacao")),
+                generation=generation(requests.select(UNIT)),
+                tariffs=tables.tariffs,
+            )
+            table.append_batch(request_documents(requests, subscribed, needed), batch_id)
 
     requests = feed.open(spark, "report_requests", source, folder)
     run_streams(folder, Sink("reports", requests, deliver), every=feed.every)
-    return with_report_totals(table.documents().drop("part"))
+    return with_report_totals(table.documents())

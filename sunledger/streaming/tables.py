@@ -1,17 +1,18 @@
 """Tables with one row per key that a stream keeps up to date.
 
 Late rows touch every month, so rewriting what a batch touches would rewrite the whole table each time. A
-batch is appended instead, and readers get the rows merged by key. Every so many batches, the merged rows
-replace the appended ones.
+batch is appended instead, and readers get the rows merged by key. Rows lie in buckets by their first key column,
+so a lookup reads only its keys' buckets. Once a bucket has so many appended batches, the merged rows replace them.
 """
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators.scope import prune
+from sunledger.operators.scope import BUCKET, bucket_of, prune, touched_buckets
 from sunledger.sources.published import PublishedTable
 
 DELETED = "_deleted"
@@ -19,7 +20,7 @@ DELETED = "_deleted"
 
 class _LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
-        self._table = PublishedTable(spark, path)
+        self._table = PublishedTable(spark, path, [BUCKET])
         self._keys = list(keys)
         self._compact_after = compact_after
 
@@ -29,21 +30,24 @@ class _LiveTable(ABC):
         return self._table.exists
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match `among`, which lists values of one key column."""
-        rows = self._table.read()
-        if among is not None:
-            (key,) = among.columns
-            rows = prune(rows, key, among).join(among, key, "left_semi")
-        return self._merge(rows)
+        """The current rows: all, or those that match `among`, which lists values of the first key column."""
+        if among is None:
+            return self._merge(self._table.read().drop(BUCKET))
+        rows = self._table.read(self._table.version.partitions(BUCKET, touched_buckets(among))).drop(BUCKET)
+        return self._merge(prune(rows, self._keys[0], among).join(among, self._keys[0], "left_semi"))
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         if self._table.has_batch(batch_id):
             # A replayed batch still has to be computed, or Spark would not save the state behind it.
             rows.write.save(format="noop", mode="append")
-        elif len(self._table.version.folders) < self._compact_after:
-            self._table.append(rows, batch_id=batch_id)
-        else:
-            self._table.replace(self._merge(rows.unionByName(self._table.read())), batch_id=batch_id)
+            return
+        version = self._table.version
+        batches = Counter(folder.rpartition("=")[2] for folder in version.folders)
+        crowded = version.partitions(BUCKET, (name for name, count in batches.items() if count >= self._compact_after))
+        if crowded.folders:
+            rows = rows.unionByName(self._merge(self._table.read(crowded).drop(BUCKET)))
+        rows = rows.withColumn(BUCKET, bucket_of(self._keys[0])).hint("rebalance", BUCKET)
+        self._table.replace_partitions(crowded, rows, batch_id=batch_id)
 
     def _values(self, rows: DataFrame) -> list[str]:
         return [column for column in rows.columns if column not in self._keys]
@@ -62,7 +66,7 @@ class KeyedTable(_LiveTable):
         self._store(rows.withColumns({DELETED: deleted, "_batch": F.lit(batch_id).cast("bigint")}), batch_id)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match `among`, which lists values of one key column."""
+        """The current rows: all, or those that match `among`, which lists values of the first key column."""
         return super().read(among).drop(DELETED, "_batch")
 
     def _merge(self, rows: DataFrame) -> DataFrame:

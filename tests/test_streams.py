@@ -1,5 +1,6 @@
 """Stream jobs through restarts, replayed batches and late rows."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from sunledger.catalog import jobs
 from sunledger.columns import QUARANTINE_REASON
 from sunledger.crosscheck import crosscheck_sql
+from sunledger.operators.scope import BUCKETS, bucketed
 from sunledger.sources.published import PublishedTable, ScreenedTable
 from sunledger.streaming.corrections import stream_reading_changes
 from sunledger.streaming.energy import stream_shortfall_alerts
@@ -20,6 +22,7 @@ from tests.sample_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_table,
+    plan_text,
     rows_of,
     run_sql,
     stop_before_publishing,
@@ -141,7 +144,25 @@ def test_compaction_keeps_the_latest_rows_and_forgets_deleted_keys(spark, tmp_pa
     for batch_id, rows in enumerate(batches):
         table.upsert(spark.sql(f"VALUES {rows} AS batch(key, value, {DELETED})"), batch_id)
     assert rows_of(table.read()) == [(1, "d"), (2, "c"), (3, "b")]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert len(table.read(spark.sql("SELECT 1 AS key")).inputFiles()) <= 2
+    assert ("a",) not in rows_of(spark.read.parquet(str(tmp_path)).where("key = 1"), "value")
+
+
+def test_a_batch_with_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table, one_key = RunningTotals(spark, tmp_path, ["id"], compact_after=2), spark.range(7, 8)
+    table.add(spark.range(500).selectExpr("id", "1L AS kwh"), 0)
+    before = set(table.read().inputFiles())
+    assert len(table.read(one_key).inputFiles()) == 1 < len(before) == BUCKETS
+    for batch_id in (1, 2, 3):
+        table.add(one_key.selectExpr("id", "1L AS kwh"), batch_id)
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert (rows_of(table.read(one_key)), table.read().count()) == ([(7, 4)], 500)
+
+
+def test_a_bucketed_lookup_reads_only_the_buckets_of_its_keys(strained):
+    found = bucketed(strained.range(500), "id")(strained.range(7, 8))
+    assert (7,) in rows_of(found) and found.count() < 40
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", plan_text(found))
 
 
 def test_running_totals_count_each_batch_once(spark, tmp_path):
