@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.ordering import OrderedGroups, before
-from sunledger.operators.skew import spread_join
+from sunledger.operators.skew import hot_keys, is_hot, rereadable, spread_join
 from sunledger.sources.workspace import stage
 
 JSON_OPTIONS = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
@@ -55,11 +55,21 @@ def nest_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def nest_pages(rows: DataFrame, name: str, by: Sequence[str], page_size: int) -> DataFrame:
-    """Fold groups of any size into numbered pages of records, ordered by their columns from left to right."""
-    order = [column for column in rows.columns if column not in by]
-    numbered = OrderedGroups.of(rows, by, order).running(position=before("sum", "1")).rows
-    paged = numbered.selectExpr(*rows.columns, f"int(position DIV {page_size:d} + 1) AS page_no")
-    return nest_rows(paged, name, [*by, "page_no"])
+    """Fold groups of any size into numbered pages of records, ordered by their columns from left to right.
+
+    A group that one task can take is numbered and folded after a single shuffle. Only larger ones are sliced.
+    """
+
+    def paged(numbered: DataFrame) -> DataFrame:
+        pages = numbered.selectExpr(*rows.columns, f"int(position DIV {page_size:d} + 1) AS page_no")
+        return nest_rows(pages, name, [*by, "page_no"])
+
+    rows, order = rereadable(rows), [column for column in rows.columns if column not in by]
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
+    if not (hot := hot_keys(rows, by)):
+        return paged(rows.withColumn("position", position))
+    sliced = OrderedGroups.of(rows.where(is_hot(by, hot)), by, order).running(position=before("sum", "1"))
+    return paged(rows.where(~is_hot(by, hot)).withColumn("position", position)).union(paged(sliced.rows))
 
 
 def json_document(

@@ -55,7 +55,8 @@ def linked_plants(plant_links: DataFrame, plants: DataFrame) -> DataFrame:
 
 def attach_plants(subscribers: DataFrame, plant_links: DataFrame, plants: DataFrame) -> DataFrame:
     """Repeat each subscriber for each of their links, with the plant's id, name and utility."""
-    return spread_join(linked_plants(plant_links, plants), subscribers, "id_beneficiario")
+    holders = plant_links.selectExpr("tbl_beneficiario_id_beneficiario AS id_beneficiario")
+    return spread_join(linked_plants(plant_links, plants), subscribers, "id_beneficiario", like=holders)
 
 
 def semester_tariffs(tariffs: DataFrame) -> DataFrame:

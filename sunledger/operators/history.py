@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.columns import PLAN, TERMS
-from sunledger.functions.periods import month_start
+from sunledger.functions.periods import month_number, month_start
 from sunledger.operators.ordering import OrderedGroups, after, before, through
 
 _TERMS = ", ".join(TERMS)
@@ -50,24 +50,30 @@ def attach_month_history(plans: DataFrame, latest: DataFrame) -> DataFrame:
     return plans.join(calendars, PLAN, "left")
 
 
+def fill_months_forward(plans: DataFrame) -> DataFrame:
+    """Add `in_force` to `attach_month_history`: for each month from the first save to the last, which entry holds."""
+    months = "map_keys(saved_terms)"
+    lasting = f"coalesce(int(months_between(get({months}, entry + 1), month)), 1)"
+    stretches = f"transform({months}, (month, entry) -> array_repeat(entry, {lasting}))"
+    return plans.withColumn("in_force", F.flatten(F.expr(stretches)))
+
+
 def resolve_plan_terms(rows: DataFrame, date_column: str = "mes_ano", *, as_of: bool = False) -> DataFrame:
     """Replace each current term by the one saved in the row's month, where there is one that is not null.
 
-    With `as_of`, the latest saved month up to the row's own counts instead. `has_history` says whether such
-    a month was found.
+    With `as_of`, which needs `fill_months_forward`, the latest saved month up to the row's own counts instead.
+    `has_history` says whether such a month was found.
     """
-    saved = f"saved_terms[trunc({date_column}, 'month')]"
+    saved = F.expr(f"saved_terms[trunc({date_column}, 'month')]")
     if as_of:
-        # Sort the month's end in among the saved months and take the one before it; arrays that cannot hold
-        # null sort faster. A lambda would be plainer, but would take the whole join out of generated code.
-        month_end = f"coalesce(last_day({date_column}), DATE'0001-01-01')"
-        place = f"array_position(sort_array(array_append(map_keys(saved_terms), {month_end})), {month_end})"
-        saved = f"coalesce({saved}, get(map_values(saved_terms), int({place}) - 2))"
+        elapsed = month_number(date_column) - month_number("get(map_keys(saved_terms), 0)")
+        entry = F.get("in_force", F.least(F.coalesce(elapsed, F.lit(-1)), F.array_size("in_force") - 1))
+        saved = F.get(F.map_values("saved_terms"), entry)
     resolved = {term: F.expr(f"coalesce(saved.{term}, {term})") for term in TERMS}
     return (
-        rows.withColumn("saved", F.expr(saved))
+        rows.withColumn("saved", saved)
         .withColumns({**resolved, "has_history": F.expr("saved IS NOT NULL")})
-        .drop("saved", "saved_terms")
+        .drop("saved", "saved_terms", "in_force")
     )
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.skew import with_group_totals
-from sunledger.sources.workspace import stage
+from sunledger.sources.workspace import keeps_only_result, release, stage
 
 _PACKED = "market bigint, id bigint, size bigint, is_bin boolean, placed boolean, bin bigint"
 
 
+@keeps_only_result
 def pack(items: DataFrame, bins: DataFrame, block_size: int = 50_000) -> DataFrame:
     """The `id` and the `bin` of each item that found room. The same input gives the same placement.
 
@@ -34,6 +35,7 @@ def pack(items: DataFrame, bins: DataFrame, block_size: int = 50_000) -> DataFra
             break
         blocks = _deal(open_entries, block_size, seed).groupBy("market", "block")
         packed = stage(blocks.applyInPandas(_block_packer(), _PACKED))
+        release(open_entries)
         placements.append(packed.where("placed").select("id", "bin"))
         open_entries = packed.where("NOT placed").groupBy("market", "id", "is_bin").agg(F.expr("sum(size) AS size"))
     return reduce(DataFrame.union, placements)

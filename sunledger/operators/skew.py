@@ -74,18 +74,19 @@ def spread_join(
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise ValueError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
     if like is None:
-        like = left = _rereadable(left)
+        like = left = rereadable(left)
+    hot_left, hot_right = hot_keys(like, keys), {}
     if both:
-        right = _rereadable(right)
-    hot_left = hot_keys(like, keys)
-    hot_right = hot_keys(right, keys) if both else {}
+        right = rereadable(right)
+        # Each row of a piece may find many partners, so the pieces are cut finer.
+        hot_left, hot_right = ({key: 2 * hot[key] for key in hot} for hot in (hot_left, hot_keys(right, keys)))
     salts = []
     if hot_left:
         salts.append("_left_piece")
-        left, right = _salt(left, right, _pieces(keys, hot_left), salts[-1])
+        left, right = _salt(left, right, keys, hot_left, salts[-1])
     if hot_right:
         salts.append("_right_piece")
-        right, left = _salt(right, left, _pieces(keys, hot_right), salts[-1])
+        right, left = _salt(right, left, keys, hot_right, salts[-1])
     joined = left.join(right, keys + salts, how)
     return joined.drop(*salts) if salts else joined
 
@@ -97,23 +98,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return spread_join(rows, lookup, on, how)
 
 
-def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group to the row. The key must not be null.
+def with_group_totals(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row. The keys must not be null.
 
     Evenly spread groups take one window. If a group is hot, the aggregates are combined on the map side and
     joined back instead, so that its rows never meet in one task.
     """
-    rows = _rereadable(rows)
-    hot = hot_keys(rows, [key])
+    rows = rereadable(rows)
+    hot = hot_keys(rows, keys)
     if not hot:
-        group = Window.partitionBy(key)
+        group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    summary = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    split, copied = _salt(rows, summary, _pieces([key], hot), "_piece")
-    return split.join(copied, [key, "_piece"]).select(*rows.columns, *totals)
+    summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    split, copied = _salt(rows, summary, keys, hot, "_piece")
+    return split.join(copied, [*keys, "_piece"]).select(*rows.columns, *totals)
 
 
-def _rereadable(rows: DataFrame) -> DataFrame:
+def is_hot(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """Whether a row's key is among those that `hot_keys` found, which must not be none."""
+    return _pieces(keys, hot) > 1
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: staged, unless they are few or merely scanned."""
     return rows if fits_one_task(rows) or is_plain_scan(rows) else stage(rows)
 
 
@@ -125,11 +132,15 @@ def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.expr(f"IF({key} IN ({hashes}), {pieces}[{key}], 1)")
 
 
-def _salt(split: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple[DataFrame, DataFrame]:
-    # The row's values spread a key that lies in one input partition, and the partition spreads identical rows.
-    # Unlike a random number, both are the same after a retry.
-    values = [split[position] for position, field in enumerate(split.schema) if isinstance(field.dataType, AtomicType)]
+def _salt(
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    # The row's other values spread a key that lies in one input partition, and the partition spreads identical
+    # rows. Unlike a random number, both are the same after a retry.
+    pieces = _pieces(keys, hot)
+    values = [field.name for field in split.schema if isinstance(field.dataType, AtomicType) and field.name not in keys]
+    by_values = F.pmod(F.hash(*values), pieces) if values else 0
     return (
-        split.withColumn(name, F.pmod(F.hash(F.lit(name), F.spark_partition_id(), *values), pieces)),
+        split.withColumn(name, (F.spark_partition_id() + by_values) % pieces),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )

@@ -23,6 +23,7 @@ from sunledger.operators.enrich import (
 from sunledger.operators.history import (
     attach_month_history,
     carry_terms_forward,
+    fill_months_forward,
     latest_plan_per_month,
     resolve_plan_terms,
 )
@@ -50,7 +51,9 @@ def plans_with_history(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) ->
     if pricing is Pricing.CURRENT:
         return tables.plans
     latest = latest_plan_per_month(tables.plan_history)
-    return attach_month_history(tables.plans, carry_terms_forward(latest) if pricing is Pricing.AS_OF else latest)
+    if pricing is Pricing.AS_OF:
+        return fill_months_forward(attach_month_history(tables.plans, carry_terms_forward(latest)))
+    return attach_month_history(tables.plans, latest)
 
 
 def subscriptions(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:

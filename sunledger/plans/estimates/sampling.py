@@ -4,29 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.monthly import VARIANCE_TABLES, partner_months
-from sunledger.operators.sizes import shuffle_partitions
+from sunledger.operators.skew import rereadable
 from sunledger.sources.tables import Source, load_tables
 
 
 def audit_sample(spark: SparkSession, source: Source, *, draws: int = 20, seed: int = 42) -> DataFrame:
     """A repeatable random sample of subscriber-months from each partner and year, with weights.
 
-    Every row gets a ticket from a hash of its key, and the lowest tickets win. They are picked in heats
-    first, so a large partner is counted and drawn from without being gathered in one task.
+    Every row gets a ticket from a hash of its key, and the lowest tickets win. Spark keeps only the leading
+    tickets of each task before it shuffles, so a large partner is never gathered.
     """
-    stratum, order = ["id_parceiros", "ano"], ["ticket", "id_beneficiario", "month_start"]
-    heat, final = Window.partitionBy(*stratum, "heat"), Window.partitionBy(*stratum)
-    finalists = (
-        partner_months(load_tables(spark, source, *VARIANCE_TABLES, "partners"))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "id_beneficiario", "month_start"))
-        .withColumn("heat", F.pmod("ticket", F.lit(shuffle_partitions(spark))))
-        .withColumns({"heat_place": F.row_number().over(heat.orderBy(*order)), "heat_size": F.count("*").over(heat)})
-        .where(F.col("heat_place") <= draws)
-    )
-    stratum_size = F.sum(F.expr("IF(heat_place = 1, heat_size, 0)")).over(final)
+    months = partner_months(load_tables(spark, source, *VARIANCE_TABLES, "partners"))
+    months, stratum = rereadable(months.drop("contracted_kwh", "fee")), ["id_parceiros", "ano"]
+    by_ticket = Window.partitionBy(*stratum).orderBy("ticket", "id_beneficiario", "month_start")
     return (
-        finalists.withColumns({"draw_no": F.row_number().over(final.orderBy(*order)), "stratum_size": stratum_size})
+        months.withColumn("ticket", F.xxhash64(F.lit(seed), "id_beneficiario", "month_start"))
+        .withColumn("draw_no", F.row_number().over(by_ticket))
         .where(F.col("draw_no") <= draws)
+        .join(months.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
         .selectExpr(
             *stratum,
             "draw_no",

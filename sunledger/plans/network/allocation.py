@@ -9,7 +9,7 @@ from sunledger.operators.packing import pack
 from sunledger.operators.skew import spread_join, with_group_totals
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_tables
-from sunledger.sources.workspace import stage
+from sunledger.sources.workspace import keeps_only_result, release, stage
 
 # 100 percent in steps of 0.0001.
 _SHARE_UNITS = 1_000_000
@@ -54,11 +54,8 @@ def balance_shared_quotas(
     )
     shared = links.where("plants > 1").select("id_beneficiario", "id_tbl_usina", "quota_kwh")
     for _ in range(iterations):
-        plants = stage(
-            _split_by_weight(shared, plants)
-            .groupBy("id_tbl_usina", "capacity_kwh", "fixed_kwh")
-            .agg(F.expr("max(weight) * capacity_kwh / (fixed_kwh + sum(allocated_kwh)) AS weight"))
-        )
+        previous, plants = plants, _reweigh(shared, plants)
+        release(previous)
 
     single = links.where("plants = 1").withColumn("allocated_kwh", F.expr("double(quota_kwh)"))
     allocations = single.unionByName(_split_by_weight(shared, plants), allowMissingColumns=True)
@@ -67,6 +64,15 @@ def balance_shared_quotas(
     )
 
 
+@keeps_only_result
+def _reweigh(shared: DataFrame, plants: DataFrame) -> DataFrame:
+    return (
+        _split_by_weight(shared, plants)
+        .groupBy("id_tbl_usina", "capacity_kwh", "fixed_kwh")
+        .agg(F.expr("max(weight) * capacity_kwh / (fixed_kwh + sum(allocated_kwh)) AS weight"))
+    )
+
+
 def _split_by_weight(links: DataFrame, plants: DataFrame) -> DataFrame:
     weighted = with_group_totals(spread_join(links, plants, "id_tbl_usina"), "id_beneficiario", weights=F.sum("weight"))
     return weighted.withColumn("allocated_kwh", F.expr("quota_kwh * (weight / weights)"))

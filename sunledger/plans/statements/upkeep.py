@@ -11,13 +11,14 @@ from sunledger.columns import RECEIVED, STATEMENT, VARIANCE
 from sunledger.functions.periods import semester_label, semester_no
 from sunledger.operators.corrections import apply_changes, untouched_by, upserted_readings
 from sunledger.operators.enrich import semester_tariffs
+from sunledger.operators.skew import lookup_join
 from sunledger.operators.statement import STATEMENT_TABLES, for_storage, price_readings, subscriptions
 from sunledger.plans import defaults
 from sunledger.plans.intake.corrections import by_month, taking_in
 from sunledger.session import concurrently
 from sunledger.sources.published import ScreenedTable, Version
 from sunledger.sources.tables import Source, Tables, load_tables
-from sunledger.sources.workspace import job_folder, stage
+from sunledger.sources.workspace import job_folder, stage, temporary_stages
 
 
 def refresh_statement(
@@ -64,18 +65,19 @@ def backfill_statement(
 
     Each limit is one run, which stops after that many semesters with rows; `None` finishes all. By default a
     pilot of two semesters is followed by the rest. Every run resumes from the ledger, which is published in
-    the same step as each semester's rows.
+    the same step as each semester's rows. The readings are scanned once, and set aside by unfinished semester.
     """
     tables = load_tables(spark, source, *STATEMENT_TABLES)
-    path = f"{job_folder(spark, output, 'backfill_statement')}/statement"
-    subscribed, semesters = stage(subscriptions(tables)), _priceable_semesters(tables)
-    for limit in run_limits:
-        table = ScreenedTable(spark, path, "semestre")
-        _backfill(table, tables, subscribed, semesters, math.inf if limit is None else limit, semesters_at_once)
-
-    table = ScreenedTable(spark, path, "semestre")
-    if not table.exists:
-        table.replace(_priced(tables.readings.limit(0), subscribed, tables), ledger={})
+    table = ScreenedTable(spark, f"{job_folder(spark, output, 'backfill_statement')}/statement", "semestre")
+    with temporary_stages():
+        subscribed, waiting = stage(subscriptions(tables)), _waiting_readings(tables, table)
+        # Only the distinct semesters are fetched, and the calendar bounds them.
+        starts = sorted(waiting.select("semester_start", semester_label("semester_start")).distinct().collect())
+        semesters = {label: waiting.where(F.col("semester_start") == start) for start, label in starts}
+        for limit in run_limits:
+            _backfill(table, tables, subscribed, semesters, math.inf if limit is None else limit, semesters_at_once)
+        if not table.exists:
+            table.replace(_priced(waiting.limit(0), subscribed, tables), ledger={})
     return _control_totals(table)
 
 
@@ -83,21 +85,27 @@ def _priced(readings: DataFrame, subscribed: DataFrame, tables: Tables) -> DataF
     return for_storage(price_readings(readings, subscribed, tables.tariffs))
 
 
-def _priceable_semesters(tables: Tables) -> dict[str, date]:
-    """The label and first day of each semester with both readings and a tariff, oldest first."""
-    read = tables.readings.select(F.year("mes_ano").alias("ano"), semester_no("mes_ano").alias("semester_no"))
-    both = read.distinct().join(semester_tariffs(tables.tariffs), ["ano", "semester_no"], "left_semi")
-    starts = both.selectExpr("make_date(ano, 6 * semester_no - 5, 1) AS start")
-    return dict(sorted(starts.select(semester_label("start"), "start").collect(), key=lambda row: row.start))
+def _waiting_readings(tables: Tables, table: ScreenedTable) -> DataFrame:
+    """The readings of the semesters that have a tariff and are not in the ledger, staged by `semester_start`."""
+    start = F.make_date("ano", 6 * F.col("semester_no") - 5, F.lit(1))
+    priced = semester_tariffs(tables.tariffs).select("ano", "semester_no").distinct()
+    readings = tables.readings.where(~semester_label("mes_ano").isin(list(table.version.note.get("ledger", {}))))
+    dated = readings.withColumns({"ano": F.year("mes_ano"), "semester_no": semester_no("mes_ano")})
+    waiting = lookup_join(dated, priced, priced.columns).select(*readings.columns, start.alias("semester_start"))
+    return stage(waiting, partition_by="semester_start")
 
 
 def _backfill(
-    table: ScreenedTable, tables: Tables, subscribed: DataFrame, semesters: dict[str, date], limit: float, at_once: int
+    table: ScreenedTable,
+    tables: Tables,
+    subscribed: DataFrame,
+    semesters: dict[str, DataFrame],
+    limit: float,
+    at_once: int,
 ) -> None:
     def draft(label: str) -> Version:
-        start = f"DATE'{semesters[label]}'"
-        readings = tables.readings.where(f"mes_ano >= {start} AND mes_ano < add_months({start}, 6)")
-        return table.draft(_priced(readings, subscribed, tables))
+        with temporary_stages():
+            return table.draft(_priced(semesters[label], subscribed, tables))
 
     ledger = table.version.note.get("ledger", {})
     run = max(ledger.values(), default=0) + 1

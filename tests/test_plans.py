@@ -1,17 +1,22 @@
 """The shape of the plans, which decides how the jobs behave at a size that no test can run."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from sunledger.columns import STATEMENT
+from sunledger.operators import skew
 from sunledger.operators.scope import Scope, tables_in
 from sunledger.operators.statement import STATEMENT_TABLES, Pricing, statement
 from sunledger.plans.energy.subscribers import top_shortfalls
+from sunledger.plans.estimates.sampling import audit_sample
 from sunledger.plans.quality.consistency import tariff_coverage
+from sunledger.plans.reports.exports import nest_statement_pages
+from sunledger.plans.statements.upkeep import backfill_statement
 from sunledger.plans.steps.filters import filter_installation_number
 from sunledger.sources.tables import load_tables
-from tests.support import given_tables
+from tests.support import given_tables, plan_text, written_plans
 
 
 @pytest.fixture
@@ -58,15 +63,18 @@ def test_the_generated_join_loop_stays_small_enough_to_compile_quickly(spark, od
 
 
 def test_hot_installations_and_plans_are_salted(strained, odd_source, plan_of):
-    plan = plan_of(statement(load_tables(strained, odd_source, *STATEMENT_TABLES)))
+    with written_plans() as staged:
+        rows = statement(load_tables(strained, odd_source, *STATEMENT_TABLES))
+    plan = "".join([*staged, plan_of(rows)])
     assert re.search(r"hashpartitioning\(instalacao#\d+, _left_piece#\d+, _right_piece#", plan)
     assert re.search(r"hashpartitioning\(id_tbl_plano_assinatura_benef#\d+L, _left_piece#", plan)
 
 
-def test_a_scope_reaches_the_scan_even_below_a_salted_join(strained, odd_source, plan_of):
+def test_a_scope_reaches_the_scan_even_below_a_salted_join(strained, odd_source):
     scope = Scope("UFV_TALVORIM", ["700101", "500500"], 2023)
-    scoped = statement(tables_in(load_tables(strained, odd_source, *STATEMENT_TABLES), scope))
-    scan = scan_of_readings(plan_of(scoped, "formatted"))
+    with written_plans() as plans:
+        plans.append(plan_text(statement(tables_in(load_tables(strained, odd_source, *STATEMENT_TABLES), scope))))
+    (scan,) = (line for plan in plans for line in plan.splitlines() if "/readings.parquet" in line)
     assert "In(numero_instalacao_beneficiario, [500500,700101])" in scan
     assert "GreaterThanOrEqual(mes_ano,2023-01-01)" in scan
 
@@ -91,3 +99,21 @@ def test_unused_texts_are_not_read(strained, odd_source, plan_of):
 
 def test_top_places_are_cut_before_the_shuffle(spark, odd_source, plan_of):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(top_shortfalls(spark, odd_source)))
+
+
+def test_losing_tickets_of_the_sample_are_cut_before_the_shuffle(spark, odd_source, plan_of):
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(audit_sample(spark, odd_source)))
+
+
+def test_no_search_for_hot_keys_repeats_a_join(strained, odd_source):
+    with patch.object(skew, "hot_keys", wraps=skew.hot_keys) as search:
+        statement(load_tables(strained, odd_source, *STATEMENT_TABLES))
+    assert search.called
+    assert not [call for call in search.call_args_list if re.search("Join|Aggregate", plan_text(call.args[0]))]
+
+
+@pytest.mark.parametrize("job", [backfill_statement, nest_statement_pages])
+def test_the_source_readings_are_scanned_once(strained, odd_source, job):
+    with written_plans() as plans:
+        plans.append(plan_text(job(strained, odd_source)))
+    assert "".join(plans).count("/readings.parquet") == 1

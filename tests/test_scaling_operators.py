@@ -55,6 +55,11 @@ def test_a_spread_join_equals_a_plain_one_without_its_large_task(wide, skewed, h
     assert largest_task_share(spread) < 0.2 < 0.3 < largest_task_share(plain)
 
 
+def test_a_hot_key_that_lies_in_one_input_partition_is_spread(wide):
+    clustered = wide.range(0, 3000, 1, 3).selectExpr("IF(id < 1000, 0, id) AS key", "id")
+    assert largest_task_share(spread_join(clustered, wide.range(3000).toDF("key"), "key")) < 0.2
+
+
 def test_both_sides_of_an_inner_join_can_be_hot(wide, skewed):
     key = "CASE WHEN id % 250 = 0 THEN 0 WHEN id % 2 = 0 THEN 1 ELSE id END AS key"
     other = wide.range(0, 3000, 1, 16).selectExpr(key)
