@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.operators.enrich import attach_plan, attach_plants, attach_quota
 from sunledger.operators.monthly import plant_month_generation
 from sunledger.operators.scope import filter_year
+from sunledger.operators.skew import with_group_totals
 from sunledger.sources.tables import Tables
 
 QUOTA_TABLES = ("beneficiaries", "plans", "plant_links", "plants", "quota_overrides")
@@ -23,3 +24,12 @@ def quota_links(tables: Tables) -> DataFrame:
     entitled = attach_quota(attach_plan(tables.beneficiaries, tables.plans, "left"), tables.quota_overrides)
     linked = attach_plants(entitled.where("quota_kwh > 0"), tables.plant_links, tables.plants)
     return linked.select("id_beneficiario", "quota_kwh", "id_tbl_usina", "id_concessionaria").distinct()
+
+
+def plant_demand(tables: Tables) -> DataFrame:
+    """The `subscribers` and `contracted_kwh` of the plants that have any. A quota is split equally among its plants."""
+    return (
+        with_group_totals(quota_links(tables), "id_beneficiario", plants=F.count("*"))
+        .groupBy("id_tbl_usina")
+        .agg(F.expr("count(*) AS subscribers"), F.expr("sum(quota_kwh / plants) AS contracted_kwh"))
+    )

@@ -12,6 +12,7 @@ from sunledger.columns import FEE, KWH, READ_INSTALLATION, RECEIVED, UNIT
 from sunledger.functions.periods import month_start
 from sunledger.functions.pricing import variance_from
 from sunledger.functions.texts import whole_kwh
+from sunledger.functions.totals import wide_sum
 from sunledger.operators.cleaning import key_installations, normalize_readings
 from sunledger.operators.enrich import attach_partner, attach_plan, attach_plants, match_summaries
 from sunledger.operators.history import resolve_plan_terms
@@ -36,24 +37,28 @@ def placed_readings(readings: DataFrame) -> DataFrame:
 
 
 def installation_month_energy(readings: DataFrame) -> DataFrame:
-    """The count and the off-peak, peak and total kWh of the readable readings per installation and month."""
+    """The count and the off-peak, peak and total kWh of the readable readings per installation and month.
+
+    A total beyond 64 bits is null.
+    """
     # Unreadable readings are skipped inside the sums: a filter ahead of them would parse every text twice.
     return (
         placed_readings(readings)
         .groupBy(*INSTALLATION_MONTH)
         .agg(
             F.expr(f"count({RECEIVED}) AS reading_count"),
-            F.expr(f"sum(fora_ponta_int) FILTER (WHERE {RECEIVED} IS NOT NULL) AS off_peak_kwh"),
-            F.expr(f"sum(ponta_int) FILTER (WHERE {RECEIVED} IS NOT NULL) AS peak_kwh"),
-            F.expr(f"sum({RECEIVED}) AS total_kwh"),
+            wide_sum(f"IF({RECEIVED} IS NULL, NULL, fora_ponta_int)").alias("off_peak_kwh"),
+            wide_sum(f"IF({RECEIVED} IS NULL, NULL, ponta_int)").alias("peak_kwh"),
+            wide_sum(RECEIVED).alias("total_kwh"),
         )
-        .where("total_kwh IS NOT NULL")
+        .where("reading_count > 0")
     )
 
 
 def monthly_totals(readings: DataFrame) -> DataFrame:
-    """Only `total_kwh` per installation and month."""
-    return installation_month_energy(readings).selectExpr(*INSTALLATION_MONTH, "total_kwh")
+    """Only `total_kwh` per installation and month. A total beyond 64 bits counts as unreadable, as such a text does."""
+    totals = placed_readings(readings).groupBy(*INSTALLATION_MONTH).agg(wide_sum(RECEIVED).alias("total_kwh"))
+    return totals.where("total_kwh IS NOT NULL")
 
 
 def contracts(tables: Tables) -> DataFrame:

@@ -1,5 +1,7 @@
 """How the subscribers of each partner are served."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from sunledger.functions.periods import month_number
 from sunledger.operators.monthly import VARIANCE_TABLES, partner_months
 from sunledger.operators.ordering import values_at
 from sunledger.operators.statement import STATEMENT_TABLES, statement
+from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_tables
-from sunledger.sources.workspace import stage
 
 
 def partner_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,11 +82,12 @@ def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return values_at(ratios, ["id_parceiros", "ano"], "ratio", **positions).withColumnRenamed("n", "subscriber_months")
 
 
-def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_bridge(spark: SparkSession, source: Source, *, closing_month: date = defaults.CLOSING_MONTH) -> DataFrame:
     """How each partner's monthly fees moved: new and returning subscribers, changed fees, and lapses.
 
     A subscriber is billed in a month with a readable reading and a known fee. The opening fees plus the five
-    movements give the closing fees, which open the next month.
+    movements give the closing fees, which open the next month. The bridge ends with `closing_month`, after which
+    a missing reading may merely be late.
     """
     calendar = Window.partitionBy("id_beneficiario").orderBy("month_number")
     neighbours = {
@@ -117,6 +120,4 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
         "closing_fees": "new",
     }
     sums = (F.expr(f"CAST(coalesce(sum({amount}), 0) AS decimal(28,2)) AS {name}") for name, amount in amounts.items())
-    bridge = stage(steps.groupBy("id_parceiros", "month_start").agg(*sums))
-    # Everybody seems to lapse in the month after the readings end.
-    return bridge.where(F.col("month_start") < bridge.select(F.max("month_start")).scalar())
+    return steps.where(F.col("month_start") <= closing_month).groupBy("id_parceiros", "month_start").agg(*sums)

@@ -15,6 +15,6 @@ FROM (
     FROM billed n
     FULL JOIN (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM billed) o
         USING (id_parceiros, id_beneficiario, month_start)
-    WHERE month_start <= (SELECT max(month_start) FROM billed)
+    WHERE month_start <= DATE '2025-12-01'
     GROUP BY ALL
 )

@@ -1,5 +1,7 @@
 """What the jobs report on when they are given no parameters."""
 
+from datetime import date
+
 # The standing report: one plant, its generating unit and nine of its installations.
 PLANT_NAME = "UFV_TALVORIM"
 GENERATING_UNIT = "900000700"
@@ -9,3 +11,7 @@ MIN_YEAR = 2023
 
 # The latest complete year.
 CLOSED_YEAR = 2025
+CLOSING_MONTH = date(CLOSED_YEAR, 12, 1)
+
+# Personal data is kept of subscribers who have been credited since this month.
+RETENTION_CUTOFF = date(2024, 1, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import UNIT
 from sunledger.functions.periods import month_number
-from sunledger.operators.capacity import CAPACITY_TABLES, plant_capacity, quota_links
+from sunledger.operators.capacity import CAPACITY_TABLES, plant_capacity, plant_demand
 from sunledger.operators.monthly import (
     PLANT_MONTH,
     plant_installations,
@@ -14,7 +14,7 @@ from sunledger.operators.monthly import (
     unit_month_generation,
 )
 from sunledger.operators.ordering import exact_median
-from sunledger.operators.skew import spread_join, with_group_totals
+from sunledger.operators.skew import spread_join
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_table, load_tables
 from sunledger.sources.workspace import stage
@@ -30,14 +30,9 @@ def plant_energy_balance(spark: SparkSession, source: Source) -> DataFrame:
 def plant_subscription_load(spark: SparkSession, source: Source, *, year: int = defaults.CLOSED_YEAR) -> DataFrame:
     """Each plant's contracted energy against its mean generation. A quota is split equally among its plants."""
     tables = load_tables(spark, source, *CAPACITY_TABLES)
-    demand = (
-        with_group_totals(quota_links(tables), "id_beneficiario", plants=F.count("*"))
-        .groupBy("id_tbl_usina")
-        .agg(F.expr("count(*) AS subscribers"), F.expr("sum(quota_kwh / plants) AS contracted_kwh"))
-    )
     return (
         tables.plants.select("id_tbl_usina")
-        .join(demand, "id_tbl_usina", "left")
+        .join(plant_demand(tables), "id_tbl_usina", "left")
         .fillna(0, ["subscribers", "contracted_kwh"])
         .join(plant_capacity(tables, year), "id_tbl_usina", "left")
         .withColumn("load_ratio", F.expr("IF(capacity_kwh > 0, contracted_kwh / capacity_kwh, NULL)"))

@@ -1,5 +1,7 @@
 """Energy received against contract: per month, carried forward, and where it falls short."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from sunledger.columns import VARIANCE
 from sunledger.functions.periods import month_number
 from sunledger.operators import monthly
 from sunledger.operators.statement import STATEMENT_TABLES, statement
+from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_tables
 
 
@@ -47,25 +50,34 @@ def credit_balance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def credit_ageing(spark: SparkSession, source: Source, *, valid_months: int = 60) -> DataFrame:
-    """Each subscriber's remaining credit by the month that earned it, and the month in which it would lapse.
+def credit_ageing(
+    spark: SparkSession, source: Source, *, valid_months: int = 60, closing_month: date = defaults.CLOSING_MONTH
+) -> DataFrame:
+    """Each subscriber's credit at the end of `closing_month`, by the month that earned it, and when it will lapse.
 
-    Shortfalls use up the oldest credit first, so what is left of the balance belongs to the latest surpluses.
+    Credit lapses as its expiry month begins, and pays no shortfall from then on. Both lapses and shortfalls take
+    the oldest credit first, so one number per subscriber says how much of all that was earned is gone.
     """
-    backwards = Window.partitionBy("id_beneficiario").orderBy(F.desc("month_start"))
-    earned_later = F.sum("earned_kwh").over(backwards) - F.col("earned_kwh")
+    calendar = Window.partitionBy("id_beneficiario").orderBy(month_number("month_start"))
+    lapsed = F.sum("earned_kwh").over(calendar.rangeBetween(Window.unboundedPreceding, -valid_months))
+    gone = "aggregate(months, 0L, (gone, m) -> least(greatest(gone, m.lapsed) + m.shortfall, m.earned_so_far))"
     return (
-        credit_balance(spark, source)
-        .withColumn("earned_kwh", F.expr("greatest(variance_kwh, 0)"))
-        .withColumn("remaining_kwh", F.least("earned_kwh", F.first("balance_kwh").over(backwards) - earned_later))
-        .where("remaining_kwh > 0")
+        subscriber_month_variance(spark, source)
+        .where(F.col("month_start") <= closing_month)
+        .selectExpr("*", "greatest(variance_kwh, 0) AS earned_kwh", "greatest(-variance_kwh, 0) AS shortfall")
+        .withColumns({"earned_so_far": F.sum("earned_kwh").over(calendar), "lapsed": lapsed})
+        .groupBy("id_beneficiario")
+        .agg(F.expr("sort_array(collect_list((month_start, earned_kwh, earned_so_far, lapsed, shortfall))) AS months"))
+        .withColumn("gone", F.expr(gone))
+        .selectExpr("id_beneficiario", "gone", "inline(months)")
         .selectExpr(
             "id_beneficiario",
             "month_start AS earned_month",
             f"add_months(month_start, {valid_months:d}) AS expiry_month",
             "earned_kwh",
-            "remaining_kwh",
+            "least(earned_kwh, earned_so_far - gone) AS remaining_kwh",
         )
+        .where((F.col("remaining_kwh") > 0) & (F.col("expiry_month") > closing_month))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import KWH_TEXTS, RECEIVED
 from sunledger.functions.periods import month_number
 from sunledger.functions.texts import dropped_wh, kwh_shape, whole_kwh
-from sunledger.operators.monthly import INSTALLATION_MONTH, monthly_totals, placed_readings
+from sunledger.operators.monthly import INSTALLATION_MONTH, installation_month_energy, monthly_totals, placed_readings
 from sunledger.sources.tables import Source, load_table, load_tables
 
 
@@ -34,7 +34,7 @@ def repeated_readings(spark: SparkSession, source: Source) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of months, between an installation's first and last, without a readable reading."""
-    known = monthly_totals(load_table(spark, "readings", source))
+    known = installation_month_energy(load_table(spark, "readings", source))
     in_time = Window.partitionBy("instalacao").orderBy("month_start")
     return (
         known.withColumn("next_known", F.lead("month_start").over(in_time))
