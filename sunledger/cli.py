@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import os
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from types import UnionType
@@ -17,6 +18,7 @@ from sunledger.streaming.runner import Feed
 
 # Credentials come from the environment, so that they show in no process list or shell history.
 _CREDENTIALS = {"user": "SUNLEDGER_DB_USER", "password": "SUNLEDGER_DB_PASSWORD"}
+_SECRET = "SUNLEDGER_SECRET"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,6 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "database" in arguments:
         credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         arguments["database"] = Database(arguments["database"], credentials)
+    if "secret" in inspect.signature(jobs()[job]).parameters:
+        if _SECRET not in os.environ:
+            raise SystemExit(f"{job} takes its secret from the variable {_SECRET}")
+        arguments["secret"] = os.environ[_SECRET]
     if arguments.get("installations") == [None]:
         arguments["installations"] = None
 
@@ -52,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+            if parameter.name != "secret":
+                _add_parameter(command, parameter)
         command.add_argument("--result", help="folder to publish the returned rows in; without it, a few are shown")
         command.add_argument("--master", help="Spark master, if not that of spark-submit")
     return parser
@@ -71,6 +78,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--every", help="keep running, and look for rows at this interval, such as '1 minute'")
     elif kind is bool:
         command.add_argument(option, action="store_true")
+    elif get_origin(kind) is Mapping:
+        command.add_argument(option, type=json.loads, help=f"a JSON object; default: {json.dumps(parameter.default)}")
     elif get_origin(kind) in (Collection, Sequence):
         default = " ".join(map(str, parameter.default or [None]))
         command.add_argument(option, nargs="+", type=_reader(get_args(kind)[0]), help=f"default: {default}")

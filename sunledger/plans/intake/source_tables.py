@@ -1,14 +1,16 @@
 """Landing checked copies of the source tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators.reports import REPORT_TABLES
+from sunledger.plans.statements.portfolio import monthly_statement
 from sunledger.session import concurrently
 from sunledger.sources.database import Database, count_rows, read_in_slices
-from sunledger.sources.published import PublishedTable, store
+from sunledger.sources.published import PublishedTable, Version, store
+from sunledger.sources.spelling import COLUMN_NAMES, TABLE_NAMES, ColumnNames
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import job_folder
 
@@ -49,9 +51,39 @@ def extract_database_readings(
     """
     database = Database(database) if isinstance(database, str) else database
     landed = PublishedTable(spark, f"{job_folder(spark, output, 'extract_database_readings')}/readings")
-    draft = landed.draft(read_in_slices(spark, database, table, "readings", slices))
-    copied, expected = landed.read(draft).count(), count_rows(spark, database, table)
+    rows = read_in_slices(spark, database, table, "readings", slices)
+    landed.publish(_checked_draft(landed, rows, database, table))
+    return landed.read()
+
+
+def migrate_source_database(
+    spark: SparkSession,
+    database: Database | str,
+    output: str | None = None,
+    *,
+    table_names: Mapping[str, str] = TABLE_NAMES,
+    column_names: Mapping[str, ColumnNames] = COLUMN_NAMES,
+    slices: int = 8,
+) -> DataFrame:
+    """Land the nine tables of the billing database in `<output>`, and build the monthly statement from the copies.
+
+    The two mappings say how the database spells its tables and columns. Every table is checked before any is
+    written, and none is published until all have as many rows as their source. A rerun replaces the copies.
+    """
+    database = Database(database) if isinstance(database, str) else database
+    folder, stored_as = job_folder(spark, output, "migrate_source_database"), {**TABLE_NAMES, **table_names}
+    rows = {name: read_in_slices(spark, database, stored_as[name], name, slices, column_names) for name in stored_as}
+    landed = {name: PublishedTable(spark, f"{folder}/{name}") for name in rows}
+    # One table at a time, so that the database serves no more connections than were asked for.
+    drafts = {name: _checked_draft(landed[name], rows[name], database, stored_as[name]) for name in rows}
+    for name, draft in drafts.items():
+        landed[name].publish(draft)
+    return monthly_statement(spark, {name: table.read() for name, table in landed.items()}, folder)
+
+
+def _checked_draft(landed: PublishedTable, rows: DataFrame, database: Database, table: str) -> Version:
+    draft = landed.draft(rows)
+    copied, expected = landed.read(draft).count(), count_rows(rows.sparkSession, database, table)
     if copied != expected:
         raise RowCountMismatch(f"copied {copied} rows of {table}, which has {expected}")
-    landed.publish(draft)
-    return landed.read()
+    return draft

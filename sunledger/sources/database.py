@@ -7,7 +7,19 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.sources.schemas import conform
+from sunledger.columns import PLAN
+from sunledger.sources.spelling import COLUMN_NAMES, ColumnNames, respell
+
+# The database's timestamps have no zone, and must not be given one.
+_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+_SPLIT_BY_DAY = ("readings", "generation")
+_SPLIT_BY_ID = {
+    "beneficiaries": "id_beneficiario",
+    "plans": PLAN,
+    "plan_history": PLAN,
+    "plant_links": "tbl_beneficiario_id_beneficiario",
+    "plants": "id_tbl_usina",
+}
 
 
 @dataclass(frozen=True)
@@ -18,25 +30,44 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     identifier_quote: str = '"'
 
-    def read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
-        """A table or an aliased subquery, with one task for each condition in `slices`."""
-        return spark.read.jdbc(self.url, table, predicates=slices, properties={"fetchsize": "10000", **self.properties})
+    def read(self, spark: SparkSession, table: str, **division) -> DataFrame:
+        """A table or an aliased subquery, divided among tasks by the arguments that `spark.read.jdbc` takes."""
+        return spark.read.jdbc(self.url, table, **division, properties={**_OPTIONS, **self.properties})
 
 
-def read_in_slices(spark: SparkSession, database: Database, table: str, name: str, slices: int) -> DataFrame:
-    """Read readings or generation, as `name` says, over about `slices` connections.
+def read_in_slices(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    name: str,
+    slices: int,
+    column_names: Mapping[str, ColumnNames] = COLUMN_NAMES,
+) -> DataFrame:
+    """Read a database's table as the source table `name`, over about `slices` connections if it is one that grows.
 
-    These tables have no key to split by. The database counts its rows per day, and the slices are cut from
-    these counts, which the calendar bounds, so that they come out alike in size.
+    Tables with an id are cut into ranges of it. Readings and generation have none. The database counts their rows
+    per day, and the slices are cut from these counts, which the calendar bounds, so that they come out alike in size.
     """
     unsliced = database.read(spark, table)
-    conform(unsliced, name)
-    quote = database.identifier_quote
-    spelled = {column.lower(): f"{quote}{column}{quote}" for column in unsliced.columns}
-    day = spelled["mes_ano"]
-    per_day = database.read(spark, f"(SELECT {day}, COUNT(*) AS row_count FROM {table} GROUP BY {day}) per_day")
-    conditions = slice_conditions(dict(per_day.collect()), slices, day, spelled["fora_ponta_kwh"])
-    return conform(database.read(spark, table, conditions), name)
+    respell(unsliced, name, column_names)
+
+    def quoted(declared: str) -> str:
+        wanted = column_names.get(name, {}).get(declared) or declared
+        stored = next(column for column in unsliced.columns if column.lower() == wanted.lower())
+        return f"{database.identifier_quote}{stored}{database.identifier_quote}"
+
+    division = {}
+    if name in _SPLIT_BY_DAY:
+        day = quoted("mes_ano")
+        per_day = database.read(spark, f"(SELECT {day}, COUNT(*) AS row_count FROM {table} GROUP BY {day}) per_day")
+        division = {"predicates": slice_conditions(dict(per_day.collect()), slices, day, quoted("fora_ponta_kwh"))}
+    elif name in _SPLIT_BY_ID:
+        key = quoted(_SPLIT_BY_ID[name])
+        low, high = database.read(spark, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ids").first()
+        if low is not None:
+            # The outer ranges are open, and the first one takes the rows without an id.
+            division = {"column": key, "lowerBound": low, "upperBound": high, "numPartitions": slices}
+    return respell(database.read(spark, table, **division), name, column_names)
 
 
 def count_rows(spark: SparkSession, database: Database, table: str) -> int:

@@ -7,17 +7,20 @@ from contextlib import closing
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from sunledger.columns import READING
+from sunledger.columns import PLAN, READING, UNIT
 from sunledger.plans.intake import source_tables
 from sunledger.plans.intake.deliveries import ingest_reading_files
-from sunledger.plans.intake.source_tables import RowCountMismatch, extract_database_readings
+from sunledger.plans.intake.source_tables import RowCountMismatch, extract_database_readings, migrate_source_database
 from sunledger.sources.database import Database, slice_conditions
 from sunledger.sources.deliveries import DELIVERY_FORMAT
 from sunledger.sources.published import PublishedTable, ScreenedTable
-from sunledger.sources.tables import load_table
+from sunledger.sources.schemas import SchemaMismatch
+from sunledger.sources.spelling import COLUMN_NAMES, TABLE_NAMES
+from sunledger.sources.tables import load_table, load_tables
 from tests.sample_tables import ODD_KWH, ODD_NAMES
-from tests.support import rows_of, write_source
+from tests.support import assert_matches_sql, rows_of, write_source
 
 HEADER = ";".join(READING)
 
@@ -108,6 +111,34 @@ def test_a_copy_with_the_wrong_count_is_not_published(spark, database, tmp_path,
     assert not PublishedTable(spark, tmp_path / "readings").exists
 
 
+@pytest.fixture(scope="module")
+def billing_database(spark, database, odd_source):
+    """The odd tables, spelled as the billing database spells them."""
+    for name, table in vars(load_tables(spark, odd_source, *TABLE_NAMES)).items():
+        if name == "beneficiaries":
+            table = table.withColumnRenamed(PLAN, f"tbl_plano_assinatura_beneficiario_{PLAN}")
+        (table.drop(UNIT) if name == "plants" else table).write.jdbc(database.url, TABLE_NAMES[name])
+    return database
+
+
+def test_a_migration_changes_no_value_and_gives_the_same_statement(strained, billing_database, odd_source, tmp_path):
+    statement = migrate_source_database(strained, billing_database, tmp_path, slices=3)
+    assert_matches_sql(statement, odd_source, "monthly_statement")
+    for name, table in vars(load_tables(strained, odd_source, *TABLE_NAMES)).items():
+        landed = PublishedTable(strained, tmp_path / name).read()
+        assert landed.dtypes == table.dtypes
+        assert rows_of(landed) == rows_of(table.withColumn(UNIT, F.lit(None)) if name == "plants" else table)
+        assert (len(landed.inputFiles()) > 1) == (name not in ("partners", "tariffs"))
+
+
+@pytest.mark.parametrize(("stored", "fault"), [("absent", "absent is missing"), ("mes_ano", "date, not string")])
+def test_a_faulty_mapping_stops_the_migration_before_it_writes(spark, billing_database, tmp_path, stored, fault):
+    spelled = {**COLUMN_NAMES, "generation": {"fora_ponta_kwh": stored}}
+    with pytest.raises(SchemaMismatch, match=f"generation: column .*{fault}"):
+        migrate_source_database(spark, billing_database, tmp_path, column_names=spelled)
+    assert not list(tmp_path.iterdir())
+
+
 def test_slices_split_a_heavy_day_and_cover_days_that_were_not_counted():
     counted = {date(2024, month, 1): 100 for month in range(1, 13)} | {date(2024, 6, 1): 1000, None: 500}
     rows = [(day and day.isoformat(), str(kwh)) for day, count in counted.items() for kwh in range(count)]
