@@ -144,6 +144,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for number in range(24)
     ]
     requests += [(-(2**63), *requests[0][1:]), (2**63 - 1, *requests[0][1:])]
+    # Two subscribers who shared an installation and left long ago.
+    beneficiaries += [(number, "#880088", None, None, None, None) for number in (997, 998)]
+    readings += [("880088", "2021-03-31", "N/D", None), ("880088", None, "5", None)]
     return {
         "beneficiaries": beneficiaries,
         "readings": readings,
