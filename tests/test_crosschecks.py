@@ -2,13 +2,13 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from sunledger.catalog import jobs
 from sunledger.crosscheck import crosscheck_names, crosscheck_sql
-from tests.support import assert_same_table, given_tables, run_sql
+from tests.support import assert_same_table, given_tables, plan_text, run_sql, written_plans
 
 TABLE_JOBS = [name for name, job in jobs().items() if "source" in inspect.signature(job).parameters]
 EXACT_JOBS = [name for name in TABLE_JOBS if name in crosscheck_names()]
@@ -22,14 +22,22 @@ def settings(spark, strained, odd_source, empty_source):
 
 
 @pytest.fixture(scope="module")
-def results(request, settings):
+def stored_plans():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, settings, stored_plans):
     """The selected jobs' results. Small jobs mostly wait, so several run at a time."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in items if "job" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
 
     def run(job, tables):
-        frame = jobs()[job](*settings[tables])
-        plan = frame._jdf.queryExecution().executedPlan().toString()
+        secrets = {"secret": "made up for the test"} if job == "pseudonymize_subscribers" else {}
+        frame = jobs()[job](*settings[tables], **secrets)
+        plan = plan_text(frame)
         assert not re.search(UNSCALABLE, plan), plan
         return frame.toArrow()
 
@@ -50,3 +58,8 @@ def test_job_equals_its_sql(job, tables, results, settings):
 @pytest.mark.parametrize("tables", ["given", "empty"])
 def test_inexact_job_gives_rows_only_for_input(job, tables, results):
     assert (results[job, tables].result().num_rows > 0) == (tables == "given")
+
+
+def test_what_the_jobs_stage_and_store_has_plans_that_scale_too(results, stored_plans):
+    wait(results.values())
+    assert not [plan for plan in stored_plans if re.search(UNSCALABLE, plan)]

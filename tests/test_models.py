@@ -167,6 +167,8 @@ def test_what_is_predicted_never_influences_the_prediction(
         return [row for row in rows if row not in hidden] + inflated
 
     tables = odd_tables()
+    later_saves = [(plan[0], 7, "9999.00", "1.00", f"{first_hidden}-28 12:00:00") for plan in tables["plans"]]
+    tables["plan_history"] += later_saves
     changed = write_source(tmp_path, tables | {name: altered(tables[name]) for name in ("readings", "generation")})
     before, after = (job(spark, source).toPandas() for source in (odd_source, changed))
     both = before.merge(after, on=[name for name in before.columns[:2] if name not in outputs])
