@@ -13,6 +13,7 @@ No step emits pairs of documents, and no group of similar ones meets in one task
    links and one tie that keeps the linked texts connected.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import binary_rows, hash_rows
-from sunledger.llm.corpus import document_texts
+from sunledger.llm.corpus import among, document_texts
 from sunledger.llm.forest import Forest, similarities
 from sunledger.llm.tasks import Batches, map_batches, small_batches
 from sunledger.llm.words import BATCH_BYTES, hash_shingles
@@ -60,9 +61,9 @@ def join_similar(
     texts = stage(distinct.agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")))
 
     visits = _shared_nodes(texts, forest)
-    homes = visits.groupBy("text_id").agg(F.min("first_id").alias("home"), F.sum("holders").alias("centrality"))
-    suspects = documents.withColumnRenamed("doc_id", "text_id").join(stage(homes), "text_id")
-    suspects = stage(suspects.join(texts.drop("fingerprint"), "text_id"))
+    home = F.min("first_id").alias("home"), F.sum("holders").alias("centrality")
+    homes = stage(visits.groupBy("text_id").agg(*home).join(texts.drop("fingerprint"), "text_id"))
+    suspects = stage(among(documents.withColumnRenamed("doc_id", "text_id"), homes, "text_id").join(homes, "text_id"))
     members = _form_groups(suspects, forest.threshold, shingle_words, cell_weight)
 
     verify = partial(_verify_tiles, forest=forest, size=shingle_words)
@@ -107,18 +108,20 @@ def _form_groups(suspects: DataFrame, threshold: float, size: int, cell_weight:
     grouped = with_group_totals(
         members.withColumn("group_id", F.xxhash64("home", "is_core")),
         "group_id",
-        cells=F.sum("weight"),
+        load=F.sum("weight"),
         group_copies=F.sum("copies"),
         group_first=F.min("text_id"),
     )
-    return stage(grouped.withColumn("cells", F.ceil(F.col("cells") / cell_weight)))
+    # A large group gets cells of down to a quarter of the weight, until it has a tile for every partition.
+    spread = F.least(4 * F.col("load") / cell_weight, F.lit(math.sqrt(2 * shuffle_partitions(members.sparkSession))))
+    return stage(grouped.withColumn("cells", F.ceil(F.greatest(F.col("load") / cell_weight, spread))))
 
 
 def _tiles(visits: DataFrame, members: DataFrame, suspects: DataFrame) -> DataFrame:
     """The texts of each tile, together. `side` tells the two cells apart, and is 0 if they are the same."""
-    placed = stage(visits.join(members, "text_id").select("node", "text_id", "group_id", "cells", "is_core"))
+    placed = visits.join(members, "text_id").select("node", "text_id", "group_id", "cells", "is_core")
     present = placed.selectExpr("node", "group_id AS other_id", "cells AS other_cells").distinct()
-    meetings = spread_join(placed, present, "node").where("NOT (is_core AND group_id = other_id)")
+    meetings = spread_join(placed, present, "node", like=visits).where("NOT (is_core AND group_id = other_id)")
     cells = (
         meetings.drop("node")
         .distinct()
