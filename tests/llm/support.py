@@ -57,7 +57,8 @@ def table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataF
 
 def given_rows(source: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a shared table."""
-    return list(zip(*pq.read_table(f"{source}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    rows = pq.read_table(f"{source}/{name}.parquet", columns=list(columns))
+    return list(zip(*rows.to_pydict().values(), strict=True))
 
 
 def run_sql(source: str, name: str, sql: str) -> pa.Table:

@@ -47,11 +47,13 @@ def test_url_keys(url, key):
 def test_odd_pages_come_back_whole(strained, tmp_path):
     # This payload and one URL imitate the format on purpose; they are made up for the test.
     imitation = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    htmls = {1: None, 2: "", 3: "é" * 500, 4: "é" * 500, 5: "é" * 500, 6: "x" * 999, 7: "x" * 999, -8: LONG_TEXT, 9: imitation}
+    large, small = "é" * 500, "x" * 999
+    htmls = {1: None, 2: "", 3: large, 4: large, 5: large, 6: small, 7: small, -8: LONG_TEXT, 9: imitation}
     urls = {1: None, 2: "http://example.com/ü ber\r\nWARC-Type: revisit"}
     rows = [(page_id, urls.get(page_id, "http://example.com/"), html) for page_id, html in htmls.items()]
     odd = pages(strained, [*rows, rows[3], (9, "http://example.com/", ""), (None, "http://example.com/", "no id")])
-    write_archives(odd.withColumns(dict.fromkeys(["payload", "original", "fetched_at"], F.array())), str(tmp_path), file_bytes=600)
+    clashing = dict.fromkeys(["payload", "original", "fetched_at"], F.array())
+    write_archives(odd.withColumns(clashing), str(tmp_path), file_bytes=600)
 
     wanted = []
     for page_id, html in sorted(htmls.items()):
@@ -59,7 +61,8 @@ def test_odd_pages_come_back_whole(strained, tmp_path):
         stored = ("revisit", 5, None) if page_id in (3, 4) else ("response", None, payload)
         wanted.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *stored))
     captures = read_archives(strained, str(tmp_path))
-    assert rows_of(captures, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload") == wanted
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    assert rows_of(captures, *columns) == wanted
     for entry in index_captures(captures).collect():
         assert fetch_record(str(tmp_path / entry.file), entry.offset, entry.length)["page_id"] == entry.page_id
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.glob("*.warc.gz"))
@@ -77,7 +80,8 @@ def test_the_history_of_a_hot_url_is_numbered_across_ranges(strained):
     urls = ["http://www.hot.example/", "https://hot.example", None, *(f"http://s{n}.example/" for n in range(3))]
     rows = [(n, urls[n % 6], datetime(2020, 1, 1) + timedelta(days=n * 7 % 50) if n % 40 else None) for n in range(900)]
     rows += rows[:3]
-    captures = table(strained, [*rows, (None, "x", None)], page_id=pa.int64(), url=pa.string(), fetched_at=pa.timestamp("us"))
+    types = {"page_id": pa.int64(), "url": pa.string(), "fetched_at": pa.timestamp("us")}
+    captures = table(strained, [*rows, (None, "x", None)], **types)
     index = index_captures(captures.withColumn("run", F.lit("clash")), run_length=70, range_length=60)
     index = rows_of(index, "key_range", "position", "page_id", "capture_number")
 

@@ -44,8 +44,7 @@ def test_held_out_documents_of_both_labels_are_recognised(spark, query, label, c
 def test_neither_held_out_labels_nor_layout_change_a_model(spark, classifier):
     docs, labels = (read_table(spark, given_tables("sf0.01"), name) for name in ("documents", "labels"))
     flips = (f"IF(crc32(string(doc_id)) % 5 = 0, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
-    model, other = classifier.fit(docs, labels), classifier.fit(docs.repartition(3), labels.selectExpr("doc_id", *flips))
-    assert model == other
+    assert classifier.fit(docs, labels) == classifier.fit(docs.repartition(3), labels.selectExpr("doc_id", *flips))
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):

@@ -31,7 +31,8 @@ def tiles_by_brute_force(pattern, text, shortest):
         if length < shortest:
             return tiles
         tiles.append(best)
-        pattern[start : start + length], text[other : other + length] = ["end of pattern"] * length, ["end of text"] * length
+        pattern[start : start + length] = pattern[-1:] * length
+        text[other : other + length] = text[-1:] * length
 
 
 @given(st.lists(st.integers(0, 2), max_size=30), st.lists(st.integers(0, 2), max_size=40), st.integers(1, 4))
@@ -72,7 +73,8 @@ def test_leaks_equal_those_of_tiling_all_pairs(strained):
 
 def test_odd_documents_and_items(spark):
     ending = " ".join(LONG_TEXT.split()[-30:])
-    items = [(None, ending), (2, prose(901, 20)), (1, prose(901, 20)), (1, prose(902, 20)), (3, None), (4, ""), (5, "x")]
+    items = [(None, ending), (2, prose(901, 20)), (1, prose(901, 20)), (1, prose(902, 20))]
+    items += [(3, None), (4, ""), (5, "x")]
     leaks = find_leaks(documents(spark, ODD_ROWS, "item_id", "seeds", "coverage"), benchmark(spark, items))
     assert rows_of(leaks) == [
         (4, None, 1.0, [(0, 59_970, 30)]),

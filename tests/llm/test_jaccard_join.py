@@ -38,10 +38,8 @@ def edited(text, edits, seed):
 
 
 def test_prefixes_match_as_often_as_the_theory_says():
-    forest, texts = Forest(), [prose(seed, 104) for seed in range(600)]
-    whole, cut = (
-        forest.labels(hash_shingles(pa.array([" ".join(text.split()[:words]) for text in texts]), 5)) for words in (104, 84)
-    )
+    forest, texts = Forest(), (pa.array([prose(seed, words) for seed in range(600)]) for words in (104, 84))
+    whole, cut = (forest.labels(hash_shingles(some, 5)) for some in texts)
     for depth in (1, 4, DEPTH):
         unused = (DEPTH - depth) * 8
         assert np.mean(whole >> unused == cut >> unused) == pytest.approx(0.8**depth, abs=0.015)

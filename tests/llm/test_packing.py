@@ -63,9 +63,8 @@ def test_crossover_injects_a_full_bin_and_displaces_the_neighbours_of_its_items(
 def test_islands_beat_best_fit_decreasing_under_any_layout(spark, strained):
     lengths = np.sort(np.random.default_rng(3).integers(250, 500, 360))[::-1]
     island = Island(lengths, 1024, [0])
-    packed, again = (
-        pack_pieces(sized_pieces(session, lengths.tolist()), 1024, Evolution(pool_size=200)) for session in (spark, strained)
-    )
+    inputs = (sized_pieces(session, lengths.tolist()) for session in (spark, strained))
+    packed, again = (pack_pieces(pieces, 1024, Evolution(pool_size=200)) for pieces in inputs)
     assert count_gapless_sequences(packed, 1024) < 0.97 * island.cost(island.found(1)[0])[0]
     assert rows_of(packed) == rows_of(again)
 

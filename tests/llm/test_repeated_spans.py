@@ -26,7 +26,8 @@ def clean_by_brute_force(rows, window=50):
             if first_holder.setdefault(data[start : start + window], doc_id) < doc_id:
                 removed[start : start + window] = b"x" * window
         spans = [(span.start(), len(span[0])) for span in re.finditer(b"x+", removed)]
-        cleaned.append((doc_id, len(data), spans, bytes(byte for byte, cut in zip(data, removed, strict=True) if not cut)))
+        kept = bytes(byte for byte, cut in zip(data, removed, strict=True) if not cut)
+        cleaned.append((doc_id, len(data), spans, kept))
     return cleaned
 
 

@@ -31,7 +31,7 @@ def rows(values, offsets):
     return [part.tolist() for part in np.split(values, offsets[1:])[:-1]]
 
 
-@pytest.mark.parametrize(("rule", "pattern"), [(BETWEEN_SPACES, r"\S+"), (LETTERS_AND_DIGITS, r"\w+")], ids=["any", "alnum"])
+@pytest.mark.parametrize(("rule", "pattern"), [(BETWEEN_SPACES, r"\S+"), (LETTERS_AND_DIGITS, r"\w+")])
 @given(texts=batches([*_PARTS, ".", "«", "7", "É"]))
 @settings(deadline=None)
 def test_equal_words_and_no_others_have_equal_hashes(rule, pattern, texts):
