@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.ordering import OrderedGroups, before
-from sunledger.operators.skew import hot_keys, is_hot, rereadable, spread_join
+from sunledger.operators.skew import hot_keys, is_hot, lookup_join, rereadable
 from sunledger.sources.workspace import stage
 
 JSON_OPTIONS = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
@@ -46,7 +46,7 @@ def _deal_into_parts(rows: DataFrame, by: Sequence[str], part_size: int) -> Data
     rows = stage(rows.withColumn("_serial", F.monotonically_increasing_id()))
     large = stage(rows.groupBy(*by).agg(F.expr(f"ceil(count(*) / {part_size:d}) AS _parts")).where("_parts > 1"))
     part = F.expr("int(pmod(xxhash64(_serial), coalesce(_parts, 1)) + 1)")
-    return spread_join(rows, large, by, "left").withColumn("part", part)
+    return lookup_join(rows, large, list(by), "left").withColumn("part", part)
 
 
 def nest_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

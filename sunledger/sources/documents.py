@@ -5,7 +5,7 @@ A report is stored as one line of UTF-8 JSON that names what it is about:
     {"id_tbl_usina":7,"part":1,"report":{"detalhamento_beneficiarios":[...],"geral_usina":[...]}}
 
 A file per report would leave millions of small files, so a hash of the id picks one of a fixed number of
-subfolders, however many or sparse the ids are. Each file is sorted by id.
+subfolders, however many or sparse the ids are. A draft's files are sorted by id.
 """
 
 import zlib

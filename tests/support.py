@@ -14,7 +14,6 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from sunledger.crosscheck import crosscheck_sql
@@ -82,8 +81,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(collected: list[tuple], wanted: list[tuple]) -> None:
     """The same bag of rows, with dates, times and decimals given as text. Doubles may differ in their last digits."""
-    close = [[pytest.approx(value) if isinstance(value, float) else value for value in row] for row in _in_order(wanted)]
-    assert _in_order(collected) == list(map(tuple, close))
+    for got, want in zip(_in_order(collected), _in_order(wanted), strict=True):
+        assert len(got) == len(want) and all(map(_same_value, got, want)), f"{got} != {want}"
 
 
 def _in_order(rows: list[tuple]) -> list[tuple]:

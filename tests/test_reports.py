@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from sunledger.columns import CURRENT_DETAIL, DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION, RECEIVED, TARIFF, UNIT
+from sunledger.columns import CURRENT_DETAIL, DETAIL_FIELDS, DETAIL_SECTION, GENERATION_SECTION, TARIFF, UNIT
 from sunledger.crosscheck import crosscheck_sql
 from sunledger.operators.reports import REPORT_TABLES
 from sunledger.plans.intake.deliveries import read_report_documents

@@ -270,7 +270,12 @@ WORKED_OUT = {
         (2, MAY, None, 0, 1, None),
     ],
     "plant_subscription_load": [(1, 2, 100, 300, 1 / 3), (2, 2, 150, 200, 0.75), (3, 0, 0, None, None)],
-    "allocation_shares": [(1, 1, 100, "50.0000"), (1, 2, 50, "50.0000"), (2, 1, 100, "33.3333"), (2, 3, 100, "66.6667")],
+    "allocation_shares": [
+        (1, 1, 100, "50.0000"),
+        (1, 2, 50, "50.0000"),
+        (2, 1, 100, "33.3333"),
+        (2, 3, 100, "66.6667"),
+    ],
     "balance_shared_quotas": balanced_quotas(),
     "plant_sharing_groups": [(1, 1, 2, 3), (2, 1, 2, 3), (3, 3, 1, 0)],
     "subscriber_identity_groups": [(1, 1, 2, 1, 2), (2, 1, 2, 1, 2), (3, 3, 2, 1, 1), (4, 3, 2, 1, 1), (5, 5, 1, 0, 0)],

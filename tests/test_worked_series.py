@@ -95,7 +95,7 @@ def test_an_outage_stands_out_from_bad_weather(spark, tmp_path):
     outputs = {1: [100, 100, 50], 2: [200, 200, 100], 3: [400, 400, 40], 4: [10, 10, 5], 5: [0, 0, 9]}
     tables = {
         "plants": [(plant, None, 20 if plant == 4 else 10, str(plant)) for plant in outputs],
-        "generation": [(str(plant), month(n), str(kwh)) for plant in outputs for n, kwh in enumerate(outputs[plant], 1)],
+        "generation": [(str(unit), month(n), str(kwh)) for unit in outputs for n, kwh in enumerate(outputs[unit], 1)],
     }
     third_month = generation_peer_yield(spark, write_source(tmp_path, tables)).where("month(month_start) = 3")
     assert_rows(
