@@ -93,7 +93,7 @@ def _candidates(folded: DataFrame) -> dict[str, tuple[int, int]]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     leaning = counts.where(f"toxic >= {_MIN_DOCUMENTS} AND toxic * {n_clean} >= {_MIN_LIFT * n_toxic} * (clean + 1)")
-    best = leaning.orderBy(F.expr("clean - toxic"), "pattern").limit(_MAX_CANDIDATES)
+    best = leaning.orderBy(F.expr("-toxic * toxic / (toxic + clean + 1)"), "pattern").limit(_MAX_CANDIDATES)
     return {f" {pattern}": (toxic, clean) for pattern, toxic, clean in best.collect()}
 
 

@@ -71,6 +71,16 @@ def test_hot_phrases_periodic_texts_and_many_copies(strained, window, block_byte
     assert rows_of(cleaned) == clean_by_brute_force(rows, window)
 
 
+def test_the_result_survives_the_loss_of_all_shuffle_files(strained):
+    rows = [(number, f"{prose(number % 7, 12)} {prose(number, 12)}") for number in range(100)]
+    executor = strained._jvm.org.apache.spark.SparkEnv.get()
+    partitions, cleaned = remove_repeated_spans(documents(strained, rows), block_bytes=4000).rdd, []
+    for some in ([0], [1, 2]):
+        cleaned += strained.sparkContext.runJob(partitions, list, some)
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(cleaned) == clean_by_brute_force(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1, 30))]], ids=["none", "empty", "single"])
 def test_nothing_to_remove(spark, rows):
     assert rows_of(remove_repeated_spans(documents(spark, rows))) == clean_by_brute_force(rows)
