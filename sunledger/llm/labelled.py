@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.corpus import document_texts
-from sunledger.llm.tasks import supply_library
+from sunledger.llm.tasks import prepare_session
 from sunledger.sources.workspace import stage
 
 # Gives a row of numbers for each of some texts.
@@ -39,7 +39,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 def measure_sample(sample: DataFrame, measure: Measure) -> tuple[np.ndarray, np.ndarray]:
     """The measures and the labels of a training sample. The texts stay on the executors."""
-    supply_library(sample.sparkSession)
+    prepare_session(sample.sparkSession)
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
@@ -79,7 +79,7 @@ class Calibration(NamedTuple):
 
     def score(self, docs: DataFrame, measure: Measure) -> Column:
         """The probability, from 0 to 1, for the `text` of each row. Null counts as empty."""
-        supply_library(docs.sparkSession)
+        prepare_session(docs.sparkSession)
 
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:

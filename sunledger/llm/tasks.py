@@ -24,10 +24,22 @@ from sunledger.sources.workspace import job_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for this package's tasks.
+
+    Spark's Arrow batches are sized for narrow rows, and both the JVM and the worker hold several. So unless the
+    session has its own limit on their bytes, it is given one that suits documents.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came in an archive that Spark distributes."""
     package, context = Path(sunledger.__file__).parent, spark.sparkContext
     if context in _supplied or not package.is_dir():
@@ -44,13 +56,19 @@ def supply_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_session(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(function: Callable[..., pa.Table], schema: str, key: str, *inputs: DataFrame) -> DataFrame:
     """`applyInArrow` for a function that uses this library, over the groups of one input or the cogroups of two."""
-    supply_library(inputs[0].sparkSession)
+    prepare_session(inputs[0].sparkSession)
     first, *second = (rows.groupBy(key) for rows in inputs)
     wanted = to_arrow_schema(DataType.fromDDL(schema))
 

@@ -106,6 +106,7 @@ class Encoder:
         self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._rows = np.insert(self._rows, places, rows[new])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
     def _encode_fragment(self, text: str) -> bytes:
