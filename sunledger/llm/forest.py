@@ -52,7 +52,8 @@ class Forest:
 
         Each document starts at its leaves and shortens its prefixes in all trees at once. It stops as soon as
         every partner that it could still be missing would have turned up with the target probability. That depends
-        on the documents left unmatched: their sizes rule out a link, or bound its similarity from below.
+        on the documents left unmatched: their sizes rule out a link, or bound its similarity from below. Documents
+        that have already met are cheap to search, so the chance of a miss that is allowed here is squared.
         """
         total = sizes[:, None] + sizes
         least_overlap = np.ceil(total * self.threshold / (1 + self.threshold) - 1e-6)
@@ -67,7 +68,7 @@ class Forest:
                 break
             unmatched[searching] &= ~_share_a_node(tries >> (DEPTH - depth) * _DIGIT_BITS, order, searching)
             hardest = least_similarity.min(axis=1, where=unmatched, initial=1)
-            searching &= self.expected_recall(hardest, depth) < self.recall
+            searching &= 1 - self.expected_recall(hardest, depth) > (1 - self.recall) ** 2
         return possible & ~unmatched
 
 

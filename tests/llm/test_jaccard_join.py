@@ -55,7 +55,7 @@ def test_prefixes_are_shortened_only_as_far_as_the_recall_needs():
         labels = np.array([[0] * forest.trees, [(1 << (DEPTH - depth) * 8) - 1] * forest.trees], np.uint64)
         return forest.candidates(labels, np.array(sizes), pair).any()
 
-    assert found(6, 100, 100) and not found(5, 100, 100)
+    assert found(3, 100, 100) and not found(2, 100, 100)
     # Sets of three can only be linked by being equal, and sets of 100 and 70 not at all.
     assert found(8, 3, 3) and not found(7, 3, 3) and not found(8, 100, 70)
 
