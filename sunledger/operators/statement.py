@@ -57,14 +57,15 @@ def plans_with_history(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) ->
 
 
 def subscriptions(tables: Tables, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:
-    """One row per subscriber and plant link, with partner, plant and plan."""
-    subscribers = attach_partner(key_installations(tables.beneficiaries), tables.partners)
+    """One row per subscriber and plant link, with partner, plant and plan.
+
+    In this order each join finds its hot keys in a source table, so nothing has to be staged for the search. The
+    partners are broadcast last, which keeps their names out of these shuffles.
+    """
+    subscribers = attach_plan(key_installations(tables.beneficiaries), plans_with_history(tables, pricing))
     if pricing is Pricing.CURRENT:
-        subscribers = attach_quota(attach_plan(subscribers, tables.plans), tables.quota_overrides)
-        return attach_plants(subscribers, tables.plant_links, tables.plants)
-    # The plan's history makes rows wide, so it joins last.
-    linked = attach_plants(subscribers, tables.plant_links, tables.plants)
-    return attach_plan(linked, plans_with_history(tables, pricing))
+        subscribers = attach_quota(subscribers, tables.quota_overrides)
+    return attach_partner(attach_plants(subscribers, tables.plant_links, tables.plants), tables.partners)
 
 
 def price(matched: DataFrame, tariffs: DataFrame, pricing: Pricing = Pricing.SAME_MONTH) -> DataFrame:

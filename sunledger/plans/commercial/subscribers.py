@@ -32,8 +32,8 @@ def subscriber_directory(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sort_array(collect_set(id_concessionaria)) AS utility_ids"),
         )
     )
-    subscribers = attach_partner(key_installations(tables.beneficiaries), tables.partners, "left")
-    subscribers = attach_quota(attach_plan(subscribers, tables.plans, "left"), tables.quota_overrides)
+    subscribers = attach_plan(key_installations(tables.beneficiaries), tables.plans, "left")
+    subscribers = attach_partner(attach_quota(subscribers, tables.quota_overrides), tables.partners, "left")
     return subscribers.join(served, "id_beneficiario", "left").selectExpr(
         "id_beneficiario",
         "instalacao",

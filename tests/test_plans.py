@@ -112,6 +112,17 @@ def test_no_search_for_hot_keys_repeats_a_join(strained, odd_source):
     assert not [call for call in search.call_args_list if re.search("Join|Aggregate", plan_text(call.args[0]))]
 
 
+@pytest.mark.parametrize("pricing", Pricing)
+def test_a_large_statement_stages_only_its_subscriptions(strained, odd_source, pricing):
+    tables = load_tables(strained, odd_source, *STATEMENT_TABLES, "quota_overrides")
+    fixed_size = {*tables.partners.inputFiles(), *tables.tariffs.inputFiles()}
+    only_these_fit = patch.object(skew, "fits_one_task", lambda rows: set(rows.inputFiles()) <= fixed_size)
+    with only_these_fit, written_plans() as staged:
+        statement(tables, pricing)
+    assert len(staged) == 1
+    assert "/readings.parquet" not in staged[0]
+
+
 @pytest.mark.parametrize("job", [backfill_statement, nest_statement_pages])
 def test_the_source_readings_are_scanned_once(strained, odd_source, job):
     with written_plans() as plans:
