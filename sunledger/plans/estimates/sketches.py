@@ -1,9 +1,7 @@
 """Estimates from summaries of bounded size. Every row is read; only the summaries are combined."""
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,16 @@ from sunledger.operators.cleaning import key_installations, label_periods, norma
 from sunledger.operators.enrich import attach_partner, match_readings
 from sunledger.sources.published import store
 from sunledger.sources.tables import Source, load_table, load_tables
-from sunledger.sources.workspace import job_folder, stage
+from sunledger.sources.workspace import job_folder
 
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
 _HLL_PRECISION = 14
 # A rank error under 0.04% in about 200 kB.
 _KLL_SIZE = 8192
+# A frequent-items sketch errs by at most this many times the rows, over the number of items that it tracks.
+_FREQUENT_ITEMS_ERROR = 3.5
 _TASKS_PER_MERGE = 256
+_MERGE_GROUP = f"spark_partition_id() DIV {_TASKS_PER_MERGE}"
 
 
 def approx_active_installations(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def approx_energy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     readings = load_table(spark, "readings", source).where("mes_ano IS NOT NULL")
     return (
         label_periods(normalize_readings(readings))
-        .withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        .withColumn("merge_group", F.expr(_MERGE_GROUP))
         .where(f"{RECEIVED} IS NOT NULL")
         .groupBy("semestre", "merge_group")
         .agg(
@@ -90,30 +91,24 @@ def approx_energy_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_heavy_installations(spark: SparkSession, source: Source, *, min_share: float = 0.01) -> DataFrame:
     """The installations that hold an outsized share of a year's readings or corrections.
 
-    Each batch of rows reports only the installations above a quarter of `min_share` in it. A count is
-    therefore too low by at most that share of the group, and no installation with `min_share` is missed.
+    Frequent-items sketches are merged in two levels. A count is never too low, so no installation with
+    `min_share` is missed, and it is too high by at most a quarter of that share of the group.
     """
     tables = vars(load_tables(spark, source, "readings", "reading_changes"))
     readings, changes = (
         table.selectExpr(f"'{name}' AS source_table", "year(mes_ano) AS ano", f"{READ_INSTALLATION} AS instalacao")
         for name, table in tables.items()
     )
-    group, error = ["source_table", "ano"], min_share / 4
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The frequent installations of each batch, and its group sizes under a null installation."""
-        for batch in batches:
-            counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
-            sizes = counts.group_by(group, use_threads=False).aggregate([("count_all", "sum")])
-            shares = counts.join(sizes, group, use_threads=False)
-            frequent = shares.filter(pc.field("count_all") > pc.field("count_all_sum") * error)
-            parts = [frequent.select(counts.column_names), sizes.rename_columns([*group, "count_all"])]
-            yield from pa.concat_tables(parts, promote_options="default").to_batches()
-
-    placed = readings.union(changes).where("ano IS NOT NULL AND instalacao IS NOT NULL")
-    summaries = placed.mapInArrow(summarize, "source_table string, ano int, instalacao string, count_all bigint")
-    counts = stage(summaries.groupBy(*group, "instalacao").agg(F.expr("sum(count_all) AS estimated_rows")))
-    sizes = counts.where("instalacao IS NULL").selectExpr(*group, "estimated_rows AS group_rows")
-    # There is one size per table and calendar year.
-    candidates = counts.where("instalacao IS NOT NULL").join(F.broadcast(sizes), group)
-    return candidates.where(F.col("estimated_rows") >= F.col("group_rows") * (min_share - error))
+    group, tracked = ["source_table", "ano"], math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 4))
+    return (
+        readings.union(changes)
+        .where("ano IS NOT NULL AND instalacao IS NOT NULL")
+        .withColumn("merge_group", F.expr(_MERGE_GROUP))
+        .groupBy(*group, "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(instalacao, {tracked}) AS sketch"), F.expr("count(*) AS group_rows"))
+        .groupBy(*group)
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(group_rows) AS group_rows"))
+        .selectExpr(*group, f"inline(approx_top_k_estimate(sketch, {tracked}))", "group_rows")
+        .withColumnsRenamed({"item": "instalacao", "count": "estimated_rows"})
+        .where(F.expr("estimated_rows / group_rows") >= min_share)
+    )

@@ -15,6 +15,7 @@ from sunledger.plans.estimates.sketches import (
     installations_per_period,
 )
 from sunledger.sources.published import PublishedTable
+from sunledger.sources.tables import load_table
 from tests.sample_tables import odd_tables
 from tests.support import expected, given_tables, rows_of, run_sql, write_source
 
@@ -74,7 +75,22 @@ def test_heavy_installations(sketched):
     assert len(found) == len(reported)
     assert len(found.query("true_rows >= 0.01 * group_rows")) == len(counts.query("true_rows >= 0.01 * group_rows")) > 0
     assert found.eval("true_rows >= 0.0075 * group_rows").all()
-    assert found.eval("0 <= true_rows - estimated_rows <= 0.0025 * group_rows").all()
+    assert found.eval("0 <= estimated_rows - true_rows <= 0.0025 * group_rows").all()
+
+
+def test_an_installation_at_the_limit_is_found_among_more_than_a_sketch_holds(strained, empty_source, monkeypatch):
+    monkeypatch.setattr("sunledger.plans.estimates.sketches._MERGE_GROUP", "spark_partition_id() DIV 2")
+    installation = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 140 = 1 THEN 'light' ELSE string(id) END"
+    readings = strained.range(0, 70_000, 1, 7).selectExpr(
+        f"{installation} AS {READ_INSTALLATION}",
+        "date'2023-01-01' AS mes_ano",
+        "'' AS fora_ponta_kwh",
+        "'' AS ponta_kwh",
+    )
+    tables = {"readings": readings, "reading_changes": load_table(strained, "reading_changes", empty_source)}
+    (found,) = approx_heavy_installations(strained, tables).collect()
+    assert (found.instalacao, found.group_rows) == ("heavy", 70_000)
+    assert 700 <= found.estimated_rows <= 875
 
 
 def test_the_audit_sample_is_a_fair_draw_from_every_stratum(setting):
