@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.ordering import OrderedGroups, before
+from sunledger.operators.sizes import task_count
 from sunledger.operators.skew import hot_keys, is_hot, lookup_join, rereadable
 from sunledger.sources.workspace import stage
 
@@ -29,7 +30,8 @@ def nest_sections(
 
     `keys` lists values of `by` that get a row even without records. A row has to fit in memory. Where `by`
     does not see to that, give `part_size`: a larger group then comes as several rows of about that many
-    records, numbered in `part`. All sections share one shuffle and need no join.
+    records, numbered in `part`, and each partition holds a range of `by`. All sections share one shuffle and need
+    no join.
     """
     records = [] if keys is None else [keys.select(*by)]
     for name, rows in sections.items():
@@ -46,7 +48,9 @@ def _deal_into_parts(rows: DataFrame, by: Sequence[str], part_size: int) -> Data
     rows = stage(rows.withColumn("_serial", F.monotonically_increasing_id()))
     large = stage(rows.groupBy(*by).agg(F.expr(f"ceil(count(*) / {part_size:d}) AS _parts")).where("_parts > 1"))
     part = F.expr("int(pmod(xxhash64(_serial), coalesce(_parts, 1)) + 1)")
-    return lookup_join(rows, large, list(by), "left").withColumn("part", part)
+    parts = lookup_join(rows, large, list(by), "left").withColumn("part", part)
+    tasks = task_count(rows)
+    return parts.repartitionByRange(tasks, *by, "part") if tasks else parts.repartitionByRange(*by, "part")
 
 
 def nest_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,7 @@ from sunledger.operators.documents import JSON_OPTIONS, json_document
 from sunledger.operators.scope import prune
 from sunledger.operators.skew import spread_join
 from sunledger.operators.statement import STATEMENT_TABLES, accepted, price_readings, statement
+from sunledger.sources.documents import with_bucket
 from sunledger.sources.schemas import ddl
 from sunledger.sources.tables import Tables
 from sunledger.sources.workspace import stage
@@ -37,13 +38,14 @@ def generation_series(generation: DataFrame, unit: str | None = None) -> DataFra
 
 
 def plant_documents(tables: Tables, part_size: int) -> DataFrame:
-    """Every plant's full report, in parts of about `part_size` records."""
+    """Every plant's full report, in parts of about `part_size` records, gathered by the `bucket` that stores it."""
     units = tables.plants.select("id_tbl_usina", UNIT)
     sections = {
         DETAIL_SECTION: statement(tables).selectExpr("id_tbl_usina", *DETAIL_FIELDS),
         GENERATION_SECTION: spread_join(generation_series(tables.generation), units, UNIT, both=True),
     }
-    return json_document(sections, ["id_tbl_usina"], units, part_size)
+    bucketed = {name: with_bucket(rows, "id_tbl_usina") for name, rows in sections.items()}
+    return json_document(bucketed, ["bucket", "id_tbl_usina"], with_bucket(units, "id_tbl_usina"), part_size)
 
 
 def request_documents(requests: DataFrame, subscribed: DataFrame, tables: Tables) -> DataFrame:

@@ -1,9 +1,15 @@
 """How large inputs and partitions are, without running a job."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark reports the largest possible size for inputs that it cannot measure.
+LARGEST_REAL_SIZE = 1 << 62
 # Rows take about this many times the room in a task that they take in a compressed file.
 _FILE_EXPANSION = 8
+# A smaller share of the files is not worth a task of its own.
+_MIN_TASK_BYTES = 1 << 20
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "View", "ResolvedHint"}
 
 
@@ -15,10 +21,21 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether those files fill at most one partition of the size that the session aims at: 8 MB by default."""
-    spark = rows.sparkSession
-    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    target_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target)
-    return input_bytes(rows) * _FILE_EXPANSION <= target_bytes
+    return input_bytes(rows) * _FILE_EXPANSION <= _target_bytes(rows.sparkSession)
+
+
+def task_count(*inputs: DataFrame, growth: int = 1) -> int | None:
+    """So many partitions that each one's share of the inputs' files fits one task; None if Spark makes as many anyway.
+
+    Spark merges shuffle partitions by their compressed size, which says little about the room that their rows take
+    once they are joined, unfolded or sorted. It leaves an explicit number alone. `growth` is the number of rows
+    that an input row turns into.
+    """
+    spark, size = inputs[0].sparkSession, sum(map(input_bytes, inputs))
+    if size >= LARGEST_REAL_SIZE:
+        return shuffle_partitions(spark)
+    tasks = math.ceil(size * growth / max(_target_bytes(spark) / _FILE_EXPANSION, _MIN_TASK_BYTES))
+    return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -37,3 +54,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _target_bytes(spark: SparkSession) -> int:
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target)

@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from sunledger.operators.sizes import fits_one_task, input_bytes, is_plain_scan, shuffle_partitions
+from sunledger.operators.sizes import LARGEST_REAL_SIZE, fits_one_task, input_bytes, is_plain_scan, shuffle_partitions
 from sunledger.sources.workspace import stage
 
 _MIN_SAMPLED_BYTES = 4 << 20
 _SAMPLED_BYTES_PER_PIECE = 4 << 10
-# Spark reports the largest possible size for inputs that it cannot measure.
-_LARGEST_REAL_SIZE = 1 << 62
 _FRACTION_OF_UNKNOWN_SIZE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _PIECES_PER_PARTITION = 4
@@ -37,7 +35,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     size = input_bytes(rows)
     all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
     sampled_bytes = max(_MIN_SAMPLED_BYTES, all_pieces * _SAMPLED_BYTES_PER_PIECE)
-    fraction = min(1.0, sampled_bytes / size) if size < _LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
+    fraction = min(1.0, sampled_bytes / size) if size < LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
     counts = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction, seed=0)

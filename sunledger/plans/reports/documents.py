@@ -63,18 +63,24 @@ def requested_reports(spark: SparkSession, source: Source, output: str | None =
 
 
 def export_plant_reports(
-    spark: SparkSession, source: Source, output: str | None = None, *, part_size: int = 10_000
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    part_size: int = 10_000,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Publish every plant's full report, large ones in parts, and return a manifest counted from the files.
 
     The documents go to `<output>/reports` and the manifest to `<output>/manifest`. Neither is published
-    until every document has been written and read back.
+    until every document has been written and read back. Every record repeats its keys, so plain text, which
+    `compression=None` gives, takes dozens of times the room of the source tables.
     """
     tables = load_tables(spark, source, *REPORT_TABLES)
     folder = job_folder(spark, output, "export_plant_reports")
-    documents = DocumentTable(spark, f"{folder}/reports", PLANT_HEADER)
+    documents = DocumentTable(spark, f"{folder}/reports", PLANT_HEADER, compression)
     with temporary_stages():
-        written = documents.draft(reports.plant_documents(tables, part_size))
+        written = documents.draft_gathered(reports.plant_documents(tables, part_size))
 
     parts = with_report_totals(documents.documents(written))
     totals = parts.groupBy("id_tbl_usina").agg(*(F.sum(name).alias(name) for name in REPORT_TOTALS))

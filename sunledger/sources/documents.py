@@ -44,19 +44,27 @@ def from_lines(lines: DataFrame, header: dict[str, str]) -> DataFrame:
     ).select("header.*", "report_json")
 
 
+def with_bucket(rows: DataFrame, report_id: str) -> DataFrame:
+    """Add `bucket`, the subfolder of the report whose id is in the column `report_id`."""
+    return rows.withColumn("bucket", F.crc32(F.col(report_id).cast("string")) % BUCKETS)
+
+
 class DocumentTable(PublishedTable):
     """A published folder of reports that can be looked up by the first column of their header."""
 
-    def __init__(self, spark: SparkSession, path: str, header: dict[str, str]):
-        super().__init__(spark, path, ["bucket"], "text")
+    def __init__(self, spark: SparkSession, path: str, header: dict[str, str], compression: str | None = None):
+        super().__init__(spark, path, ["bucket"], "text", compression)
         self._header = header
         self._id = next(iter(header))
 
     def draft(self, rows: DataFrame) -> Version:
         """Write reports that readers do not see yet."""
-        lines = to_lines(rows, self._header).withColumn("bucket", F.crc32(F.col(self._id).cast("string")) % BUCKETS)
-        bucketed = lines.select("bucket", self._id, "value").hint("rebalance", "bucket")
-        return super().draft(bucketed.sortWithinPartitions("bucket", self._id).select("value", "bucket"))
+        return self.draft_gathered(with_bucket(rows, self._id).hint("rebalance", "bucket"))
+
+    def draft_gathered(self, rows: DataFrame) -> Version:
+        """`draft` without a shuffle, for reports that have their `bucket` and already lie together by it."""
+        lines = to_lines(rows, self._header).select("bucket", self._id, "value")
+        return super().draft(lines.sortWithinPartitions("bucket", self._id).select("value", "bucket"))
 
     def documents(self, version: Version | None = None) -> DataFrame:
         """The published reports, or those of a draft."""

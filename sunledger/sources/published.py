@@ -61,12 +61,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class PublishedTable:
     """A folder of Parquet or text files with atomic replace and append, opened at its latest version."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        compression: str | None = None,
+    ):
         self._spark = spark
         self.path = str(path)
         self._folder = Folder(spark, self.path)
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._options = {"compression": compression} if compression else {}
         versions = [name for name in self._folder.names("_versions") if name.endswith(".json")]
         latest = json.loads(self._folder.read_text(f"_versions/{versions[-1]}")) if versions else {}
         self._adopt(Version(**latest))
@@ -95,7 +103,7 @@ class PublishedTable:
     def _write(self, rows: DataFrame) -> Version:
         folders = [f"write=w{uuid.uuid4().hex}"]
         path = f"{self.path}/_drafts/{folders[0]}"
-        rows.write.save(path, self._format, partitionBy=self._partition_by or None)
+        rows.write.save(path, self._format, partitionBy=self._partition_by or None, **self._options)
         for column in self._partition_by:
             folders = [
                 f"{parent}/{name}"

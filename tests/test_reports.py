@@ -1,5 +1,6 @@
 """JSON reports: their content, their parts, and the way back into rows."""
 
+import gzip
 import json
 from collections import Counter
 from decimal import Decimal
@@ -24,6 +25,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stop_before_publishing,
+    written_plans,
 )
 
 
@@ -32,6 +34,11 @@ def stored_lines(spark, folder: Path) -> list[str]:
     return [row.value for row in spark.read.text(str(folder)).collect()]
 
 
+def unzipped_lines(folder: Path) -> list[bytes]:
+    """The lines of all data files under a folder, each of which has to be gzip."""
+    return [line for path in folder.rglob("part-*") for line in gzip.decompress(path.read_bytes()).splitlines()]
+
+
 def test_the_report_holds_both_sections_and_a_rerun_replaces_it(spark, golden_source, tmp_path):
     scope = {"installations": ["1002"], "min_year": 2024, "generating_unit": "9001"}
     (row,) = plant_report(spark, golden_source, tmp_path, plant_name="PLANT_A", **scope).collect()
@@ -94,6 +101,17 @@ def test_large_plants_are_exported_in_bounded_parts_that_hold_each_record_once(s
     assert DocumentTable(spark, tmp_path / "reports", PLANT_HEADER).find(1).count() > 5
 
 
+def test_exported_reports_are_compressed_and_never_shuffled_as_text(spark, golden_source, tmp_path):
+    with written_plans() as plans:
+        export_plant_reports(spark, golden_source, tmp_path / "packed")
+    (plan,) = (plan for plan in plans if f"collect_list({DETAIL_SECTION}" in plan)
+    assert "Exchange" not in plan.rpartition("collect_list")[0]
+
+    export_plant_reports(spark, golden_source, tmp_path / "plain", compression=None)
+    plain = [line for path in (tmp_path / "plain/reports").rglob("part-*") for line in path.read_bytes().splitlines()]
+    assert sorted(unzipped_lines(tmp_path / "packed/reports")) == sorted(plain) != []
+
+
 def test_json_lines_on_disk_are_the_returned_records_after_a_rerun_and_a_stop(spark, odd_source, tmp_path):
     statement_json_lines(spark, odd_source, tmp_path)
     with stop_before_publishing("lines"), pytest.raises(Stopped):
