@@ -11,11 +11,20 @@ from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import job_folder
 
 
-def statement_json_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the current-plan statement to `<output>/lines` as JSON Lines, with one folder per year."""
+def statement_json_lines(
+    spark: SparkSession, source: Source, output: str | None = None, *, compression: str | None = "gzip"
+) -> DataFrame:
+    """Export the current-plan statement to `<output>/lines` as JSON Lines, with one folder per year.
+
+    The statement is stored by year, so each year streams from its files into the export. `compression=None` gives
+    plain text, which takes dozens of times the room of the source tables.
+    """
     folder = job_folder(spark, output, "statement_json_lines")
     records = json_records(current_plan_statement(spark, source, folder), CURRENT_DETAIL)
-    PublishedTable(spark, f"{folder}/lines", ["ano"], "text").replace(records.select("record_json", "ano"))
+    lines = records.select("record_json", "ano")
+    # Only the distinct years are fetched, and the calendar bounds them. A row without a year has no tariff.
+    years = {year: lines.where(f"ano = {year:d}") for (year,) in sorted(lines.select("ano").distinct().collect())}
+    PublishedTable(spark, f"{folder}/lines", ["ano"], "text", compression).replace_split(lines.schema, years)
     field_count = " + ".join(f"int({name} IS NOT NULL)" for name in CURRENT_DETAIL)
     return records.selectExpr(
         "id_beneficiario", "id_tbl_usina", "mes_ano", "record_json", f"{field_count} AS field_count"

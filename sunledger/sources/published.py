@@ -16,7 +16,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -136,6 +136,14 @@ class PublishedTable:
         """Publish rows in place of the whole table."""
         self.publish(self.draft(rows), **note)
 
+    def replace_split(self, schema: StructType, parts: Mapping[int, DataFrame], **note) -> None:
+        """`replace` for rows that come apart by the one partition column already, which spares sorting them by it."""
+        (column,), write = self._partition_by, f"write=w{uuid.uuid4().hex}"
+        folders = {f"{write}/{column}={value:d}": rows for value, rows in parts.items()}
+        for folder, rows in folders.items():
+            rows.drop(column).write.save(f"{self.path}/_drafts/{folder}", self._format, **self._options)
+        self.publish(Version(schema.jsonValue(), self._format, list(folders)), **note)
+
     def replace_partitions(self, old: Version, rows: DataFrame, **note) -> None:
         """Publish rows in place of some partitions, even if that empties them. All other files stay as they are."""
         self.publish(self.draft(rows), self._besides(old), **note)

@@ -122,6 +122,13 @@ def test_json_lines_on_disk_are_the_returned_records_after_a_rerun_and_a_stop(sp
     assert list(max(map(json.loads, lines), key=len)) == list(CURRENT_DETAIL)
 
 
+def test_json_lines_are_compressed_in_the_folders_of_their_years(spark, golden_source, tmp_path):
+    records = [row.record_json for row in statement_json_lines(spark, golden_source, tmp_path).collect()]
+    years = tmp_path.glob("lines/write=*/ano=*")
+    stored = [(year.name, line.decode()) for year in years for line in unzipped_lines(year)]
+    assert sorted(stored) == sorted((f"ano={json.loads(record)['ano']}", record) for record in records) != []
+
+
 def test_reports_read_back_to_the_rows_that_went_in(spark, odd_source, tmp_path):
     requested_reports(spark, odd_source, tmp_path)
     wanted = run_sql(odd_source, crosscheck_sql("requested_rows")).select(["request_id", *DETAIL_FIELDS])
