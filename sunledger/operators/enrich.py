@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.columns import KWH, PLAN, READ_INSTALLATION, TARIFF
 from sunledger.functions.periods import semester_no
+from sunledger.operators.sizes import task_count
 from sunledger.operators.skew import lookup_join, spread_join
 
 TARIFF_PERIOD = ["id_concessionaria", "ano", "semester_no"]
@@ -19,7 +20,7 @@ def match_readings(subscribers: DataFrame, readings: DataFrame) -> DataFrame:
     """Pair each reading with every subscriber whose `instalacao` is exactly the reading's installation."""
     keyed = readings.withColumnRenamed(READ_INSTALLATION, "instalacao")
     # Spark overestimates joined subscribers so much that it would rather broadcast the readings.
-    return spread_join(keyed, subscribers.hint("merge"), "instalacao", both=True)
+    return spread_join(keyed, subscribers.hint("merge"), "instalacao", both=True, tasks=task_count(keyed, subscribers))
 
 
 def match_summaries(subscribers: DataFrame, summaries: DataFrame) -> DataFrame:

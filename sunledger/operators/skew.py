@@ -23,17 +23,18 @@ _MIN_SAMPLED_ROWS = 10
 _PIECES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and the number of pieces to cut it in.
 
     Input that one task can take has no hot keys. Otherwise shares are estimated from a sample of the key
     columns that grows with the number of partitions, not with the input. A key is hot if it fills a quarter of
-    a partition, so there are at most four for each partition.
+    a partition, so there are at most four for each partition. There are as many partitions as the session starts a
+    shuffle with, or `tasks` if that is more.
     """
     if fits_one_task(rows):
         return {}
     size = input_bytes(rows)
-    all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    all_pieces = max(shuffle_partitions(rows.sparkSession), tasks or 0) * _PIECES_PER_PARTITION
     sampled_bytes = max(_MIN_SAMPLED_BYTES, all_pieces * _SAMPLED_BYTES_PER_PIECE)
     fraction = min(1.0, sampled_bytes / size) if size < LARGEST_REAL_SIZE else _FRACTION_OF_UNKNOWN_SIZE
     counts = (
@@ -57,6 +58,7 @@ def spread_join(
     *,
     both: bool = False,
     like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join on equally named columns, spreading each hot key of `left` over several tasks.
 
@@ -65,6 +67,8 @@ def spread_join(
 
     The search for hot keys never repeats a join or an aggregation. It reads `like`, a plain table whose keys
     are as frequent as those of `left`; without one, a large side that is derived in such a way is staged first.
+
+    `tasks`, as from `task_count`, is the least number of partitions in which the sides meet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (both and how != "inner"):
         raise ValueError(f"cannot spread {'both sides' if both else 'the left side'} of a {how} join")
@@ -73,11 +77,12 @@ def spread_join(
         raise ValueError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
     if like is None:
         like = left = rereadable(left)
-    hot_left, hot_right = hot_keys(like, keys), {}
+    hot_left, hot_right = hot_keys(like, keys, tasks), {}
     if both:
         right = rereadable(right)
+        hot_right = hot_keys(right, keys, tasks)
         # Each row of a piece may find many partners, so the pieces are cut finer.
-        hot_left, hot_right = ({key: 2 * hot[key] for key in hot} for hot in (hot_left, hot_keys(right, keys)))
+        hot_left, hot_right = ({key: 2 * hot[key] for key in hot} for hot in (hot_left, hot_right))
     salts = []
     if hot_left:
         salts.append("_left_piece")
@@ -85,6 +90,8 @@ def spread_join(
     if hot_right:
         salts.append("_right_piece")
         right, left = _salt(right, left, keys, hot_right, salts[-1])
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     joined = left.join(right, keys + salts, how)
     return joined.drop(*salts) if salts else joined
 
