@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from sunledger.columns import KWH_TEXTS, QUARANTINE_REASON, READ_INSTALLATION, READING
 from sunledger.functions.periods import month_number
 from sunledger.operators.monthly import INSTALLATION_MONTH, with_installation_month
-from sunledger.operators.skew import spread_join
+from sunledger.operators.sizes import fits_one_task
+from sunledger.operators.skew import rereadable, spread_join
 from sunledger.operators.statement import accepted
 
+# The bitmap of changed installation-months has at most so many words of 64 bits.
+_BITMAP_WORDS = 1 << 20
 _FAULT = f"""
     CASE WHEN {READ_INSTALLATION} IS NULL THEN 'no_installation'
          WHEN mes_ano IS NULL THEN 'no_month'
@@ -42,9 +45,24 @@ def standing_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def untouched_by(standing: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows whose `instalacao` and `month_start` have no standing change."""
-    return spread_join(rows, standing.select(*INSTALLATION_MONTH), INSTALLATION_MONTH, "left_anti")
+def untouched_by(standing: DataFrame, rows: DataFrame, *, few: bool = False) -> DataFrame:
+    """The rows whose `instalacao` and `month_start` have no standing change.
+
+    Changes that are known to be `few` are broadcast. Otherwise a bitmap of their hashes clears most rows of a large
+    table at the scan, and only the rest are shuffled to the join that decides.
+    """
+    changed = standing.select(*INSTALLATION_MONTH)
+    if few or fits_one_task(rows):
+        return rows.join(F.broadcast(changed) if few else changed, INSTALLATION_MONTH, "left_anti")
+    hashed = f"xxhash64({', '.join(INSTALLATION_MONTH)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = changed.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    rows = rereadable(rows)
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    clear = F.expr(f"(coalesce(_bits, 0) & {bit}) = 0")
+    doubtful = marked.where(~clear).select(*rows.columns)
+    kept = spread_join(doubtful, changed, INSTALLATION_MONTH, "left_anti", like=rows)
+    return kept.unionByName(marked.where(clear).select(*rows.columns))
 
 
 def upserted_readings(standing: DataFrame) -> DataFrame:

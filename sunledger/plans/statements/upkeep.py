@@ -1,16 +1,17 @@
 """Keeping a stored statement: taking in corrections, and filling it semester by semester."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.columns import RECEIVED, STATEMENT, VARIANCE
-from sunledger.functions.periods import semester_label, semester_no
+from sunledger.functions.periods import month_start, semester_label, semester_no
 from sunledger.operators.corrections import apply_changes, untouched_by, upserted_readings
 from sunledger.operators.enrich import semester_tariffs
+from sunledger.operators.sizes import fits_one_task
 from sunledger.operators.skew import lookup_join
 from sunledger.operators.statement import STATEMENT_TABLES, for_storage, price_readings, subscriptions
 from sunledger.plans import defaults
@@ -20,6 +21,9 @@ from sunledger.sources.published import ScreenedTable, Version
 from sunledger.sources.tables import Source, Tables, load_tables
 from sunledger.sources.workspace import job_folder, stage, temporary_stages
 
+# So many changed installation-months are broadcast at a time.
+_CHANGES_AT_ONCE = 500_000
+
 
 def refresh_statement(
     spark: SparkSession,
@@ -33,23 +37,27 @@ def refresh_statement(
     Each cut-off is one run, which takes in the changes issued before it; `None` takes in all. By default the
     statement is first published as it stood at the close of the year, and then as it stands now. The first
     run builds the table. Later runs price only the corrected readings and never read the others again.
+
+    Statement rows are several times as wide as readings, so those of a large table are written by the task that
+    priced or read them, without a shuffle.
     """
     tables = load_tables(spark, source, *STATEMENT_TABLES, "reading_changes")
     folder = job_folder(spark, output, "refresh_statement")
-    table = ScreenedTable(spark, f"{folder}/statement", "month_start")
+    table = ScreenedTable(spark, f"{folder}/statement", "month_start", "zstd")
     subscribed = stage(subscriptions(tables))
     for cutoff in cutoffs:
         changes = tables.reading_changes
         if cutoff is not None:
             changes = changes.where(f"changed_at < TIMESTAMP_NTZ'{cutoff.isoformat()}'")
-        with taking_in(changes, folder) as news:
+        with taking_in(changes, folder) as news, temporary_stages():
             if not table.exists:
-                table.replace(by_month(_priced(apply_changes(tables.readings, news.standing), subscribed, tables)))
+                rows = _priced(apply_changes(tables.readings, stage(news.standing)), subscribed, tables)
+                table.replace(by_month(rows) if fits_one_task(tables.readings) else _with_month(rows))
             elif news.months:
+                standing = stage(news.standing)
                 touched = table.version.partitions("month_start", news.months)
-                kept = for_storage(untouched_by(news.standing, table.read(touched)))
-                corrected = _priced(upserted_readings(news.standing), subscribed, tables)
-                table.replace_partitions(touched, by_month(kept.union(corrected)))
+                corrected = _priced(upserted_readings(standing), subscribed, tables)
+                table.replace_partitions(touched, by_month(corrected), *_kept_rows(table, standing))
     return table.accepted().selectExpr(*STATEMENT)
 
 
@@ -85,6 +93,38 @@ def _priced(readings: DataFrame, subscribed: DataFrame, tables: Tables) -> DataF
     return for_storage(price_readings(readings, subscribed, tables.tariffs))
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_start", month_start("mes_ano"))
+
+
+def _kept_rows(table: ScreenedTable, standing: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows of the changed months that no change replaces, some months at a time.
+
+    They are picked at the scan. Only a month whose own changes are too many to broadcast is shuffled.
+    """
+    for months, count in _month_groups(standing):
+        stored = table.read(table.version.partitions("month_start", months))
+        changed = standing.where(F.col("month_start").isin(months))
+        if count <= _CHANGES_AT_ONCE:
+            yield _with_month(for_storage(untouched_by(changed, stored, few=True)))
+        else:
+            yield by_month(for_storage(untouched_by(changed, stored)))
+
+
+def _month_groups(standing: DataFrame) -> Iterator[tuple[list[date], int]]:
+    """The changed months with their number of changes, in groups that stay within a broadcast where they can."""
+    months, total = [], 0
+    # One row per month is fetched, and the calendar bounds them.
+    for month, count in sorted(standing.groupBy("month_start").count().collect()):
+        if months and total + count > _CHANGES_AT_ONCE:
+            yield months, total
+            months, total = [], 0
+        months.append(month)
+        total += count
+    if months:
+        yield months, total
+
+
 def _waiting_readings(tables: Tables, table: ScreenedTable) -> DataFrame:
     """The readings of the semesters that have a tariff and are not in the ledger, staged by `semester_start`."""
     start = F.make_date("ano", 6 * F.col("semester_no") - 5, F.lit(1))

@@ -144,9 +144,14 @@ class PublishedTable:
             rows.drop(column).write.save(f"{self.path}/_drafts/{folder}", self._format, **self._options)
         self.publish(Version(schema.jsonValue(), self._format, list(folders)), **note)
 
-    def replace_partitions(self, old: Version, rows: DataFrame, **note) -> None:
-        """Publish rows in place of some partitions, even if that empties them. All other files stay as they are."""
-        self.publish(self.draft(rows), self._besides(old), **note)
+    def replace_partitions(self, old: Version, rows: DataFrame, *more: DataFrame, **note) -> None:
+        """Publish rows in place of some partitions, even if that empties them. All other files stay as they are.
+
+        Several frames, with the same columns, are written in turn and published together.
+        """
+        drafts = [self.draft(part) for part in (rows, *more)]
+        folders = [folder for draft in drafts for folder in draft.folders]
+        self.publish(replace(drafts[0], folders=folders), self._besides(old), **note)
 
     def _besides(self, part: Version) -> list[str]:
         excluded = set(part.folders)
@@ -185,8 +190,8 @@ class ScreenedTable(PublishedTable):
     Both parts are written in one pass over the data, to separate folders, and are published together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "ano"):
-        super().__init__(spark, path, ("quarantined", period))
+    def __init__(self, spark: SparkSession, path: str, period: str = "ano", compression: str | None = None):
+        super().__init__(spark, path, ("quarantined", period), compression=compression)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write accepted and quarantined rows that readers do not see yet."""

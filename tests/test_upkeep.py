@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from sunledger.columns import QUARANTINE_REASON, READING
+from sunledger.operators import corrections
 from sunledger.plans.intake.corrections import merge_reading_changes
+from sunledger.plans.statements import upkeep
 from sunledger.plans.statements.upkeep import backfill_statement, refresh_statement
 from sunledger.sources.published import PublishedTable, ScreenedTable
 from tests.sample_tables import GOLDEN
-from tests.support import Stopped, assert_matches_sql, rows_of, stop_before_publishing, write_source
+from tests.support import Stopped, assert_matches_sql, rows_of, stop_before_publishing, write_source, written_plans
 
 EARLY = [
     (1, "1001", "2023-02-10", "upsert", "50", None, "2023-04-02 00:00:00"),
@@ -73,11 +75,37 @@ def test_a_stopped_refresh_restarts_and_rewrites_only_touched_months(spark, earl
     assert not after.partitions("month_start", ["2023-03-01"]).folders
 
 
+def test_rows_that_only_share_a_bit_with_a_change_are_kept(strained, monkeypatch):
+    monkeypatch.setattr(corrections, "_BITMAP_WORDS", 1)
+    rows = strained.range(400).selectExpr("string(nullif(id % 200, 0)) AS instalacao", "DATE'2023-01' AS month_start")
+    changed = rows.where("instalacao IS NULL OR instalacao LIKE '%7'").distinct()
+    wanted = [row for row in rows_of(rows) if row[0] is None or not row[0].endswith("7")]
+    assert rows_of(corrections.untouched_by(changed, rows)) == wanted
+
+
 def test_the_cut_off_does_not_matter(spark, complete):
     refreshed = refresh_statement(spark, complete, cutoffs=[date(2020, 1, 1), date(2023, 4, 2), None])
     assert_matches_sql(refreshed, complete, "refresh_statement")
 
 
+def test_a_large_refresh_shuffles_neither_new_nor_stored_statement_rows(strained, early, complete, tmp_path):
+    with written_plans() as plans:
+        refresh_statement(strained, early, tmp_path, cutoffs=[None])
+    assert "REBALANCE" not in "".join(plans)
+
+    with written_plans() as plans:
+        refreshed = refresh_statement(strained, complete, tmp_path, cutoffs=[None])
+    (rewrite,) = (plan for plan in plans if "/statement/write=" in plan)
+    assert "hashpartitioning" not in rewrite
+    assert_matches_sql(refreshed, complete, "refresh_statement")
+
+
+@pytest.mark.parametrize("at_once", [0, 2])
+def test_a_refresh_takes_in_more_changes_than_one_broadcast_holds(spark, complete, monkeypatch, at_once):
+    monkeypatch.setattr(upkeep, "_CHANGES_AT_ONCE", at_once)
+    assert_matches_sql(refresh_statement(spark, complete), complete, "refresh_statement")
+
+
 def test_a_stopped_backfill_shows_whole_semesters_and_keeps_them(spark, golden_source, tmp_path):
     with stop_before_publishing("statement", after=2), pytest.raises(Stopped):
         backfill_statement(spark, golden_source, tmp_path, run_limits=[None])
