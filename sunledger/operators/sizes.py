@@ -38,6 +38,12 @@ def task_count(*inputs: DataFrame, growth: int = 1) -> int | None:
     return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of a window or aggregation by keys that are not hot, deal large input out to `task_count` partitions."""
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether a DataFrame only reads tables and works row by row, so that reading a column of it is cheap."""
     waiting = [rows._jdf.queryExecution().analyzed()]

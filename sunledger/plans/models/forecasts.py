@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import UNIT
 from sunledger.operators.monthly import monthly_totals, unit_month_generation
 from sunledger.operators.seasonality import expected_energy
-from sunledger.operators.sizes import shuffle_partitions
+from sunledger.operators.sizes import in_bounded_tasks, shuffle_partitions, task_count
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_table
 from sunledger.sources.workspace import stage
@@ -38,12 +38,14 @@ def forecast_received_energy(
     The range comes from the errors that the same model made a year earlier, and is meant to hold the share
     `coverage` of the outcomes.
     """
-    series = stage(_series(monthly_totals(load_table(spark, "readings", source)), "instalacao", "total_kwh"))
+    readings = load_table(spark, "readings", source)
+    series = stage(_series(monthly_totals(readings), "instalacao", "total_kwh"))
+    tasks = max(shuffle_partitions(spark), task_count(readings) or 0)
 
     def forecast_from(start: date) -> DataFrame:
         active = series.where(f"kwh_by_month[add_months(DATE'{start}', -1)] IS NOT NULL")
         # Series are compact but dear to fit, so their partitions must not be merged by size.
-        return _forecast(active.repartition(shuffle_partitions(spark), "instalacao"), "instalacao", start, months=6)
+        return _forecast(active.repartition(tasks, "instalacao"), "instalacao", start, months=6)
 
     low, high = _error_range(forecast_from(date(first_month.year - 1, first_month.month, 1)), coverage)
     return forecast_from(first_month.replace(day=1)).select(
@@ -86,7 +88,7 @@ def _error_range(backtest: DataFrame, coverage: float) -> Sequence[float]:
 def _series(months: DataFrame, key: str, kwh: str) -> DataFrame:
     """One row per key, with a map `kwh_by_month` in time order."""
     entries = f"sort_array(collect_list(struct(month_start, {kwh})))"
-    return months.groupBy(key).agg(F.expr(f"map_from_entries({entries}) AS kwh_by_month"))
+    return in_bounded_tasks(months, key).groupBy(key).agg(F.expr(f"map_from_entries({entries}) AS kwh_by_month"))
 
 
 def _with_known(series: DataFrame, may_use: str) -> DataFrame:

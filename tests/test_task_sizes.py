@@ -5,8 +5,9 @@ import re
 import pytest
 
 from sunledger.operators import sizes
+from sunledger.plans.models.forecasts import fill_missing_months
 from sunledger.plans.statements.portfolio import current_plan_statement
-from tests.support import assert_matches_sql, written_plans
+from tests.support import assert_matches_sql, assert_same_table, plan_text, written_plans
 
 
 @pytest.fixture
@@ -31,3 +32,10 @@ def test_readings_meet_their_subscribers_in_bounded_tasks(cramped, odd_source):
         rows = current_plan_statement(cramped, odd_source)
     assert tasks_by("instalacao", *plans) > sizes.shuffle_partitions(cramped)
     assert_matches_sql(rows, odd_source, "current_plan_statement")
+
+
+def test_series_are_fitted_in_bounded_tasks(spark, cramped, odd_source):
+    filled = fill_missing_months(cramped, odd_source)
+    assert tasks_by("instalacao", plan_text(filled)) > sizes.shuffle_partitions(cramped)
+    assert plan_text(filled).count("Exchange") == 2
+    assert_same_table(filled.toArrow(), fill_missing_months(spark, odd_source).toArrow())
