@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import READ_INSTALLATION
 from sunledger.functions.texts import KEY_SEPARATOR, MAX_INSTALLATION_LENGTH, digits, significant_digits, tax_id
 from sunledger.operators.cleaning import key_installations
+from sunledger.operators.sizes import task_count
 from sunledger.operators.skew import spread_join
 from sunledger.sources.tables import Source, load_table, load_tables
 from sunledger.sources.workspace import stage
@@ -14,6 +15,8 @@ from sunledger.sources.workspace import stage
 _REPLACED = "transform(sequence(1, length(core)), i -> overlay(core, '?', i, 1))"
 _INSERTED = "transform(sequence(1, length(core) + 1), i -> overlay(core, '?', i, 0))"
 _REMOVED = "transform(sequence(1, length(core)), i -> overlay(core, '', i, 1))"
+# About so many spellings come of a number. This only sizes the tasks.
+_TYPICAL_SPELLINGS = 16
 
 
 def subscriber_register_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +61,10 @@ def recover_unmatched_installations(spark: SparkSession, source: Source) -> Data
     )
     known = _spellings(subscribers, "instalacao", _REPLACED)
     sought = _spellings(unmatched, READ_INSTALLATION, _REPLACED, _INSERTED, _REMOVED)
-    pairs = spread_join(known, sought.withColumnRenamed("core", "sought_core"), "spelling", both=True)
+    # Spark takes the spellings to be no more than the numbers, and would broadcast them.
+    sought = sought.withColumnRenamed("core", "sought_core").hint("merge")
+    tasks = task_count(subscribers, unmatched, growth=_TYPICAL_SPELLINGS)
+    pairs = spread_join(known, sought, "spelling", both=True, tasks=tasks)
     return pairs.selectExpr(
         READ_INSTALLATION, "id_beneficiario", "instalacao", "int(core <> sought_core) AS distance", "reading_count"
     ).distinct()

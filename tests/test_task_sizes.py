@@ -6,6 +6,7 @@ import pytest
 
 from sunledger.operators import sizes
 from sunledger.plans.models.forecasts import fill_missing_months
+from sunledger.plans.quality.register import recover_unmatched_installations
 from sunledger.plans.statements.portfolio import current_plan_statement
 from tests.support import assert_matches_sql, assert_same_table, plan_text, written_plans
 
@@ -39,3 +40,10 @@ def test_series_are_fitted_in_bounded_tasks(spark, cramped, odd_source):
     assert tasks_by("instalacao", plan_text(filled)) > sizes.shuffle_partitions(cramped)
     assert plan_text(filled).count("Exchange") == 2
     assert_same_table(filled.toArrow(), fill_missing_months(spark, odd_source).toArrow())
+
+
+def test_spellings_are_never_broadcast_and_meet_in_bounded_tasks(spark, cramped, odd_source):
+    assert "Broadcast" not in plan_text(recover_unmatched_installations(spark, odd_source))
+    pairs = recover_unmatched_installations(cramped, odd_source)
+    assert tasks_by("spelling", plan_text(pairs)) > sizes.shuffle_partitions(cramped)
+    assert_matches_sql(pairs, odd_source, "recover_unmatched_installations")
