@@ -25,7 +25,7 @@ def match_readings(subscribers: DataFrame, readings: DataFrame) -> DataFrame:
 
 def match_summaries(subscribers: DataFrame, summaries: DataFrame) -> DataFrame:
     """Pair subscribers with rows that sum up the readings of their `instalacao`, one per month at most."""
-    return spread_join(subscribers, summaries.hint("merge"), "instalacao")
+    return spread_join(subscribers, summaries.hint("merge"), "instalacao", tasks=task_count(subscribers, summaries))
 
 
 def attach_plan(subscribers: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:

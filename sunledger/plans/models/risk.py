@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sunledger.columns import NOMINAL_DISCOUNT
 from sunledger.functions.periods import month_number
 from sunledger.operators.monthly import VARIANCE_TABLES, contracts, monthly_totals, subscriber_months
+from sunledger.operators.sizes import in_bounded_tasks
 from sunledger.plans import defaults
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import stage
@@ -112,10 +113,10 @@ def _subscriber_history(spark: SparkSession, source: Source) -> DataFrame:
         "season_short_share": F.avg(F.expr("int(is_short)")).over(earlier_years),
     }
     median = "(get(seasons, int((size(seasons) - 1) / 2)) + get(seasons, int(size(seasons) / 2))) / 2"
+    months = subscriber_months(contracts(tables), monthly_totals(tables.readings), NOMINAL_DISCOUNT)
     return (
-        subscriber_months(contracts(tables), monthly_totals(tables.readings), NOMINAL_DISCOUNT)
-        # One shuffle serves the windows by month of the year and those over the whole calendar.
-        .repartition("id_beneficiario")
+        # At any size, one shuffle serves the windows by month of the year and those over the whole calendar.
+        in_bounded_tasks(months.repartition("id_beneficiario"), "id_beneficiario")
         .withColumn("month_number", month_number("month_start"))
         .selectExpr(
             "*",

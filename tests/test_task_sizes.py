@@ -6,9 +6,10 @@ import pytest
 
 from sunledger.operators import sizes
 from sunledger.plans.models.forecasts import fill_missing_months
+from sunledger.plans.models.risk import churn_risk
 from sunledger.plans.quality.register import recover_unmatched_installations
 from sunledger.plans.statements.portfolio import current_plan_statement
-from tests.support import assert_matches_sql, assert_same_table, plan_text, written_plans
+from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, written_plans
 
 
 @pytest.fixture
@@ -47,3 +48,15 @@ def test_spellings_are_never_broadcast_and_meet_in_bounded_tasks(spark, cramped,
     pairs = recover_unmatched_installations(cramped, odd_source)
     assert tasks_by("spelling", plan_text(pairs)) > sizes.shuffle_partitions(cramped)
     assert_matches_sql(pairs, odd_source, "recover_unmatched_installations")
+
+
+def assert_same_risks_from_bounded_tasks(job, spark, cramped, source):
+    with written_plans() as plans:
+        risks = job(cramped, source)
+    assert tasks_by("id_beneficiario", *plans) > sizes.shuffle_partitions(cramped)
+    assert "".join(plans).count("hashpartitioning(id_beneficiario") == 1
+    assert rows_of(risks) == [pytest.approx(row, abs=1e-6) for row in rows_of(job(spark, source))] != []
+
+
+def test_churn_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_source):
+    assert_same_risks_from_bounded_tasks(churn_risk, spark, cramped, odd_source)
