@@ -6,7 +6,7 @@ import pytest
 
 from sunledger.operators import sizes
 from sunledger.plans.models.forecasts import fill_missing_months
-from sunledger.plans.models.risk import churn_risk
+from sunledger.plans.models.risk import churn_risk, shortfall_risk
 from sunledger.plans.quality.register import recover_unmatched_installations
 from sunledger.plans.statements.portfolio import current_plan_statement
 from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, written_plans
@@ -60,3 +60,7 @@ def assert_same_risks_from_bounded_tasks(job, spark, cramped, source):
 
 def test_churn_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_source):
     assert_same_risks_from_bounded_tasks(churn_risk, spark, cramped, odd_source)
+
+
+def test_shortfall_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_source):
+    assert_same_risks_from_bounded_tasks(shortfall_risk, spark, cramped, odd_source)
