@@ -1,6 +1,6 @@
 """What the statement leaves out, what it shows twice, and where its two pricings disagree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.columns import FEE, KWH, READ_INSTALLATION, READING, RECEIVED, VARIANCE
@@ -17,6 +17,7 @@ from sunledger.operators.enrich import (
 )
 from sunledger.operators.history import resolve_plan_terms
 from sunledger.operators.monthly import INSTALLATION_MONTH, installation_month_energy
+from sunledger.operators.sizes import in_bounded_tasks
 from sunledger.operators.skew import lookup_join, spread_join
 from sunledger.operators.statement import (
     STATEMENT_TABLES,
@@ -98,22 +99,24 @@ def _installation_prospects(tables: Tables) -> DataFrame:
 def double_counted_energy(spark: SparkSession, source: Source) -> DataFrame:
     """The installation-months that the statement shows more than once, and the energy that this adds.
 
-    All readings of an installation and month are repeated alike, so their sum is priced in their place.
+    All readings of an installation and month are repeated alike, so their sum is priced in their place. Subscribers
+    and plants are counted by their ranks, as two distinct counts would triple the rows and shuffle them twice.
     """
     tables = load_tables(spark, source, *STATEMENT_TABLES)
     metered = installation_month_energy(tables.readings).selectExpr(
         "instalacao", "month_start AS mes_ano", "reading_count", f"total_kwh AS {RECEIVED}"
     )
+    stated = accepted(price(match_summaries(subscriptions(tables), metered), tables.tariffs))
+    shown = stated.withColumnsRenamed({"mes_ano": "month_start", RECEIVED: "metered_kwh"})
+    same_month = Window.partitionBy(*INSTALLATION_MONTH)
     return (
-        accepted(price(match_summaries(subscriptions(tables), metered), tables.tariffs))
-        .withColumnsRenamed({"mes_ano": "month_start", RECEIVED: "metered_kwh"})
-        .groupBy(*INSTALLATION_MONTH, "reading_count", "metered_kwh")
-        .agg(
-            F.expr("count(*) AS showings"),
-            F.expr("count(DISTINCT id_beneficiario) AS subscribers"),
-            F.expr("count(DISTINCT id_tbl_usina) AS plants"),
-        )
+        in_bounded_tasks(shown, *INSTALLATION_MONTH)
+        .withColumn("showings", F.count("*").over(same_month))
         .where("showings > 1")
+        .withColumn("subscriber_no", F.dense_rank().over(same_month.orderBy("id_beneficiario")))
+        .withColumn("plant_no", F.dense_rank().over(same_month.orderBy("id_tbl_usina")))
+        .groupBy(*INSTALLATION_MONTH, "reading_count", "metered_kwh", "showings")
+        .agg(F.expr("bigint(max(subscriber_no)) AS subscribers"), F.expr("bigint(max(plant_no)) AS plants"))
         .selectExpr(
             *INSTALLATION_MONTH,
             "reading_count",

@@ -8,6 +8,7 @@ from sunledger.operators import sizes
 from sunledger.plans.models.forecasts import fill_missing_months
 from sunledger.plans.models.risk import churn_risk, shortfall_risk
 from sunledger.plans.quality.register import recover_unmatched_installations
+from sunledger.plans.quality.statement import double_counted_energy
 from sunledger.plans.statements.portfolio import current_plan_statement
 from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, written_plans
 
@@ -64,3 +65,10 @@ def test_churn_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_sour
 
 def test_shortfall_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_source):
     assert_same_risks_from_bounded_tasks(shortfall_risk, spark, cramped, odd_source)
+
+
+def test_repeated_showings_are_counted_in_bounded_tasks_without_copying_rows(cramped, odd_source):
+    repeated = double_counted_energy(cramped, odd_source)
+    assert "Expand" not in plan_text(repeated)
+    assert tasks_by(r"instalacao#\d+, month_start", plan_text(repeated)) > sizes.shuffle_partitions(cramped)
+    assert_matches_sql(repeated, odd_source, "double_counted_energy")
