@@ -19,6 +19,7 @@ from sunledger.operators.monthly import (
     subscriber_months,
 )
 from sunledger.operators.scope import prune
+from sunledger.operators.sizes import in_bounded_tasks
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import job_folder, stage
 from sunledger.streaming.runner import REPLAY, Feed, Sink, run_streams
@@ -77,7 +78,8 @@ def _current_streaks(months: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("id_beneficiario").orderBy(F.desc("month_start"))
     months_spanned = F.max(month_number("month_start")).over(backwards) - month_number("month_start") + 1
     return (
-        months.withColumn("in_streak", F.count_if(F.expr("variance_kwh < 0")).over(backwards) == months_spanned)
+        in_bounded_tasks(months, "id_beneficiario")
+        .withColumn("in_streak", F.count_if(F.expr("variance_kwh < 0")).over(backwards) == months_spanned)
         .groupBy("id_beneficiario")
         .agg(
             F.expr("min(month_start) FILTER (WHERE in_streak) AS first_month"),

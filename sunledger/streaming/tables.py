@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators.scope import BUCKET, bucket_of, prune, touched_buckets
+from sunledger.operators.sizes import in_bounded_tasks
 from sunledger.sources.published import PublishedTable
 
 DELETED = "_deleted"
@@ -34,7 +35,8 @@ class _LiveTable(ABC):
         if among is None:
             return self._merge(self._table.read().drop(BUCKET))
         rows = self._table.read(self._table.version.partitions(BUCKET, touched_buckets(among))).drop(BUCKET)
-        return self._merge(prune(rows, self._keys[0], among).join(among, self._keys[0], "left_semi"))
+        key = self._keys[0]
+        return self._merge(in_bounded_tasks(prune(rows, key, among), key).join(among, key, "left_semi"))
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         if self._table.has_batch(batch_id):

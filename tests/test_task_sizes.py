@@ -10,6 +10,7 @@ from sunledger.plans.models.risk import churn_risk, shortfall_risk
 from sunledger.plans.quality.register import recover_unmatched_installations
 from sunledger.plans.quality.statement import double_counted_energy
 from sunledger.plans.statements.portfolio import current_plan_statement
+from sunledger.streaming.energy import stream_shortfall_alerts
 from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, written_plans
 
 
@@ -72,3 +73,11 @@ def test_repeated_showings_are_counted_in_bounded_tasks_without_copying_rows(cra
     assert "Expand" not in plan_text(repeated)
     assert tasks_by(r"instalacao#\d+, month_start", plan_text(repeated)) > sizes.shuffle_partitions(cramped)
     assert_matches_sql(repeated, odd_source, "double_counted_energy")
+
+
+def test_alerts_are_reassessed_in_bounded_tasks(cramped, odd_source):
+    with written_plans() as plans:
+        alerts = stream_shortfall_alerts(cramped, odd_source)
+    for key in ("instalacao", "id_beneficiario"):
+        assert tasks_by(key, *plans) > sizes.shuffle_partitions(cramped)
+    assert_matches_sql(alerts, odd_source, "stream_shortfall_alerts")
