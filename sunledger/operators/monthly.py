@@ -1,8 +1,7 @@
 """Energy per calendar month for installations, subscribers, generating units and plants.
 
-Readings are summed on the map side before anything else, so a collective installation shrinks to one row a
-month. From there on the rows of an installation, subscriber or unit are bounded by the calendar, and windows
-over them are safe.
+Readings are summed before anything else, so a collective installation shrinks to one row a month. From there
+on the rows of an installation, subscriber or unit are bounded by the calendar, and windows over them are safe.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from sunledger.functions.totals import wide_sum
 from sunledger.operators.cleaning import key_installations, normalize_readings
 from sunledger.operators.enrich import attach_partner, attach_plan, attach_plants, match_summaries
 from sunledger.operators.history import resolve_plan_terms
-from sunledger.operators.skew import spread_join
+from sunledger.operators.skew import spread_join, spread_totals
 from sunledger.operators.statement import plans_with_history
 from sunledger.sources.tables import Tables
 
@@ -42,22 +41,19 @@ def installation_month_energy(readings: DataFrame) -> DataFrame:
     A total beyond 64 bits is null.
     """
     # Unreadable readings are skipped inside the sums: a filter ahead of them would parse every text twice.
-    return (
-        placed_readings(readings)
-        .groupBy(*INSTALLATION_MONTH)
-        .agg(
-            F.expr(f"count({RECEIVED}) AS reading_count"),
-            wide_sum(f"IF({RECEIVED} IS NULL, NULL, fora_ponta_int)").alias("off_peak_kwh"),
-            wide_sum(f"IF({RECEIVED} IS NULL, NULL, ponta_int)").alias("peak_kwh"),
-            wide_sum(RECEIVED).alias("total_kwh"),
-        )
-        .where("reading_count > 0")
-    )
+    return spread_totals(
+        placed_readings(readings),
+        INSTALLATION_MONTH,
+        F.expr(f"count({RECEIVED}) AS reading_count"),
+        wide_sum(f"IF({RECEIVED} IS NULL, NULL, fora_ponta_int)").alias("off_peak_kwh"),
+        wide_sum(f"IF({RECEIVED} IS NULL, NULL, ponta_int)").alias("peak_kwh"),
+        wide_sum(RECEIVED).alias("total_kwh"),
+    ).where("reading_count > 0")
 
 
 def monthly_totals(readings: DataFrame) -> DataFrame:
     """Only `total_kwh` per installation and month. A total beyond 64 bits counts as unreadable, as such a text does."""
-    totals = placed_readings(readings).groupBy(*INSTALLATION_MONTH).agg(wide_sum(RECEIVED).alias("total_kwh"))
+    totals = spread_totals(placed_readings(readings), INSTALLATION_MONTH, wide_sum(RECEIVED).alias("total_kwh"))
     return totals.where("total_kwh IS NOT NULL")
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from sunledger.operators.sizes import LARGEST_REAL_SIZE, fits_one_task, input_bytes, is_plain_scan, shuffle_partitions
+from sunledger.operators.sizes import (
+    LARGEST_REAL_SIZE,
+    fits_one_task,
+    input_bytes,
+    is_plain_scan,
+    shuffle_partitions,
+    task_count,
+)
 from sunledger.sources.workspace import stage
 
 _MIN_SAMPLED_BYTES = 4 << 20
@@ -103,6 +110,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return spread_join(rows, lookup, on, how)
 
 
+def spread_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """One row of aggregates per group, where most groups have a row or two and a few may be huge.
+
+    Combining such rows on the map side would hold nearly a whole file split in memory, so large input is first
+    dealt out to `task_count` partitions. Only hot groups are still combined there, and never meet in one task.
+    """
+    tasks = task_count(rows)
+    if not tasks:
+        return rows.groupBy(*keys).agg(*totals)
+    rows = rereadable(rows)
+    hot = hot_keys(rows, keys, tasks)
+    ordinary = rows.where(~is_hot(keys, hot)) if hot else rows
+    summary = ordinary.repartition(tasks, *keys).groupBy(*keys).agg(*totals)
+    if not hot:
+        return summary
+    # Staged, or later steps would count the input twice when they size their tasks.
+    return summary.union(stage(rows.where(is_hot(keys, hot)).groupBy(*keys).agg(*totals)))
+
+
 def with_group_totals(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row. The keys must not be null.
 

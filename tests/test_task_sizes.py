@@ -5,13 +5,14 @@ import re
 import pytest
 
 from sunledger.operators import sizes
+from sunledger.plans.energy.installations import installation_month_energy
 from sunledger.plans.models.forecasts import fill_missing_months
 from sunledger.plans.models.risk import churn_risk, shortfall_risk
 from sunledger.plans.quality.register import recover_unmatched_installations
 from sunledger.plans.quality.statement import double_counted_energy
 from sunledger.plans.statements.portfolio import current_plan_statement
 from sunledger.streaming.energy import stream_shortfall_alerts
-from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, written_plans
+from tests.support import assert_matches_sql, assert_same_table, plan_text, rows_of, write_source, written_plans
 
 
 @pytest.fixture
@@ -68,6 +69,27 @@ def test_shortfall_features_are_worked_out_in_bounded_tasks(spark, cramped, odd_
     assert_same_risks_from_bounded_tasks(shortfall_risk, spark, cramped, odd_source)
 
 
+def test_shortfall_readings_are_summed_in_bounded_tasks(cramped, odd_source):
+    with written_plans() as plans:
+        shortfall_risk(cramped, odd_source)
+    assert tasks_by(r"instalacao#\d+, month_start", *plans) > sizes.shuffle_partitions(cramped)
+
+
+@pytest.mark.parametrize("collective_rows", [0, 1000])
+def test_only_hot_months_are_summed_where_they_are_read(cramped, tmp_path, collective_rows):
+    readings = [(str(n), f"2024-{m:02d}-01", str(n * m), "1") for n in range(1000) for m in (1, 2, 2, 3)]
+    readings += [("500500", "2024-01-15", str(n) if n % 9 else "unread", None) for n in range(collective_rows)]
+    source = write_source(tmp_path, {"readings": readings}, files=2)
+    with written_plans() as staged:
+        energy = installation_month_energy(cramped, source)
+    plan = plan_text(energy)
+    assert tasks_by(r"instalacao#\d+, month_start", plan) > sizes.shuffle_partitions(cramped)
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.partition("Exchange")[2]
+    assert ["partial_sum" in hot.partition("Exchange")[2] for hot in staged] == ([True] if collective_rows else [])
+    assert_matches_sql(energy, source, "installation_month_energy")
+
+
 def test_repeated_showings_are_counted_in_bounded_tasks_without_copying_rows(cramped, odd_source):
     repeated = double_counted_energy(cramped, odd_source)
     assert "Expand" not in plan_text(repeated)
