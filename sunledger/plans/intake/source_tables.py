@@ -11,6 +11,7 @@ from sunledger.session import concurrently
 from sunledger.sources.database import Database, count_rows, read_in_slices
 from sunledger.sources.published import PublishedTable, Version, store
 from sunledger.sources.spelling import COLUMN_NAMES, TABLE_NAMES, ColumnNames
+from sunledger.sources.sqlite import SQLiteDatabase
 from sunledger.sources.tables import Source, load_tables
 from sunledger.sources.workspace import job_folder
 
@@ -42,12 +43,17 @@ def _count_nulls(table: DataFrame, name: str) -> DataFrame:
 
 
 def extract_database_readings(
-    spark: SparkSession, database: Database | str, output: str | None = None, *, table: str, slices: int = 8
+    spark: SparkSession,
+    database: Database | SQLiteDatabase | str,
+    output: str | None = None,
+    *,
+    table: str,
+    slices: int = 8,
 ) -> DataFrame:
     """Copy a database's table of readings to `<output>/readings`, over several connections at once.
 
-    `database` is a `Database` or a JDBC address. The copy is published only if it has as many rows as the
-    source has afterwards.
+    `database` is a `Database`, a `SQLiteDatabase` or a JDBC address. The copy is published only if it has as many
+    rows as the source has afterwards.
     """
     database = Database(database) if isinstance(database, str) else database
     landed = PublishedTable(spark, f"{job_folder(spark, output, 'extract_database_readings')}/readings")
@@ -81,7 +87,7 @@ def migrate_source_database(
     return monthly_statement(spark, {name: table.read() for name, table in landed.items()}, folder)
 
 
-def _checked_draft(landed: PublishedTable, rows: DataFrame, database: Database, table: str) -> Version:
+def _checked_draft(landed: PublishedTable, rows: DataFrame, database: Database | SQLiteDatabase, table: str) -> Version:
     draft = landed.draft(rows)
     copied, expected = landed.read(draft).count(), count_rows(rows.sparkSession, database, table)
     if copied != expected:

@@ -1,4 +1,4 @@
-"""Reading source tables from a relational database over JDBC."""
+"""Reading source tables from a relational database, over JDBC or from a SQLite file."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,7 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.columns import PLAN
+from sunledger.sources.schemas import SCHEMAS
 from sunledger.sources.spelling import COLUMN_NAMES, ColumnNames, respell
+from sunledger.sources.sqlite import SQLiteDatabase
 
 # The database's timestamps have no zone, and must not be given one.
 _OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
@@ -37,7 +39,7 @@ class Database:
 
 def read_in_slices(
     spark: SparkSession,
-    database: Database,
+    database: Database | SQLiteDatabase,
     table: str,
     name: str,
     slices: int,
@@ -47,7 +49,12 @@ def read_in_slices(
 
     Tables with an id are cut into ranges of it. Readings and generation have none. The database counts their rows
     per day, and the slices are cut from these counts, which the calendar bounds, so that they come out alike in size.
+    SQLite numbers the rows of every table, so there all tables are cut into ranges of that number.
     """
+    if isinstance(database, SQLiteDatabase):
+        columns = (column_names.get(name, {}).get(declared, declared) for declared in SCHEMAS[name])
+        return respell(database.read(spark, table, filter(None, columns), slices), name, column_names)
+
     unsliced = database.read(spark, table)
     respell(unsliced, name, column_names)
 
@@ -70,8 +77,10 @@ def read_in_slices(
     return respell(database.read(spark, table, **division), name, column_names)
 
 
-def count_rows(spark: SparkSession, database: Database, table: str) -> int:
+def count_rows(spark: SparkSession, database: Database | SQLiteDatabase, table: str) -> int:
     """The row count of a table, computed by the database."""
+    if isinstance(database, SQLiteDatabase):
+        return database.count(spark, table)
     return int(database.read(spark, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])
 
 
