@@ -91,7 +91,9 @@ class SQLiteDatabase:
                     while rows := cursor.fetchmany(_FETCH_SIZE):
                         yield pa.record_batch(list(map(typed, zip(*rows, strict=True), schema.types)), schema=schema)
 
-        return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(read_ranges, from_arrow_schema(schema))
+        tasks = spark.range(len(ranges), numPartitions=len(ranges))
+        # The database's timestamps have no zone, and must not be given one.
+        return tasks.mapInArrow(read_ranges, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def _quoted(name: str) -> str:

@@ -7,12 +7,13 @@ from contextlib import closing
 import pytest
 from pyspark.errors import PythonException
 
-from sunledger.columns import READ_INSTALLATION
+from sunledger.columns import PLAN, READ_INSTALLATION, UNIT
 from sunledger.plans.intake import source_tables
-from sunledger.plans.intake.source_tables import RowCountMismatch, extract_database_readings
+from sunledger.plans.intake.source_tables import RowCountMismatch, extract_database_readings, migrate_source_database
 from sunledger.sources.database import count_rows, read_in_slices
 from sunledger.sources.published import PublishedTable
-from sunledger.sources.schemas import SchemaMismatch
+from sunledger.sources.schemas import SCHEMAS, SchemaMismatch, ddl
+from sunledger.sources.spelling import COLUMN_NAMES, TABLE_NAMES
 from sunledger.sources.sqlite import SQLiteDatabase
 from tests.sample_tables import ODD_KWH, ODD_NAMES
 from tests.support import rows_of
@@ -79,3 +80,45 @@ def test_a_copy_is_not_published_if_the_table_has_grown_meanwhile(spark, tmp_pat
     with pytest.raises(RowCountMismatch, match="copied 1 rows of readings, which has 2"):
         extract_database_readings(spark, add_row(), tmp_path, table="readings")
     assert not PublishedTable(spark, tmp_path / "readings").exists
+
+
+def billing_database(folder, rows):
+    """The nine tables, spelled as the billing database spells them."""
+    for name, table in TABLE_NAMES.items():
+        columns = ddl(SCHEMAS[name]).replace(" string", " TEXT").replace(" timestamp_ntz", " TIMESTAMP")
+        if name == "beneficiaries":
+            columns = columns.replace(PLAN, f"tbl_plano_assinatura_beneficiario_{PLAN}")
+        if name == "plants":
+            columns = columns.replace(f", {UNIT} TEXT", "")
+        database = insert(folder, table, columns, rows.get(name, []))
+    return database
+
+
+def test_a_migration_changes_no_value(strained, tmp_path):
+    history = [
+        # The session's zone skips this hour.
+        ("1", "2147483647", "9999999999999.99", "-999.99", "2023-09-03 00:30:00.000001"),
+        ("9223372036854775807", "0", "0.07", "10.00", "9999-12-31 23:59:59.999999"),
+        *[(None,) * 5] * 2,
+    ]
+    rows = {
+        "plan_history": history,
+        "beneficiaries": [("1", "", None, " João ", "7", None)],
+        "tariffs": [("1", "2023", "2", "0.0001")],
+        "plants": [("1", "Sol", "1")],
+    }
+    migrate_source_database(strained, billing_database(tmp_path, rows), tmp_path / "output", slices=3)
+    expected = {**rows, "plants": [("1", "Sol", "1", None)]}
+    for name in TABLE_NAMES:
+        landed = PublishedTable(strained, tmp_path / "output" / name).read()
+        assert landed.dtypes == list(SCHEMAS[name].items())
+        texts = landed.select(*(landed[column].cast("string") for column in landed.columns))
+        assert Counter(rows_of(texts)) == Counter(expected.get(name, []))
+
+
+@pytest.mark.parametrize(("stored", "fault"), [("absent", "absent is missing"), ("mes_ano", "date, not string")])
+def test_a_faulty_mapping_stops_the_migration_before_it_writes(spark, tmp_path, stored, fault):
+    spelled = {**COLUMN_NAMES, "generation": {"fora_ponta_kwh": stored}}
+    with pytest.raises(SchemaMismatch, match=f"generation: column .*{fault}"):
+        migrate_source_database(spark, billing_database(tmp_path, {}), tmp_path / "output", column_names=spelled)
+    assert not (tmp_path / "output").exists()
